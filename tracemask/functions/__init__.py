@@ -1,6 +1,6 @@
 """Column expressions: text parsing and formatting, item bags, binomials."""
 
-from tracemask.functions.arrays import binomial, concat_key, item_bag, present_items
+from tracemask.functions.arrays import bag_from_runs, binomial, concat_key, present_items, sorted_runs
 from tracemask.functions.text import (
     ITEM_SEPARATOR,
     comma_space_tokens,
@@ -13,5 +13,5 @@ from tracemask.functions.text import (
 
 __all__ = [
     "ITEM_SEPARATOR", "binomial", "comma_space_tokens", "concat_key", "first_tab_field",
-    "format_items", "item_bag", "present_items", "raw_pieces", "split_items", "strip_white_space",
+    "format_items", "bag_from_runs", "present_items", "sorted_runs", "raw_pieces", "split_items", "strip_white_space",
 ]

@@ -3,8 +3,9 @@
 A trajectory is an ``ARRAY<STRING>`` in visit order, with repeats. Counting
 itemsets does not need that order, only each row's *bag*: its distinct items,
 sorted, with how often each occurs. Building the bag with array functions is a
-narrow step, and it collapses a hot item that repeats many times in one row to
-a single entry, which keeps combination counts from exploding on such rows.
+narrow step (see ``tracemask.operators.itemsets.with_bag``), and it collapses a
+hot item that repeats many times in one row to a single entry, which keeps
+combination counts from exploding on such rows.
 """
 
 from __future__ import annotations
@@ -22,28 +23,26 @@ def present_items(c: Column | str) -> Column:
     return F.filter(F.coalesce(_col(c), F.array().cast("array<string>")), lambda x: x.isNotNull())
 
 
-def item_bag(c: Column | str, *, distinct: bool = False) -> Column:
-    """Sorted distinct non-null items with their counts.
+def sorted_runs(sorted_items: Column | str) -> Column:
+    """0-based start positions of the runs of equal items in a sorted array."""
+    s = _col(sorted_items)
+    n = F.size(s)
+    return F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
+                    lambda i: (i < n) & ((i == 0) | (F.get(s, i) != F.get(s, i - 1))))
+
+
+def bag_from_runs(sorted_items: Column | str, starts: Column | str, *, distinct: bool = False) -> Column:
+    """``ARRAY<STRUCT<item, cnt BIGINT>>`` from a sorted array and its run starts.
 
-    Returns ``ARRAY<STRUCT<item STRING, cnt BIGINT>>`` in ascending binary
-    order of ``item``. With ``distinct=True`` every count is 1, so a row counts
-    each item once. The work is linear in the row length after the sort.
+    Both arguments should be plain column references: expressions inside a
+    lambda are evaluated once per element.
     """
-    s = F.array_sort(present_items(c))
+    s, st = _col(sorted_items), _col(starts)
     n = F.size(s)
-    starts = F.filter(
-        F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-        lambda i: (i < n) & ((i == 0) | (F.get(s, i) != F.get(s, i - 1))),
-    )
-    bag = F.transform(
-        starts,
-        lambda st, j: F.struct(
-            F.get(s, st).alias("item"),
-            (F.lit(1).cast("bigint") if distinct
-             else (F.coalesce(F.get(starts, j + 1), n) - st).cast("bigint")).alias("cnt"),
-        ),
-    )
-    return bag
+    return F.transform(st, lambda p, j: F.struct(
+        F.get(s, p).alias("item"),
+        (F.lit(1).cast("bigint") if distinct
+         else (F.coalesce(F.get(st, j + 1), n) - p).cast("bigint")).alias("cnt")))
 
 
 def binomial(n: Column | str, m: int) -> Column:

@@ -28,7 +28,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tracemask.functions.text import format_items, split_items
 from tracemask.operators.cover import greedy_hitting_set
@@ -81,6 +82,31 @@ def anonymize(df: DataFrame, m: int, k: int, *, items: str = "items",
     return Anonymized(cleaned=cleaned, picks=picks, rare=rare)
 
 
+def anonymize_by_group(df: DataFrame, m: int, k: int, *, group: str, items: str = "items",
+                       mode: Mode = "occurrences", key: list[str] | str | None = None,
+                       max_rounds: int | None = None) -> Anonymized:
+    """Anonymize every group of rows (such as an input batch) on its own.
+
+    Items are tagged with their group, so itemsets, degrees and picks never
+    mix groups, and all groups go through the same distributed rounds instead
+    of one job per group. Picks come back as ``group, step, item, gain`` with
+    steps numbered within each group.
+    """
+    check_params(m, k)
+    tagged = df.withColumn("_tagged", F.transform(F.filter(items, lambda x: x.isNotNull()),
+                                                  lambda x: F.struct(F.col(group).alias("g"), x.alias("i"))))
+    rare = checkpoint(find_rare(tagged, m, k, items="_tagged", mode=mode))
+    picks = checkpoint(greedy_hitting_set(rare, max_rounds=max_rounds))
+    # Tagged items are structs, which have no literal form: use the join path.
+    cleaned = suppress_items(df.withColumn("_item_key", F.transform(items, lambda x: F.struct(
+        F.col(group).alias("g"), x.alias("i")))), picks, items="_item_key", key=key, inline_limit=0)
+    cleaned = cleaned.withColumn(items, F.transform("_item_key", lambda e: e["i"])).drop("_item_key")
+    within = Window.partitionBy(group).orderBy("step")
+    flat = picks.select(F.col("item.g").alias(group), F.col("item.i").alias("item"), "gain", "step")
+    flat = flat.select(group, F.row_number().over(within).cast("bigint").alias("step"), "item", "gain")
+    return Anonymized(cleaned=cleaned, picks=flat, rare=rare)
+
+
 def parse_lines(lines: DataFrame, value: str = "value", items: str = "items") -> DataFrame:
     """Add the parsed item array of each text line (see :func:`split_items`)."""
     return lines.withColumn(items, split_items(value))
@@ -106,4 +132,4 @@ def format_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.withColumn(value, format_items(split_items(value)))
 
 
-__all__ = ["Anonymized", "anonymize", "anonymize_lines", "find_rare", "format_lines", "parse_lines"]
+__all__ = ["Anonymized", "anonymize", "anonymize_by_group", "anonymize_lines", "find_rare", "format_lines", "parse_lines"]

@@ -18,8 +18,14 @@ such a local best, so every round makes progress, and sorting all picks by
 later with equal gain must be larger, or it would have been picked first).
 
 Each round is four window passes (by item, by itemset, by item, by itemset)
-over the shrinking table of uncovered itemsets, followed by a checkpoint that
-cuts the lineage, so a lost executor recomputes at most one round.
+over the shrinking table of uncovered itemsets, keyed by integer ids,
+followed by a checkpoint that cuts the lineage, so a lost executor
+recomputes at most one round. On sparse data the one-at-a-time order forms
+long chains of ties that need many such rounds; once the uncovered residue
+fits a checked size bound, the exact sequential loop finishes it in one task.
+That is exact: a batch pick shares no uncovered itemset with a later pick
+that could outrank it, so the residue's own greedy yields exactly the
+remaining picks and gains.
 """
 
 from __future__ import annotations
@@ -98,33 +104,119 @@ def count_uncovered(rare: DataFrame, picks: DataFrame, itemset: str = "itemset")
 
 def _one_round(state: DataFrame) -> DataFrame:
     by_item = Window.partitionBy("item")
-    by_set = Window.partitionBy("itemset")
+    by_set = Window.partitionBy("set_id")
     r = state.withColumn("degree", F.sum("cnt").over(by_item))
     r = r.withColumn("best", F.min(F.struct((-F.col("degree")).alias("neg"), F.col("item").alias("it")))
                      .over(by_set))
     r = r.withColumn("pick", F.min((F.col("best.it") == F.col("item")).cast("int")).over(by_item) == 1)
     r = r.withColumn("covered", F.max(F.col("pick").cast("int")).over(by_set) == 1)
-    return r.select("itemset", "item", "cnt", "degree", "pick", "covered")
+    return r.select("set_id", "item", "cnt", "degree", "pick", "covered")
+
+
+def _sequential_cover_task():
+    """Build the task function; nested so it is pickled by value and the
+    workers need not import this package."""
+
+    def _sequential_cover(batches):
+        """Exact one-pick-at-a-time greedy over a bounded residue (one task).
+
+        Rows are ``set_id, item, cnt`` with integer items numbered in item
+        order, so the smaller id wins a tie. A lazy max-heap keeps it
+        O(E log V).
+        """
+        import heapq
+
+        import pandas as pd
+
+        frames = list(batches)
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        members: dict[int, list[tuple[int, int]]] = {}
+        sets_of: dict[int, list[int]] = {}
+        degree: dict[int, int] = {}
+        for sid, item, cnt in zip(rows["set_id"].tolist(), rows["item"].tolist(), rows["cnt"].tolist()):
+            members.setdefault(sid, []).append((item, cnt))
+            sets_of.setdefault(item, []).append(sid)
+            degree[item] = degree.get(item, 0) + cnt
+        heap = [(-d, i) for i, d in degree.items()]
+        heapq.heapify(heap)
+        covered: set[int] = set()
+        picked_items, gains = [], []
+        while heap:
+            neg, item = heapq.heappop(heap)
+            if item not in degree:
+                continue
+            if -neg != degree[item]:
+                heapq.heappush(heap, (-degree[item], item))
+                continue
+            if degree[item] <= 0:
+                break
+            picked_items.append(item)
+            gains.append(degree.pop(item))
+            for sid in sets_of[item]:
+                if sid in covered:
+                    continue
+                covered.add(sid)
+                for other, cnt in members[sid]:
+                    if other in degree:
+                        degree[other] -= cnt
+        yield pd.DataFrame({"item": pd.Series(picked_items, dtype="int64"),
+                            "gain": pd.Series(gains, dtype="int64")})
+
+    return _sequential_cover
+
+
+def _dense_ids(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace itemsets and items by integer ids; item ids follow item order.
+
+    Returns ``(state, items)``: ``state`` is ``set_id, item, cnt`` with
+    integer items, ``items`` maps ``item`` (id) back to ``value``.
+    """
+    sets = checkpoint(members.select("itemset").distinct()
+                      .withColumn("set_id", F.monotonically_increasing_id()))
+    items = number_rows(members.select(F.col("item").alias("value")).distinct(),
+                        [F.col("value").asc()], "item")
+    items = checkpoint(items)
+    state = (members.join(sets, "itemset").join(items.withColumnRenamed("item", "item_id")
+                                                .withColumnRenamed("value", "item"), "item")
+             .select("set_id", F.col("item_id").alias("item"), "cnt"))
+    return state, items
+
+
+# Largest residue (member rows) finished by the exact sequential loop in one task.
+LOCAL_LIMIT = 300_000
 
 
 def greedy_cover_members(members: DataFrame, *, max_rounds: int | None = None,
-                         first_step: int = 1) -> DataFrame:
+                         first_step: int = 1, local_limit: int = LOCAL_LIMIT) -> DataFrame:
     """Greedy picks over itemset members (``itemset, item, cnt``).
 
-    Returns ``step, item, gain`` with steps numbered from ``first_step``.
-    Raises :class:`CoverDidNotFinish` rather than return a partial cover.
+    Distributed rounds run while the uncovered residue is large; once it
+    has at most ``local_limit`` member rows (a checked bound), the exact
+    sequential greedy finishes it in a single task. Returns ``step, item,
+    gain`` with steps numbered from ``first_step``. Raises
+    :class:`CoverDidNotFinish` rather than return a partial cover.
     """
     spark = members.sparkSession
-    state = checkpoint(members.select("itemset", "item", "cnt"))
+    state, items = _dense_ids(members.select("itemset", "item", "cnt"))
+    state = checkpoint(state)
     found: list[DataFrame] = []
     done: DataFrame | None = None
     rounds = 0
-    while not state.isEmpty():
+    while True:
+        size = state.count()
+        if size == 0:
+            break
+        if size <= local_limit:
+            rest = state.coalesce(1).mapInPandas(_sequential_cover_task(), "item bigint, gain bigint")
+            found.append(checkpoint(rest))
+            break
         if max_rounds is not None and rounds >= max_rounds:
             raise CoverDidNotFinish(f"itemsets remain uncovered after {rounds} rounds")
         r = checkpoint(_one_round(state))
         found.append(r.where("pick").select("item", F.col("degree").alias("gain")))
-        state = r.where(~F.col("covered")).select("itemset", "item", "cnt")
+        state = r.where(~F.col("covered")).select("set_id", "item", "cnt")
         rounds += 1
         if len(found) >= 32:
             done = _merge_picks(done, found, checkpointed=True)
@@ -132,7 +224,8 @@ def greedy_cover_members(members: DataFrame, *, max_rounds: int | None = None,
     picks = _merge_picks(done, found, checkpointed=False)
     if picks is None:
         return spark.createDataFrame([], "step bigint, item string, gain bigint")
-    numbered = number_rows(picks, [F.col("gain").desc(), F.col("item").asc()], "step")
+    named = picks.join(items, "item").select(F.col("value").alias("item"), "gain")
+    numbered = number_rows(named, [F.col("gain").desc(), F.col("item").asc()], "step")
     return numbered.select((F.col("step") + F.lit(first_step - 1)).cast("bigint").alias("step"),
                            "item", F.col("gain").cast("bigint").alias("gain"))
 

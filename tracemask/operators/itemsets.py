@@ -25,7 +25,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemask.functions.arrays import binomial, item_bag, present_items
+from tracemask.functions.arrays import bag_from_runs, binomial, present_items, sorted_runs
 
 Counting = Literal["occurrences", "distinct"]
 
@@ -44,8 +44,20 @@ def check_params(m: int, k: int | None = None) -> None:
 
 def with_bag(df: DataFrame, items: str = "items", *, distinct: bool = False,
              bag: str = "bag") -> DataFrame:
-    """Add the row's bag: sorted distinct non-null items with counts."""
-    return df.withColumn(bag, item_bag(items, distinct=distinct))
+    """Add the row's bag: sorted distinct non-null items with counts,
+    ``ARRAY<STRUCT<item, cnt BIGINT>>`` in ascending binary order.
+
+    The sorted array and its run starts are separate projections, so the
+    lambdas that read them see plain columns and the sort runs once per row;
+    the whole step is linear in the row length after the sort. ``<bag>_len``
+    holds the number of non-null items, a cheap column to route rows by.
+    """
+    sorted_col, starts_col = f"{bag}_sorted", f"{bag}_starts"
+    return (df.withColumn(sorted_col, F.sort_array(present_items(items)))
+            .withColumn(f"{bag}_len", F.size(sorted_col))
+            .withColumn(starts_col, sorted_runs(sorted_col))
+            .withColumn(bag, bag_from_runs(sorted_col, starts_col, distinct=distinct))
+            .drop(sorted_col, starts_col))
 
 
 def filter_min_length(df: DataFrame, m: int, items: str = "items") -> DataFrame:
@@ -55,10 +67,10 @@ def filter_min_length(df: DataFrame, m: int, items: str = "items") -> DataFrame:
     return df.where(F.size(present_items(items)) >= m)
 
 
-def _bag_volume(bag: Column, m: int, distinct: bool) -> Column:
-    d = F.size(bag)
-    # Multisets of size m drawn from d entries, or plain m-subsets.
-    return binomial(d, m) if distinct else binomial(d + F.lit(m - 1), m)
+def _volume_bound(length: Column, m: int) -> Column:
+    # Multisets of size m drawn from at most `length` distinct entries: an
+    # upper bound on the tuples a row enumerates in either counting mode.
+    return binomial(length + F.lit(m - 1), m)
 
 
 def _explode_index(df: DataFrame, j: int, m: int, distinct: bool, bag: str) -> DataFrame:
@@ -68,7 +80,10 @@ def _explode_index(df: DataFrame, j: int, m: int, distinct: bool, bag: str) -> D
     else:
         start = F.col(f"_i{j - 1}") + (F.lit(1) if distinct else F.lit(0))
     stop = d - F.lit(1 + (m - 1 - j if distinct else 0))
-    return df.withColumn(f"_i{j}", F.explode(F.sequence(start, stop)))
+    # Guarded here rather than by a filter: a filter on the bag would be
+    # pushed below the projections that build it and re-inline the sort.
+    indices = F.when(stop >= start, F.sequence(start, stop)).otherwise(F.array().cast("array<int>"))
+    return df.withColumn(f"_i{j}", F.explode(indices))
 
 
 def weighted_itemsets(df: DataFrame, m: int, *, bag: str = "bag", distinct: bool = False,
@@ -83,10 +98,11 @@ def weighted_itemsets(df: DataFrame, m: int, *, bag: str = "bag", distinct: bool
     """
     check_params(m)
     keep = list(keep or [])
-    d = F.size(F.col(bag))
-    min_entries = m if distinct else 1
-    base = df.select(*keep, bag).where(d >= min_entries)
-    vol = _bag_volume(F.col(bag), m, distinct)
+    length = f"{bag}_len"
+    if length not in df.columns:
+        df = df.withColumn(length, F.size(F.col(bag)))
+    base = df.select(*keep, bag, length)
+    vol = _volume_bound(F.col(length), m)
 
     def enumerate_from(frame: DataFrame, first: int) -> DataFrame:
         for j in range(first, m):
@@ -202,7 +218,7 @@ def combination_volume(df: DataFrame, m: int, items: str = "items") -> DataFrame
 
 def item_frequency(df: DataFrame, items: str = "items") -> DataFrame:
     """Occurrences of each item and the number of rows containing it."""
-    bags = df.select(F.explode(item_bag(items)).alias("e"))
+    bags = with_bag(df.select(items), items, bag="_bag").select(F.explode("_bag").alias("e"))
     return (bags.groupBy(F.col("e.item").alias("item"))
             .agg(F.sum("e.cnt").cast("bigint").alias("occurrences"),
                  F.count(F.lit(1)).alias("lines")))
@@ -210,4 +226,4 @@ def item_frequency(df: DataFrame, items: str = "items") -> DataFrame:
 
 def distinct_items(df: DataFrame, items: str = "items") -> DataFrame:
     """Reduce each row to its sorted set of distinct non-null items."""
-    return df.withColumn(items, F.array_sort(F.array_distinct(present_items(items))))
+    return df.withColumn(items, F.sort_array(F.array_distinct(present_items(items))))

@@ -8,19 +8,29 @@ that write intermediate or exported tables put them under the same folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if none is configured."""
+    """The session's checkpoint folder.
+
+    Uses ``spark.checkpoint.dir`` when set. A local-mode session without one
+    gets a fresh temp folder; a cluster session without one raises, since a
+    machine-local folder would not survive the loss of an executor.
+    """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         conf = spark.conf.get("spark.checkpoint.dir", None)
         if conf:
             spark.sparkContext.setCheckpointDir(conf)
             path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own temp folder is as shared as it gets.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tracemask-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared, reliable location")
