@@ -20,7 +20,10 @@ def _col(c: Column | str) -> Column:
 
 def present_items(c: Column | str) -> Column:
     """The non-null elements of an item array; a null array gives an empty one."""
-    return F.filter(F.coalesce(_col(c), F.array().cast("array<string>")), lambda x: x.isNotNull())
+    arr = _col(c)
+    # An empty array of the column's own element type (strings or tagged structs).
+    empty = F.array_repeat(F.get(arr, 0), 0)
+    return F.filter(F.coalesce(arr, empty), lambda x: x.isNotNull())
 
 
 def sorted_runs(sorted_items: Column | str) -> Column:

@@ -32,6 +32,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tracemask.operators.ordering import number_rows
 from tracemask.session import checkpoint
@@ -120,9 +121,9 @@ def _sequential_cover_task():
     def _sequential_cover(batches):
         """Exact one-pick-at-a-time greedy over a bounded residue (one task).
 
-        Rows are ``set_id, item, cnt`` with integer items numbered in item
-        order, so the smaller id wins a tie. A lazy max-heap keeps it
-        O(E log V).
+        Rows are ``set_id, item, cnt``; items are strings or integer ids
+        numbered in item order, so the smaller one wins a tie either way, and
+        set ids may be arrays. A lazy max-heap keeps it O(E log V).
         """
         import heapq
 
@@ -135,7 +136,8 @@ def _sequential_cover_task():
         members: dict[int, list[tuple[int, int]]] = {}
         sets_of: dict[int, list[int]] = {}
         degree: dict[int, int] = {}
-        for sid, item, cnt in zip(rows["set_id"].tolist(), rows["item"].tolist(), rows["cnt"].tolist()):
+        set_ids = [tuple(x) if not isinstance(x, (int, str)) else x for x in rows["set_id"].tolist()]
+        for sid, item, cnt in zip(set_ids, rows["item"].tolist(), rows["cnt"].tolist()):
             members.setdefault(sid, []).append((item, cnt))
             sets_of.setdefault(item, []).append(sid)
             degree[item] = degree.get(item, 0) + cnt
@@ -161,7 +163,7 @@ def _sequential_cover_task():
                 for other, cnt in members[sid]:
                     if other in degree:
                         degree[other] -= cnt
-        yield pd.DataFrame({"item": pd.Series(picked_items, dtype="int64"),
+        yield pd.DataFrame({"item": pd.Series(picked_items, dtype=rows["item"].dtype),
                             "gain": pd.Series(gains, dtype="int64")})
 
     return _sequential_cover
@@ -199,8 +201,15 @@ def greedy_cover_members(members: DataFrame, *, max_rounds: int | None = None,
     :class:`CoverDidNotFinish` rather than return a partial cover.
     """
     spark = members.sparkSession
-    state, items = _dense_ids(members.select("itemset", "item", "cnt"))
+    members = members.select("itemset", "item", "cnt")
+    if isinstance(members.schema["item"].dataType, StringType):
+        # Strings compare in the same (code point) order in Spark and Python,
+        # so rounds and the one-task finish can use them as they are.
+        state, items = members.withColumnRenamed("itemset", "set_id"), None
+    else:
+        state, items = _dense_ids(members)
     state = checkpoint(state)
+    item_type = state.schema["item"].dataType.simpleString()
     found: list[DataFrame] = []
     done: DataFrame | None = None
     rounds = 0
@@ -209,7 +218,7 @@ def greedy_cover_members(members: DataFrame, *, max_rounds: int | None = None,
         if size == 0:
             break
         if size <= local_limit:
-            rest = state.coalesce(1).mapInPandas(_sequential_cover_task(), "item bigint, gain bigint")
+            rest = state.coalesce(1).mapInPandas(_sequential_cover_task(), f"item {item_type}, gain bigint")
             found.append(checkpoint(rest))
             break
         if max_rounds is not None and rounds >= max_rounds:
@@ -224,7 +233,7 @@ def greedy_cover_members(members: DataFrame, *, max_rounds: int | None = None,
     picks = _merge_picks(done, found, checkpointed=False)
     if picks is None:
         return spark.createDataFrame([], "step bigint, item string, gain bigint")
-    named = picks.join(items, "item").select(F.col("value").alias("item"), "gain")
+    named = picks if items is None else picks.join(items, "item").select(F.col("value").alias("item"), "gain")
     numbered = number_rows(named, [F.col("gain").desc(), F.col("item").asc()], "step")
     return numbered.select((F.col("step") + F.lit(first_step - 1)).cast("bigint").alias("step"),
                            "item", F.col("gain").cast("bigint").alias("gain"))

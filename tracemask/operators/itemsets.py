@@ -218,9 +218,10 @@ def combination_volume(df: DataFrame, m: int, items: str = "items") -> DataFrame
 
 def item_frequency(df: DataFrame, items: str = "items") -> DataFrame:
     """Occurrences of each item and the number of rows containing it."""
-    bags = with_bag(df.select(items), items, bag="_bag").select(F.explode("_bag").alias("e"))
-    return (bags.groupBy(F.col("e.item").alias("item"))
-            .agg(F.sum("e.cnt").cast("bigint").alias("occurrences"),
+    # The 1-itemsets of each row, weighted by the item's count in the row.
+    singles = weighted_itemsets(with_bag(df.select(items), items, bag="_bag"), 1, bag="_bag")
+    return (singles.groupBy(F.col("itemset")[0].alias("item"))
+            .agg(F.sum("weight").cast("bigint").alias("occurrences"),
                  F.count(F.lit(1)).alias("lines")))
 
 

@@ -48,15 +48,14 @@ def suppress_items(df: DataFrame, picks: DataFrame | list[str], *, items: str =
     table = _pick_table(df, picks)
     if isinstance(picks, list):
         values = [p for p in dict.fromkeys(picks) if p is not None]
-        n = len(values)
+    elif inline_limit > 0:
+        # At most inline_limit + 1 rows reach the driver: enough to decide.
+        values = [r["item"] for r in table.limit(inline_limit + 1).collect()]
     else:
-        n = table.count()
-        values = None
-    if n == 0:
+        values = [r["item"] for r in table.limit(1).collect()]
+    if not values:
         return df
-    if n <= inline_limit:
-        if values is None:
-            values = [r["item"] for r in table.collect()]
+    if len(values) <= inline_limit:
         return df.withColumn(items, F.filter(items, lambda x: x.isNull() | ~x.isin(values)))
     return _suppress_by_join(df, table, items, key)
 

@@ -121,9 +121,9 @@ def validate_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-def received_week(checkins: DataFrame):
-    """Batch label: the Monday of the UTC week in which a check-in arrived."""
-    return F.date_trunc("week", utc_date(checkins, "received_ts").cast("timestamp")).cast("date")
+def received_month(checkins: DataFrame):
+    """Batch label: the first day of the UTC month in which a check-in arrived."""
+    return F.trunc(utc_date(checkins, "received_ts"), "month")
 
 
 def upsert_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,14 +131,15 @@ def upsert_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     table keyed by ``visit_id``, and return the final table."""
     checkins = _checkins(spark, data_dir)
     visits, progress = work_path(spark, "visits"), work_path(spark, "visits-progress")
-    run_batches(spark, checkins, received_week(checkins), visits, None, progress)
+    run_batches(spark, checkins, received_month(checkins), visits, None, progress)
     return read_visits(spark, visits)
 
 
 def incremental_checkin_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per-user, per-day trajectories current as check-ins arrive in
-    weekly batches, rebuilding only the days each batch touches."""
+    monthly batches of received date, rebuilding only the days each batch
+    touches."""
     checkins = _checkins(spark, data_dir)
     visits, days = work_path(spark, "visits"), work_path(spark, "days")
-    run_batches(spark, checkins, received_week(checkins), visits, days, work_path(spark, "days-progress"))
+    run_batches(spark, checkins, received_month(checkins), visits, days, work_path(spark, "days-progress"))
     return read_days(spark, days)
