@@ -17,7 +17,7 @@ from tracemask.operators.itemsets import rare_sets_up_to_m as rare_sets_op
 from tracemask.operators.ordering import number_rows
 from tracemask.operators.suppress import suppress_items as suppress_op
 from tracemask.session import checkpoint, work_path
-from tracemask.sources.tables import read_table, write_table
+from tracemask.sources.tables import read_table, write_rare_itemsets as write_rare_table, write_table
 from tracemask.sources.text import (
     read_ordered_lines,
     saved_items,
@@ -161,5 +161,5 @@ def write_rare_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     them back."""
     rare = find_rare(_table(spark, data_dir), M, K)
     path = work_path(spark, "rare-itemsets")
-    write_table(rare, path)
+    write_rare_table(rare, path)
     return spark.read.parquet(path)
