@@ -73,17 +73,60 @@ def _volume_bound(length: Column, m: int) -> Column:
     return binomial(length + F.lit(m - 1), m)
 
 
-def _explode_index(df: DataFrame, j: int, m: int, distinct: bool, bag: str) -> DataFrame:
-    d = F.size(F.col(bag))
+def _explode_level(frame: DataFrame, keep: list[str], j: int, m: int, distinct: bool) -> DataFrame:
+    """Choose the j-th bag entry of each tuple.
+
+    Level j explodes ``_rest{j}``, the entries that may still be chosen,
+    with their positions; the next level's candidates are a slice of it that
+    starts at the chosen entry (repeats allowed) or just after it. The slice
+    replaces the previous one, so every output row carries only what is left
+    to choose from, never the whole bag.
+    """
+    chosen = [f"_e{i}" for i in range(j)] + [f"_t{i}" for i in range(j)]
+    last = j + 1 == m
+    rest = F.col(f"_rest{j}")
     if j == 0:
-        start = F.lit(0)
+        # The first level explodes plain indices and reads the entry by
+        # position: exploding the bag column itself would let the optimizer
+        # push field accesses into the projections that build it.
+        n = F.size(rest)
+        idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+        out = (frame.select(*keep, f"_rest{j}", F.explode(idx).alias(f"_p{j}"))
+               .withColumn(f"_e{j}", F.get(rest, F.col(f"_p{j}")))
+               .withColumn(f"_t{j}", F.lit(0).cast("bigint")))
+    else:
+        cols = [*keep, *chosen] + ([] if last else [f"_rest{j}"])
+        if distinct:
+            t = F.lit(0).cast("bigint")
+        else:
+            # Position 0 of a slice that starts at the previous choice is that same entry.
+            t = F.when(F.col(f"_p{j}") == 0, F.col(f"_t{j - 1}") + 1).otherwise(F.lit(0).cast("bigint"))
+        out = (frame.select(*cols, F.posexplode(f"_rest{j}").alias(f"_p{j}", f"_e{j}"))
+               .withColumn(f"_t{j}", t))
+    if not last:
+        start = F.col(f"_p{j}") + F.lit(2 if distinct else 1)
+        nxt = F.slice(rest, start, F.greatest(F.size(rest) - start + 1, F.lit(0)))
+        # _rest{j} lives only long enough to cut the next slice from it.
+        out = out.withColumn(f"_rest{j + 1}", nxt)
+    return out.drop(f"_rest{j}", f"_p{j}")
+
+
+def _finish_tuples(frame: DataFrame, keep: list[str], m: int, distinct: bool) -> DataFrame:
+    entries = [F.col(f"_e{j}") for j in range(m)]
+    itemset = F.array(*[e.getField("item") for e in entries])
+    if distinct:
+        weight = F.lit(1).cast("bigint")
     else:
-        start = F.col(f"_i{j - 1}") + (F.lit(1) if distinct else F.lit(0))
-    stop = d - F.lit(1 + (m - 1 - j if distinct else 0))
-    # Guarded here rather than by a filter: a filter on the bag would be
-    # pushed below the projections that build it and re-inline the sort.
-    indices = F.when(stop >= start, F.sequence(start, stop)).otherwise(F.array().cast("array<int>"))
-    return df.withColumn(f"_i{j}", F.explode(indices))
+        # weight = prod_j (cnt_j - t_j) / prod_j (t_j + 1), where t_j counts the
+        # earlier choices of the same entry; the product of (c - t) / (t + 1)
+        # over t = 0..r-1 is C(c, r).
+        num = F.lit(1).cast("bigint")
+        den = F.lit(1).cast("bigint")
+        for j, e in enumerate(entries):
+            num = num * (e.getField("cnt") - F.col(f"_t{j}"))
+            den = den * (F.col(f"_t{j}") + 1)
+        weight = F.call_function("div", num, den)
+    return frame.select(*keep, itemset.alias("itemset"), weight.alias("weight"))
 
 
 def weighted_itemsets(df: DataFrame, m: int, *, bag: str = "bag", distinct: bool = False,
@@ -104,34 +147,19 @@ def weighted_itemsets(df: DataFrame, m: int, *, bag: str = "bag", distinct: bool
     base = df.select(*keep, bag, length)
     vol = _volume_bound(F.col(length), m)
 
+    base = base.withColumnRenamed(bag, "_rest0")
+
     def enumerate_from(frame: DataFrame, first: int) -> DataFrame:
         for j in range(first, m):
-            frame = _explode_index(frame, j, m, distinct, bag)
+            frame = _explode_level(frame, keep, j, m, distinct)
         return frame
 
     small = enumerate_from(base.where(vol <= F.lit(spread_volume)), 0)
-    big = _explode_index(base.where(vol > F.lit(spread_volume)), 0, m, distinct, bag)
+    # Long rows: choose the first entry, spread the rows over the cluster,
+    # then choose the rest.
+    big = _explode_level(base.where(vol > F.lit(spread_volume)), keep, 0, m, distinct)
     big = enumerate_from(big.repartition(_parallelism(df)), 1)
-    tuples = small.unionByName(big)
-
-    entries = [F.get(F.col(bag), F.col(f"_i{j}")) for j in range(m)]
-    itemset = F.array(*[e.getField("item") for e in entries])
-    if distinct:
-        weight = F.lit(1).cast("bigint")
-    else:
-        # weight = prod_j (cnt_j - t_j) / prod_j (t_j + 1), where t_j counts the
-        # earlier equal indices; the product of (c - t) / (t + 1) over
-        # t = 0..r-1 is C(c, r).
-        num = F.lit(1).cast("bigint")
-        den = F.lit(1).cast("bigint")
-        t = F.lit(0).cast("bigint")
-        for j in range(m):
-            if j > 0:
-                t = F.when(F.col(f"_i{j}") == F.col(f"_i{j - 1}"), t + 1).otherwise(F.lit(0).cast("bigint"))
-            num = num * (entries[j].getField("cnt") - t)
-            den = den * (t + 1)
-        weight = F.call_function("div", num, den)
-    out = tuples.select(*keep, itemset.alias("itemset"), weight.alias("weight"))
+    out = _finish_tuples(small, keep, m, distinct).unionByName(_finish_tuples(big, keep, m, distinct))
     return out.where(F.col("weight") > 0) if not distinct else out
 
 

@@ -39,7 +39,7 @@ from tracemask.operators.itemsets import (
 )
 from tracemask.operators.ordering import number_rows
 from tracemask.operators.suppress import suppress_items
-from tracemask.session import checkpoint, work_path
+from tracemask.session import broadcast_if_small, checkpoint, work_path
 from tracemask.sources.tables import read_table, write_table
 from tracemask.sources.text import (
     saved_items,
@@ -256,7 +256,7 @@ def rows_with_rare_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = parsed_lines(spark, data_dir)
     rare = checkpoint(rare_itemsets_op(itemset_support_op(lines, M), K))
     per_line = weighted_itemsets(with_bag(lines, "items", bag="_bag"), M, bag="_bag", keep=["line_id"])
-    return (per_line.join(rare, "itemset")
+    return (per_line.join(broadcast_if_small(rare), "itemset")
             .groupBy("line_id")
             .agg(F.sum("weight").cast("bigint").alias("rare_pairs"), F.min("support").alias("min_support")))
 
