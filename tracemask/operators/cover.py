@@ -17,10 +17,11 @@ such a local best, so every round makes progress, and sorting all picks by
 ``(gain desc, item asc)`` restores the one-at-a-time order (an item picked
 later with equal gain must be larger, or it would have been picked first).
 
-Each round is four window passes (by item, by itemset, by item, by itemset)
-over the shrinking table of uncovered itemsets, keyed by integer ids,
-followed by a checkpoint that cuts the lineage, so a lost executor
-recomputes at most one round. On sparse data the one-at-a-time order forms
+Each round aggregates per item (partially, so hot items combine map-side),
+joins the small per-item results back by broadcast, and runs two windows
+per itemset over the shrinking table of uncovered itemsets, followed by a
+checkpoint that cuts the lineage, so a lost executor recomputes at most one
+round. On sparse data the one-at-a-time order forms
 long chains of ties that need many such rounds; once the uncovered residue
 fits a checked size bound, the exact sequential loop finishes it in one task.
 That is exact: a batch pick shares no uncovered itemset with a later pick
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tracemask.operators.ordering import number_rows
-from tracemask.session import checkpoint
+from tracemask.session import BROADCAST_ROWS, checkpoint
 
 
 class CoverDidNotFinish(RuntimeError):
@@ -103,13 +104,25 @@ def count_uncovered(rare: DataFrame, picks: DataFrame, itemset: str = "itemset")
             .join(n_picks.select("*", one), "_k").drop("_k"))
 
 
-def _one_round(state: DataFrame) -> DataFrame:
-    by_item = Window.partitionBy("item")
+def _one_round(state: DataFrame, small_items: bool) -> DataFrame:
+    """One batch of picks over the uncovered members (``set_id, item, cnt``).
+
+    Per-item values (degree, pick flag) are partial aggregates joined back by
+    item, broadcast when the item count passed the size check, so a hot item
+    never gathers its member rows into one task. Only the per-itemset windows
+    shuffle the members, and each of their groups has at most ``m`` rows.
+    """
+    def per_item(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small_items else df
+
     by_set = Window.partitionBy("set_id")
-    r = state.withColumn("degree", F.sum("cnt").over(by_item))
+    degree = state.groupBy("item").agg(F.sum("cnt").alias("degree"))
+    r = state.join(per_item(degree), "item")
     r = r.withColumn("best", F.min(F.struct((-F.col("degree")).alias("neg"), F.col("item").alias("it")))
                      .over(by_set))
-    r = r.withColumn("pick", F.min((F.col("best.it") == F.col("item")).cast("int")).over(by_item) == 1)
+    flags = (r.groupBy("item")
+             .agg((F.min((F.col("best.it") == F.col("item")).cast("int")) == 1).alias("pick")))
+    r = r.drop("best").join(per_item(flags), "item")
     r = r.withColumn("covered", F.max(F.col("pick").cast("int")).over(by_set) == 1)
     return r.select("set_id", "item", "cnt", "degree", "pick", "covered")
 
@@ -210,6 +223,7 @@ def greedy_cover_members(members: DataFrame, *, max_rounds: int | None = None,
         state, items = _dense_ids(members)
     state = checkpoint(state)
     item_type = state.schema["item"].dataType.simpleString()
+    small_items: bool | None = None
     found: list[DataFrame] = []
     done: DataFrame | None = None
     rounds = 0
@@ -223,7 +237,10 @@ def greedy_cover_members(members: DataFrame, *, max_rounds: int | None = None,
             break
         if max_rounds is not None and rounds >= max_rounds:
             raise CoverDidNotFinish(f"itemsets remain uncovered after {rounds} rounds")
-        r = checkpoint(_one_round(state))
+        if small_items is None:
+            # Distinct items only shrink from round to round: one check covers all.
+            small_items = state.select("item").distinct().count() <= BROADCAST_ROWS
+        r = checkpoint(_one_round(state, small_items))
         found.append(r.where("pick").select("item", F.col("degree").alias("gain")))
         state = r.where(~F.col("covered")).select("set_id", "item", "cnt")
         rounds += 1
