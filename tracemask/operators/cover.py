@@ -135,48 +135,63 @@ def _sequential_cover_task():
         """Exact one-pick-at-a-time greedy over a bounded residue (one task).
 
         Rows are ``set_id, item, cnt``; items are strings or integer ids
-        numbered in item order, so the smaller one wins a tie either way, and
-        set ids may be arrays. A lazy max-heap keeps it O(E log V).
+        numbered in item order, and set ids are arrays or integers. Items and
+        sets are coded with ``factorize`` (item codes sorted, so the smaller
+        code wins a tie exactly as the smaller item does), members are laid
+        out by item and by set, and a lazy max-heap drives the picks:
+        O(E log V) time, a few flat lists of memory.
         """
         import heapq
 
+        import numpy as np
         import pandas as pd
 
         frames = list(batches)
         if not frames:
             return
         rows = pd.concat(frames, ignore_index=True)
-        members: dict[int, list[tuple[int, int]]] = {}
-        sets_of: dict[int, list[int]] = {}
-        degree: dict[int, int] = {}
-        set_ids = [tuple(x) if not isinstance(x, (int, str)) else x for x in rows["set_id"].tolist()]
-        for sid, item, cnt in zip(set_ids, rows["item"].tolist(), rows["cnt"].tolist()):
-            members.setdefault(sid, []).append((item, cnt))
-            sets_of.setdefault(item, []).append(sid)
-            degree[item] = degree.get(item, 0) + cnt
-        heap = [(-d, i) for i, d in degree.items()]
+        if rows.empty:
+            return
+        sets = rows["set_id"]
+        if sets.dtype == object:
+            sets = sets.map(lambda x: "\x1f".join(x) if not isinstance(x, (int, str)) else x)
+        set_code, _ = pd.factorize(sets)
+        item_code, item_values = pd.factorize(rows["item"], sort=True)
+        cnt = rows["cnt"].to_numpy(dtype=np.int64)
+        n_items = len(item_values)
+        by_item = np.argsort(item_code, kind="stable")
+        item_start = np.searchsorted(item_code[by_item], np.arange(n_items + 1)).tolist()
+        by_set = np.argsort(set_code, kind="stable")
+        set_start = np.searchsorted(set_code[by_set], np.arange(set_code.max() + 2)).tolist()
+        degree = np.bincount(item_code, weights=cnt, minlength=n_items).astype(np.int64).tolist()
+        by_item, by_set = by_item.tolist(), by_set.tolist()
+        set_of, item_of, cnt_of = set_code.tolist(), item_code.tolist(), cnt.tolist()
+        covered = [False] * (len(set_start) - 1)
+        picked = [False] * n_items
+        heap = [(-d, i) for i, d in enumerate(degree)]
         heapq.heapify(heap)
-        covered: set[int] = set()
-        picked_items, gains = [], []
+        picks, gains = [], []
         while heap:
             neg, item = heapq.heappop(heap)
-            if item not in degree:
+            if picked[item]:
                 continue
             if -neg != degree[item]:
                 heapq.heappush(heap, (-degree[item], item))
                 continue
             if degree[item] <= 0:
                 break
-            picked_items.append(item)
-            gains.append(degree.pop(item))
-            for sid in sets_of[item]:
-                if sid in covered:
+            picked[item] = True
+            picks.append(item)
+            gains.append(degree[item])
+            for r in by_item[item_start[item]:item_start[item + 1]]:
+                sid = set_of[r]
+                if covered[sid]:
                     continue
-                covered.add(sid)
-                for other, cnt in members[sid]:
-                    if other in degree:
-                        degree[other] -= cnt
-        yield pd.DataFrame({"item": pd.Series(picked_items, dtype=rows["item"].dtype),
+                covered[sid] = True
+                for q in by_set[set_start[sid]:set_start[sid + 1]]:
+                    degree[item_of[q]] -= cnt_of[q]
+        yield pd.DataFrame({"item": pd.Series(np.asarray(item_values)[picks] if picks else [],
+                                              dtype=rows["item"].dtype),
                             "gain": pd.Series(gains, dtype="int64")})
 
     return _sequential_cover
@@ -200,7 +215,7 @@ def _dense_ids(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 # Largest residue (member rows) finished by the exact sequential loop in one task.
-LOCAL_LIMIT = 300_000
+LOCAL_LIMIT = 3_000_000
 
 
 def greedy_cover_members(members: DataFrame, *, max_rounds: int | None = None,
