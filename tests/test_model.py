@@ -104,3 +104,9 @@ def test_join_suppression_matches_inline(spark):
     no_key = {r["id"]: r["items"] for r in suppress_items(df, picks, inline_limit=0).collect()}
     want = {i: None if r is None else [x for x in r if x is None or x not in picks] for i, r in enumerate(rows)}
     assert inline == want and joined == want and no_key == want
+
+
+def test_km_output_has_no_rare_sets(spark, data_root):
+    from tracemask.plans.table import residual_km_sets
+
+    assert residual_km_sets(spark, str(data_root / "sf0.001")).count() == 0

@@ -29,7 +29,7 @@ INLINE_LIMIT = 20_000
 
 def _pick_table(df: DataFrame, picks: DataFrame | list[str]) -> DataFrame:
     if isinstance(picks, DataFrame):
-        return picks.select(F.col("item").cast("string").alias("item")).where(F.col("item").isNotNull()).distinct()
+        return picks.select("item").where(F.col("item").isNotNull()).distinct()
     spark = df.sparkSession
     return spark.createDataFrame([(p,) for p in dict.fromkeys(picks) if p is not None], "item string")
 
@@ -76,5 +76,6 @@ def _suppress_by_join(df: DataFrame, table: DataFrame, items: str,
     joined = df.join(regrouped, key, "left")
     new_items = (F.when(F.col(items).isNull(), F.lit(None))
                  .otherwise(F.coalesce(F.transform("_kept", lambda e: e["item"]),
-                                       F.array().cast("array<string>"))))
+                                       # An empty array of the column's own type.
+                                       F.slice(F.col(items), 1, 0))))
     return joined.withColumn(items, new_items).select(*columns)

@@ -79,6 +79,13 @@ def rare_sets_up_to_m(spark: SparkSession, data_dir: str) -> DataFrame:
     return rare_sets_op(_table(spark, data_dir), M, K)
 
 
+def residual_km_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the k^m anonymization: sets of 1 or 2 distinct items that are
+    found in 1 to 4 rows of its output. A correct run gives none."""
+    cleaned = _run(spark, data_dir, "up_to_m").cleaned
+    return rare_sets_op(cleaned, M, K)
+
+
 def hitting_set_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pick: rare 2-itemsets it covers first and how many remain."""
     result = _run(spark, data_dir)
