@@ -34,12 +34,14 @@ from pyspark.sql import functions as F
 from tracemask.functions.text import format_items, split_items
 from tracemask.operators.cover import greedy_hitting_set
 from tracemask.operators.itemsets import (
+    bags_from_visits,
     check_params,
     itemset_support,
     rare_itemsets,
     rare_sets_up_to_m,
+    support_from_bags,
 )
-from tracemask.operators.suppress import suppress_items
+from tracemask.operators.suppress import INLINE_LIMIT, suppress_items
 from tracemask.session import checkpoint
 
 Mode = Literal["occurrences", "distinct", "up_to_m"]
@@ -107,6 +109,50 @@ def anonymize_by_group(df: DataFrame, m: int, k: int, *, group: str, items: str
     return Anonymized(cleaned=cleaned, picks=flat, rare=rare)
 
 
+def anonymize_visits(visits: DataFrame, m: int, k: int, *, keys: list[str], order: list[str],
+                     item: str = "item", mode: Mode = "occurrences", visit_id: str | None = None,
+                     max_rounds: int | None = None) -> Anonymized:
+    """Anonymize trajectories given as one row per visit.
+
+    Support is counted from per-trajectory bags built by aggregation (see
+    :func:`~tracemask.operators.itemsets.bags_from_visits`), so no
+    trajectory is gathered for counting. The cleaned output, ``keys, items``
+    in ``order``, is built in one grouping after the picks are known, with
+    picked visits left out; a trajectory whose visits are all picked keeps
+    its row with an empty array. With ``visit_id``, repeated deliveries of a
+    visit (exact copies) are kept once. ``mode`` is ``"occurrences"`` or
+    ``"distinct"``.
+    """
+    check_params(m, k)
+    if mode not in ("occurrences", "distinct"):
+        raise ValueError(f"unknown mode {mode!r} for visit tables")
+    bags = bags_from_visits(visits, keys, item, distinct=(mode == "distinct"), visit_id=visit_id)
+    rare = checkpoint(rare_itemsets(support_from_bags(bags, m, distinct=(mode == "distinct")), k))
+    picks = checkpoint(greedy_hitting_set(rare, max_rounds=max_rounds))
+    flagged = flag_picked(visits, picks, item)
+    entry = F.when(F.col(item).isNotNull() & ~F.col("_picked"),
+                   F.struct(*[F.col(c) for c in order], F.col(item).alias("_it")))
+    collect = F.collect_set if visit_id else F.collect_list
+    cleaned = (flagged.groupBy(*keys)
+               .agg(F.transform(F.sort_array(collect(entry)), lambda e: e["_it"]).alias("items")))
+    return Anonymized(cleaned=cleaned, picks=picks, rare=rare)
+
+
+def flag_picked(visits: DataFrame, picks: DataFrame, item: str = "item") -> DataFrame:
+    """Add ``_picked``: whether the visit's item is a pick.
+
+    A pick list within the checked bound is inlined as a hash set (a narrow
+    step); a longer one is joined by item.
+    """
+    values = [r["item"] for r in picks.select("item").limit(INLINE_LIMIT + 1).collect()]
+    if len(values) <= INLINE_LIMIT:
+        flag = F.coalesce(F.col(item).isin(values), F.lit(False)) if values else F.lit(False)
+        return visits.withColumn("_picked", flag)
+    marks = picks.select(F.col("item").alias(item), F.lit(True).alias("_picked")).distinct()
+    return (visits.join(marks, item, "left")
+            .withColumn("_picked", F.coalesce(F.col("_picked"), F.lit(False))))
+
+
 def parse_lines(lines: DataFrame, value: str = "value", items: str = "items") -> DataFrame:
     """Add the parsed item array of each text line (see :func:`split_items`)."""
     return lines.withColumn(items, split_items(value))
@@ -132,4 +178,4 @@ def format_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.withColumn(value, format_items(split_items(value)))
 
 
-__all__ = ["Anonymized", "anonymize", "anonymize_by_group", "anonymize_lines", "find_rare", "format_lines", "parse_lines"]
+__all__ = ["Anonymized", "anonymize", "anonymize_by_group", "anonymize_lines", "anonymize_visits", "find_rare", "format_lines", "parse_lines"]

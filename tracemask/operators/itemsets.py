@@ -60,6 +60,33 @@ def with_bag(df: DataFrame, items: str = "items", *, distinct: bool = False,
             .drop(sorted_col, starts_col))
 
 
+def bags_from_visits(visits: DataFrame, keys: list[str], item: str = "item", *,
+                     distinct: bool = False, visit_id: str | None = None,
+                     bag: str = "bag") -> DataFrame:
+    """Bags of trajectories given as one row per visit, without building the
+    trajectories: ``keys, bag, <bag>_len``.
+
+    Visits are first counted per trajectory and item, a partial aggregation
+    that combines a hot trajectory's visits map-side, so the per-trajectory
+    group that follows holds one entry per distinct item, never one per
+    visit. With ``visit_id``, repeated deliveries of a visit count once.
+    """
+    counted = visits.where(F.col(item).isNotNull()).groupBy(*keys, F.col(item).alias("item"))
+    cnt = F.count_distinct(visit_id) if visit_id else F.count(F.lit(1))
+    counted = counted.agg(cnt.cast("bigint").alias("cnt"))
+    if distinct:
+        counted = counted.withColumn("cnt", F.lit(1).cast("bigint"))
+    return counted.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("item", "cnt"))).alias(bag),
+        F.sum("cnt").cast("int").alias(f"{bag}_len"))
+
+
+def support_from_bags(bags: DataFrame, m: int, *, bag: str = "bag", distinct: bool = False) -> DataFrame:
+    """Support of every occurring m-itemset from prepared bags."""
+    weighted = weighted_itemsets(bags, m, bag=bag, distinct=distinct)
+    return weighted.groupBy("itemset").agg(F.sum("weight").cast("bigint").alias("support"))
+
+
 def filter_min_length(df: DataFrame, m: int, items: str = "items") -> DataFrame:
     """Rows with at least ``m`` non-null items, the only ones that yield
     m-itemsets. Shorter rows still belong to any anonymized output."""

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemask.functions.text import format_items
-from tracemask.operators.anonymize import Anonymized, anonymize
+from tracemask.operators.anonymize import Anonymized, anonymize_visits
 from tracemask.plans.checkin_store import read_days, read_visits, run_batches
-from tracemask.plans.trajectories import checkin_days, utc_date
+from tracemask.plans.trajectories import checkin_days, checkin_visits, utc_date
 from tracemask.session import work_path
 from tracemask.sources.tables import read_table, write_table
 from tracemask.sources.text import write_lines, write_suppressed_items
@@ -26,7 +26,9 @@ def _checkins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _anonymized(spark: SparkSession, data_dir: str) -> Anonymized:
-    return anonymize(checkin_days(_checkins(spark, data_dir)), M, K, key=["user_id", "day"])
+    visits = checkin_visits(_checkins(spark, data_dir))
+    return anonymize_visits(visits, M, K, keys=["user_id", "day"], order=["ts", "visit_id"],
+                            visit_id="visit_id")
 
 
 def build_checkin_days(spark: SparkSession, data_dir: str) -> DataFrame:
