@@ -70,8 +70,8 @@ def first_tab_field(c: Column | str) -> Column:
 
 
 def comma_space_tokens(c: Column | str) -> Column:
-    """Tokenize with the legacy set helper: runs of characters other than
-    comma and space, after trimming characters up to U+0020 at both ends.
+    """Tokenize loosely: runs of characters other than comma and space, after
+    trimming characters up to U+0020 at both ends.
 
     Unlike :func:`split_items`, ``x3,x4`` gives two tokens and inner tabs or
     U+00A0 are ordinary characters.
