@@ -110,3 +110,37 @@ def test_km_output_has_no_rare_sets(spark, data_root):
     from tracemask.plans.table import residual_km_sets
 
     assert residual_km_sets(spark, str(data_root / "sf0.001")).count() == 0
+
+
+def test_visit_tables_match_built_trajectories(spark):
+    from pyspark.sql import functions as F
+
+    from tracemask.operators import anonymize_visits
+
+    rng = random.Random(51)
+    visits = []
+    for vid in range(400):
+        user, day = rng.randint(1, 12), rng.randint(1, 3)
+        item = None if rng.random() < 0.05 else f"x{rng.choice([1, 1, 1, 2, 3, 10, 11, 12, 20, 21, 30])}"
+        row = (vid, user, day, rng.randint(0, 50), item)
+        visits.append(row)
+        if rng.random() < 0.1:
+            visits.append(row)  # a repeated delivery of the same visit
+    df = spark.createDataFrame(visits, "visit_id bigint, user_id bigint, day int, ts int, item string")
+    result = anonymize_visits(df, 2, 4, keys=["user_id", "day"], order=["ts", "visit_id"], visit_id="visit_id")
+    seen = {}
+    for vid, user, day, ts, item in visits:
+        if item is not None:
+            seen[vid] = (user, day, ts, item)
+    trajectories = {}
+    for vid, (user, day, ts, item) in sorted(seen.items(), key=lambda kv: (kv[1][2], kv[0])):
+        trajectories.setdefault((user, day), []).append(item)
+    keys = sorted(trajectories)
+    want_picks, want_rows, _ = model_anonymize([trajectories[k] for k in keys], 2, 4)
+    got_picks = [(r["step"], r["item"], r["gain"]) for r in result.picks.orderBy("step").collect()]
+    assert got_picks == want_picks
+    got = {(r["user_id"], r["day"]): r["items"] for r in result.cleaned.collect()}
+    assert [got[k] for k in keys] == want_rows
+    # Groups holding only visits without an item come out empty.
+    assert all(got[k] == [] for k in set(got) - set(keys))
+    assert result.cleaned.where(F.col("items").isNull()).count() == 0

@@ -8,6 +8,7 @@ from tracemask.operators import (
     Anonymized,
     anonymize,
     anonymize_lines,
+    anonymize_visits,
     greedy_hitting_set,
     itemset_support,
     rare_itemsets,
@@ -15,6 +16,6 @@ from tracemask.operators import (
 )
 
 __all__ = [
-    "Anonymized", "anonymize", "anonymize_lines", "greedy_hitting_set", "itemset_support",
+    "Anonymized", "anonymize", "anonymize_lines", "anonymize_visits", "greedy_hitting_set", "itemset_support",
     "rare_itemsets", "suppress_items",
 ]

@@ -3,7 +3,9 @@
 from tracemask.operators.anonymize import (
     Anonymized,
     anonymize,
+    anonymize_by_group,
     anonymize_lines,
+    anonymize_visits,
     find_rare,
     format_lines,
     parse_lines,
@@ -24,6 +26,7 @@ from tracemask.operators.cover import (
     top_item,
 )
 from tracemask.operators.itemsets import (
+    bags_from_visits,
     canonical_itemsets,
     check_params,
     combination_volume,
@@ -41,7 +44,8 @@ from tracemask.operators.ordering import number_rows
 from tracemask.operators.suppress import suppress_items
 
 __all__ = [
-    "Anonymized", "CoverDidNotFinish", "anonymize", "anonymize_lines", "canonical_itemsets",
+    "Anonymized", "CoverDidNotFinish", "anonymize", "anonymize_by_group", "anonymize_lines",
+    "anonymize_visits", "bags_from_visits", "canonical_itemsets",
     "check_params", "combination_volume", "count_uncovered", "cover_progress", "covered_itemsets",
     "distinct_items", "drop_covered", "explode_items", "explode_itemsets", "filter_min_length",
     "find_rare", "format_lines", "greedy_hitting_set", "item_degrees", "item_frequency",
