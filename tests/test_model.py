@@ -144,3 +144,14 @@ def test_visit_tables_match_built_trajectories(spark):
     # Groups holding only visits without an item come out empty.
     assert all(got[k] == [] for k in set(got) - set(keys))
     assert result.cleaned.where(F.col("items").isNull()).count() == 0
+
+
+def test_built_trajectories_agree_with_visit_path(spark, data_root):
+    from tracemask.operators import anonymize_visits
+    from tracemask.plans.trajectories import event_band_visits, event_value_bands
+
+    events = spark.read.parquet(str(data_root / "sf0.001" / "events.parquet"))
+    built = anonymize(event_value_bands(events), 2, 5, key=["user_id", "day"])
+    direct = anonymize_visits(event_band_visits(events), 2, 5, keys=["user_id", "day"], order=["ts", "event_id"])
+    assert built.picks.orderBy("step").collect() == direct.picks.orderBy("step").collect()
+    assert sorted(built.cleaned.collect()) == sorted(direct.cleaned.select("user_id", "day", "items").collect())

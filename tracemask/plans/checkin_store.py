@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tracemask.plans.trajectories import collect_ordered, utc_date
 from tracemask.session import checkpoint
-from tracemask.sources.merge import _table_exists, upsert
+from tracemask.sources.merge import path_exists, upsert
 
 CHECKIN_COLUMNS = ["visit_id", "user_id", "poi_id", "ts", "received_ts", "source", "accuracy_m"]
 
@@ -84,7 +84,7 @@ def run_batches(spark: SparkSession, checkins: DataFrame, batch_of, visits_path:
     labels = sorted(r[0] for r in labelled.select("_batch").distinct().collect())
     for label in labels:
         marker = _marker(progress_path, str(label))
-        if _table_exists(spark, marker):
+        if path_exists(spark, marker):
             continue
         batch = labelled.where(F.col("_batch") == label).drop("_batch")
         if days_path is None:

@@ -105,6 +105,15 @@ def distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the lines: writes passing lines to a clean input folder and
+    the others, with their reason, to a quarantine table, and returns the
+    quarantine: ``line_id, batch, value, reason``."""
+    quarantine = work_path(spark, "quarantined-lines")
+    split_quarantine(spark, data_dir, work_path(spark, "clean-lines"), quarantine)
+    return spark.read.parquet(quarantine)
+
+
+def check_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that break the text format, with the first failing reason:
     ``blank``, ``empty_item``, ``merged_item`` or ``bad_item``."""
     pieces = raw_pieces("value")
@@ -119,8 +128,9 @@ def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_quarantine(spark: SparkSession, data_dir: str, clean_path: str, quarantine_path: str) -> None:
     """Write passing lines to ``clean_path`` (text, one folder per batch) and
     quarantined lines with their reason to ``quarantine_path`` (Parquet)."""
-    bad = quarantine_lines(spark, data_dir)
+    bad = check_lines(spark, data_dir)
     write_table(bad, quarantine_path)
+    bad = spark.read.parquet(quarantine_path)
     good = _lines(spark, data_dir).join(bad.select("line_id"), "line_id", "left_anti")
     write_lines(good, clean_path, partition_by=["batch"])
 

@@ -40,7 +40,7 @@ def latest_per_key(batch: DataFrame, keys: list[str], order: str | None) -> Data
     return batch.groupBy(*keys).agg(packed.alias("_row")).select(*keys, "_row.*")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -59,7 +59,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], *,
     if partition == "bucket":
         rows = rows.withColumn("bucket", bucket_of(keys, buckets))
     rows = checkpoint(rows)
-    if _table_exists(spark, path):
+    if path_exists(spark, path):
         touched = [r[0] for r in rows.select(partition).distinct().collect()]
         stored = spark.read.parquet(path).where(F.col(partition).isin(touched))
         kept = stored.join(rows.select(*keys), keys, "left_anti")
@@ -68,9 +68,3 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], *,
         merged = rows
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
-
-
-def read_keyed(spark: SparkSession, path: str, drop: list[str] | None = None) -> DataFrame:
-    """Read a keyed table, dropping storage-only columns."""
-    df = spark.read.parquet(path)
-    return df.drop(*(drop or []))
