@@ -77,3 +77,20 @@ def test_parameter_sweep_matches_model(spark, data_root):
             r = got[(m, k)]
             assert (r["rare"], r["picks"], r["items_before"], r["items_after"], r["emptied"]) == (
                 len(rare), len(picks), before, after, emptied)
+
+
+def test_km_report_counts_rare_sets(spark, data_root):
+    from tracemask.operators import rare_sets_up_to_m
+
+    report = table_jobs.km_anonymity_report(spark, str(data_root / "sf0.001")).collect()
+    before = rare_sets_up_to_m(_table(spark, data_root), 2, 5).count()
+    assert sum(r["sets_before"] for r in report) == before
+    assert all(r["sets_after"] == 0 for r in report)
+    assert all(1 <= r["support"] <= 4 and r["size"] in (1, 2) for r in report)
+
+
+def test_distinct_flag_is_mode(spark, data_root):
+    df = _table(spark, data_root)
+    a = anonymize(df, 2, 5, key="traj_id", distinct=True).picks.orderBy("step").collect()
+    b = anonymize(df, 2, 5, key="traj_id", mode="distinct").picks.orderBy("step").collect()
+    assert a == b

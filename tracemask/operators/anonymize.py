@@ -70,14 +70,17 @@ def find_rare(df: DataFrame, m: int, k: int, *, items: str = "items",
 
 def anonymize(df: DataFrame, m: int, k: int, *, items: str = "items",
               mode: Mode = "occurrences", key: list[str] | str | None = None,
-              max_rounds: int | None = None) -> Anonymized:
+              max_rounds: int | None = None, distinct: bool = False) -> Anonymized:
     """Suppress a greedy hitting set of items so that no m-itemset is rare.
 
     ``key`` optionally names unique row key columns, used if the pick list is
-    too long to apply inline. Raises ``ValueError`` unless ``m >= 1`` and
+    too long to apply inline. ``distinct=True`` is short for
+    ``mode="distinct"``. Raises ``ValueError`` unless ``m >= 1`` and
     ``k >= 1``.
     """
     check_params(m, k)
+    if distinct:
+        mode = "distinct"
     rare = checkpoint(find_rare(df, m, k, items=items, mode=mode))
     picks = checkpoint(greedy_hitting_set(rare, max_rounds=max_rounds))
     cleaned = suppress_items(df, picks, items=items, key=key)

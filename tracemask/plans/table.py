@@ -86,6 +86,20 @@ def residual_km_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return rare_sets_op(cleaned, M, K)
 
 
+def km_anonymity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the k^m anonymization costs and buys: for each set size (1 or 2)
+    and support from 1 to 4, the number of rare sets of distinct items before
+    (``sets_before``) and after (``sets_after``) suppression."""
+    table = _table(spark, data_dir)
+    before = rare_sets_op(table, M, K).groupBy("size", "support").agg(F.count(F.lit(1)).alias("sets_before"))
+    after = (rare_sets_op(_run(spark, data_dir, "up_to_m").cleaned, M, K)
+             .groupBy("size", "support").agg(F.count(F.lit(1)).alias("sets_after")))
+    return (before.join(after, ["size", "support"], "full")
+            .select("size", "support",
+                    F.coalesce("sets_before", F.lit(0)).cast("bigint").alias("sets_before"),
+                    F.coalesce("sets_after", F.lit(0)).cast("bigint").alias("sets_after")))
+
+
 def hitting_set_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pick: rare 2-itemsets it covers first and how many remain."""
     result = _run(spark, data_dir)
