@@ -155,3 +155,13 @@ def test_built_trajectories_agree_with_visit_path(spark, data_root):
     direct = anonymize_visits(event_band_visits(events), 2, 5, keys=["user_id", "day"], order=["ts", "event_id"])
     assert built.picks.orderBy("step").collect() == direct.picks.orderBy("step").collect()
     assert sorted(built.cleaned.collect()) == sorted(direct.cleaned.select("user_id", "day", "items").collect())
+
+
+def test_groups_without_rare_itemsets(spark):
+    from tracemask.operators import anonymize_by_group
+
+    rows = [(1, "a", ["x1", "x2"]), (2, "a", ["x1", "x2"]), (3, "b", ["x3"])]
+    df = spark.createDataFrame(rows, "id bigint, batch string, items array<string>")
+    result = anonymize_by_group(df, 2, 2, group="batch", key="id")
+    assert result.picks.count() == 0
+    assert {r["id"]: r["items"] for r in result.cleaned.collect()} == {1: ["x1", "x2"], 2: ["x1", "x2"], 3: ["x3"]}

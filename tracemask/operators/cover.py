@@ -21,9 +21,9 @@ Each round aggregates per item (partially, so hot items combine map-side),
 joins the small per-item results back by broadcast, and runs two windows
 per itemset over the shrinking table of uncovered itemsets, followed by a
 checkpoint that cuts the lineage, so a lost executor recomputes at most one
-round. On sparse data the one-at-a-time order forms
-long chains of ties that need many such rounds; once the uncovered residue
-fits a checked size bound, the exact sequential loop finishes it in one task.
+round. On sparse data the one-at-a-time order forms long chains of ties that
+need many such rounds; once the uncovered residue fits a checked size bound,
+the exact sequential loop finishes it in one task.
 That is exact: a batch pick shares no uncovered itemset with a later pick
 that could outrank it, so the residue's own greedy yields exactly the
 remaining picks and gains.
@@ -230,6 +230,7 @@ def greedy_cover_members(members: DataFrame, *, max_rounds: int | None = None,
     """
     spark = members.sparkSession
     members = members.select("itemset", "item", "cnt")
+    input_type = members.schema["item"].dataType.simpleString()
     if isinstance(members.schema["item"].dataType, StringType):
         # Strings compare in the same (code point) order in Spark and Python,
         # so rounds and the one-task finish can use them as they are.
@@ -264,7 +265,7 @@ def greedy_cover_members(members: DataFrame, *, max_rounds: int | None = None,
             found = []
     picks = _merge_picks(done, found, checkpointed=False)
     if picks is None:
-        return spark.createDataFrame([], "step bigint, item string, gain bigint")
+        return spark.createDataFrame([], f"step bigint, item {input_type}, gain bigint")
     named = picks if items is None else picks.join(items, "item").select(F.col("value").alias("item"), "gain")
     numbered = number_rows(named, [F.col("gain").desc(), F.col("item").asc()], "step")
     return numbered.select((F.col("step") + F.lit(first_step - 1)).cast("bigint").alias("step"),
