@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemask.functions.arrays import bag_from_runs, binomial, present_items, sorted_runs
+from tracemask.session import shuffle_partitions
 
 Counting = Literal["occurrences", "distinct"]
 
@@ -191,8 +192,7 @@ def weighted_itemsets(df: DataFrame, m: int, *, bag: str = "bag", distinct: bool
 
 
 def _parallelism(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return shuffle_partitions(df.sparkSession)
 
 
 def explode_itemsets(df: DataFrame, m: int, items: str = "items",

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracemask.session import checkpoint
+from tracemask.session import checkpoint, shuffle_partitions
 
 
 def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return shuffle_partitions(df.sparkSession)
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "rank",

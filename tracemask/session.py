@@ -62,3 +62,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     from pyspark.sql import functions as F
 
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The configured shuffle partition count, or the default parallelism
+    when the setting is not a number (some platforms use ``auto``)."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    try:
+        return int(value)
+    except ValueError:
+        return spark.sparkContext.defaultParallelism
