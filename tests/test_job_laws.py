@@ -94,3 +94,21 @@ def test_distinct_flag_is_mode(spark, data_root):
     a = anonymize(df, 2, 5, key="traj_id", distinct=True).picks.orderBy("step").collect()
     b = anonymize(df, 2, 5, key="traj_id", mode="distinct").picks.orderBy("step").collect()
     assert a == b
+
+
+def test_incremental_days_resume_after_stop(spark, data_root):
+    from tracemask.plans.checkin_store import read_days
+    from tracemask.plans.trajectories import checkin_days
+
+    checkins = spark.read.parquet(str(data_root / "sf0.001" / "checkins.parquet"))
+    by_month = F.trunc(F.to_date("received_ts"), "month")
+    visits, days, progress = work_path(spark, "visits"), work_path(spark, "days"), work_path(spark, "progress")
+    # A run that stopped after the first months: only their batches finished.
+    early = checkins.where(F.col("received_ts") < F.lit("2026-03-01").cast("timestamp"))
+    run_batches(spark, early, F.trunc(F.to_date("received_ts"), "month"), visits, days, progress)
+    # The restart sees every check-in, skips the finished batches and does the rest.
+    run_batches(spark, checkins, by_month, visits, days, progress)
+    got = sorted((r["user_id"], r["day"], tuple(r["items"]), r["n_visits"]) for r in read_days(spark, days).collect())
+    want = sorted((r["user_id"], r["day"], tuple(r["items"]), len(r["items"]))
+                  for r in checkin_days(checkins).collect())
+    assert got == want
