@@ -112,3 +112,23 @@ def test_incremental_days_resume_after_stop(spark, data_root):
     want = sorted((r["user_id"], r["day"], tuple(r["items"]), len(r["items"]))
                   for r in checkin_days(checkins).collect())
     assert got == want
+
+
+def test_approximate_queries_within_bounds(spark, data_root):
+    import math
+
+    from tracemask.operators import itemset_support
+
+    folder = str(data_root / "sf0.001")
+    parsed = line_jobs.parsed_lines(spark, folder)
+    exact = itemset_support(parsed, 2)
+    est = line_jobs.approx_distinct_itemsets(spark, folder).collect()[0]
+    assert abs(est["distinct_itemsets"] - exact.count()) <= 0.05 * exact.count()
+    assert est["combinations"] == exact.agg(F.sum("support")).collect()[0][0]
+    lengths = sorted(r[0] for r in parsed.select(F.size("items")).collect())
+    n = len(lengths)
+    for r in line_jobs.approx_length_quantiles(spark, folder).collect():
+        target = math.ceil(r["q"] * n)
+        ranks = [i + 1 for i, v in enumerate(lengths) if v == r["n_items"]]
+        assert ranks and min(abs(rank - target) for rank in ranks) <= max(1, 0.001 * n)
+    assert max(r["n_items"] for r in line_jobs.approx_length_quantiles(spark, folder).collect()) == lengths[-1]
