@@ -9,10 +9,11 @@ likeness is the number of aligned shingles over the number of distinct places
 in both, and 0.8 or more makes a link. Linked texts form classes.
 
 No group is ever expanded into all its pairs. In a group that shares a sample,
-every text is first compared with the group's smallest text. One minus likeness
-is a metric, so by the triangle inequality only texts that differ from that one
-by similar amounts can still be alike, and only those left unlinked are compared
-further.
+every text is first compared with the group's smallest text, which links the
+copies of a hot group into one class; texts outside a group's main class then
+meet further texts of it. Texts still outside are then compared with those of
+other classes in their groups. One minus likeness is a metric, so two texts can be
+alike only if they differ from the group's smallest text by similar amounts.
 """
 
 from __future__ import annotations
@@ -29,8 +30,11 @@ from tracemask.llm.words import mix, shingles_by_text
 from tracemask.session import checkpoint
 
 LIKENESS = 0.8
-SAMPLES = 20
-SAMPLE_SHINGLES = 4
+# Texts of likeness 0.8 share a sample with a chance of 0.8 ** 6, and none of 36 once in 40,000 pairs.
+SAMPLES = 36
+SAMPLE_SHINGLES = 6
+# Rounds in which texts outside a group's main class meet one more text of that class.
+PIVOT_ROUNDS = 2
 
 
 def label_occurrences(shingles: np.ndarray) -> np.ndarray:
@@ -125,22 +129,30 @@ def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         leads = rows.drop_duplicates("b")
         for key, shingles in zip(leads["b"], shingles_by_text(leads["body_b"]), strict=True):
             known[key] = shingles
-        alike = [likeness(x, known[key]) for key, x in zip(rows["b"], shingles_by_text(rows["body_a"]), strict=True)]
-        yield pd.DataFrame({"a": rows["a"], "b": rows["b"], "alike": alike})
+        found = [(len(x), likeness(x, known[key])) for key, x in zip(rows["b"], shingles_by_text(rows["body_a"]), strict=True)]
+        yield pd.DataFrame({"a": rows["a"], "b": rows["b"], "size": [x for x, _ in found], "alike": [x for _, x in found]})
 
 
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Likeness of each pair ``a, b`` of text keys."""
+    """Likeness of each pair ``a, b`` of text keys, and the shingles of ``a``."""
     sides = [texts.select(F.col("node").alias(x), F.col("body").alias(f"body_{x}")) for x in "ab"]
     both = pairs.join(sides[0], "a").join(sides[1], "b")
-    return checkpoint(both.select("a", "b", "body_a", "body_b").mapInPandas(_compared, "a binary, b binary, alike double"))
+    return checkpoint(both.select("a", "b", "body_a", "body_b").mapInPandas(_compared, "a binary, b binary, size long, alike double"))
+
+
+def _mixed(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Members of buckets that hold several classes, with their own class and the bucket's main one."""
+    named = members.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    main = (named.groupBy("bucket", "component").agg(F.count("*").alias("texts"))
+            .groupBy("bucket").agg(F.max(F.struct("texts", "component"))["component"].alias("main"), F.count("*").alias("classes"))
+            .where("classes > 1").drop("classes"))
+    return checkpoint(named.join(main, "bucket"))
 
 
 def link_texts(texts: DataFrame) -> DataFrame:
-    """Links ``a, b, alike`` between different near-equal texts.
+    """``node, component`` of every text that is near-equal to another text.
 
     ``texts`` has ``node``, a key of the text, and ``body``; rows may repeat.
-    Every class of near-equal texts is connected by its links.
     """
     marks = checkpoint(texts.mapInPandas(_sampled, "node binary, buckets array<bigint>")
                        .select("node", F.explode("buckets").alias("bucket")))
@@ -152,14 +164,29 @@ def link_texts(texts: DataFrame) -> DataFrame:
     bodies = checkpoint(texts.groupBy("node").agg(F.first("body").alias("body")).join(wanted, "node", "left_semi"))
     first = _compare(stars, bodies)
 
-    apart = members.join(first.select(F.col("a").alias("node"), F.col("b").alias("lead"), "alike"), ["node", "lead"]) \
-        .select("bucket", "node", "alike")
-    loose = apart.where(F.col("alike") < LIKENESS).select("bucket", F.col("node").alias("other"), F.col("alike").alias("far"))
-    rest = (apart.join(loose, "bucket")
-            .where((F.col("node") != F.col("other")) & (F.abs(F.col("alike") - F.col("far")) <= 1 - LIKENESS + 1e-9))
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    second = _compare(rest.join(first, ["a", "b"], "left_anti"), bodies)
-    return first.union(second).where(F.col("alike") >= LIKENESS)
+    links = first.where(F.col("alike") >= LIKENESS).select("a", "b")
+    linked = components(links)
+
+    apart = checkpoint(members.join(first.select(F.col("a").alias("node"), F.col("b").alias("lead"), "size", "alike"), ["node", "lead"])
+                       .select("bucket", "node", "size", "alike"))
+    for turn in range(PIVOT_ROUNDS):
+        mixed = _mixed(apart, linked)
+        pivots = mixed.where("component = main").groupBy("bucket").agg(F.min_by("node", F.xxhash64("node", "bucket", F.lit(turn))).alias("b"))
+        pairs = mixed.where("component <> main").join(pivots, "bucket").select(F.col("node").alias("a"), "b").distinct()
+        links = links.union(_compare(pairs, bodies).where(F.col("alike") >= LIKENESS).select("a", "b"))
+        linked = components(links)
+
+    mixed = _mixed(apart, linked)
+    loose = mixed.where("component <> main").select(
+        "bucket", *[F.col(x).alias(f"other_{x}") for x in ("node", "size", "alike", "component")])
+    rest = (mixed.join(loose, "bucket")
+            .where((F.col("component") != F.col("other_component"))
+                   & (F.abs(F.col("alike") - F.col("other_alike")) <= 1 - LIKENESS + 1e-9)
+                   & (F.least("size", "other_size") >= F.greatest("size", "other_size") * LIKENESS))
+            .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+            .agg(F.count_distinct("bucket").alias("shared")).where("shared > 1").drop("shared"))
+    late = _compare(rest.join(first, ["a", "b"], "left_anti"), bodies).where(F.col("alike") >= LIKENESS).select("a", "b")
+    return linked if late.isEmpty() else components(links.union(late))
 
 
 def near_copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -177,10 +204,10 @@ def near_copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id")
     """
     body = F.coalesce(F.col(text), F.lit(""))
     node = F.unhex(F.md5(body))
-    links = link_texts(docs.select(node.alias("node"), body.alias("body")))
+    linked = link_texts(docs.select(node.alias("node"), body.alias("body")))
     rows = docs.select(F.col(key).alias("row_key"), node.alias("node"))
     texts = rows.groupBy("node").agg(F.min("row_key").alias("low"), F.count("*").alias("copies"))
-    named = texts.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = texts.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sums = named.groupBy("component").agg(F.min("low").alias("class_id"), F.sum("copies").alias("class_size"))
     classes = named.join(sums, "component").select("node", "class_id", "class_size", "copies")
     return rows.join(classes, "node").select(
