@@ -55,7 +55,8 @@ class PieceLattice:
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in range(model.get_piece_size()) if model.is_byte(i)}
         self.octets = {i: bytes([b]) for b, i in self.bytes.items()} | {i: p.replace(_SPACE, " ").encode() for p, ((i,), _) in self.pieces.items()}
         self.worst = round(float(scores.min()) * _UNIT) - _UNIT
-        self.longest = max(map(len, self.pieces))
+        # Beginnings of pieces that are no pieces themselves lead to an empty entry.
+        self.prefixes = {piece[:end]: () for piece in self.pieces for end in range(1, len(piece))} | self.pieces
         if any(_SPACE in piece.lstrip(_SPACE) for piece in self.pieces):
             raise ValueError("a piece of the model crosses the start of a word")
 
@@ -63,14 +64,20 @@ class PieceLattice:
         """For each end in ``word``: start, ids and score of the pieces that end there."""
         # A literal word mark is no space, so it goes by its bytes.
         shown = word.replace(_SPACE, "\0").replace(" ", _SPACE)
-        known, longest = self.pieces.get, self.longest
-        found: list[list[tuple[int, tuple[int, ...], int]]] = [[]]
-        for end in range(1, len(word) + 1):
-            here = [(start, piece[0], piece[1]) for start in range(max(0, end - longest), end) if (piece := known(shown[start:end]))]
-            if not here or here[-1][0] != end - 1:
-                octets = tuple(self.bytes[b] for b in word[end - 1].encode())
-                here.append((end - 1, octets, self.worst * len(octets)))
-            found.append(here)
+        known = self.prefixes.get
+        found: list[list[tuple[int, tuple[int, ...], int]]] = [[] for _ in range(len(word) + 1)]
+        for start in range(len(word)):
+            single = False
+            for end in range(start + 1, len(word) + 1):
+                piece = known(shown[start:end])
+                if piece is None:
+                    break
+                if piece:
+                    single = single or end == start + 1
+                    found[end].append((start, piece[0], piece[1]))
+            if not single:
+                octets = tuple(self.bytes[b] for b in word[start].encode())
+                found[start + 1].append((start, octets, self.worst * len(octets)))
         return found
 
     def first(self, word: str) -> tuple[int, tuple[int, ...], int]:
