@@ -33,7 +33,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tracemask.operators.ordering import number_rows
 from tracemask.session import BROADCAST_ROWS, checkpoint
@@ -134,8 +133,8 @@ def _sequential_cover_task():
     def _sequential_cover(batches):
         """Exact one-pick-at-a-time greedy over a bounded residue (one task).
 
-        Rows are ``set_id, item, cnt``; items are strings or integer ids
-        numbered in item order, and set ids are arrays or integers. Items and
+        Rows are ``set_id, item, cnt``, all integers; item ids are numbered in
+        item order. Items and
         sets are coded with ``factorize`` (item codes sorted, so the smaller
         code wins a tie exactly as the smaller item does), members are laid
         out by item and by set, and a lazy max-heap drives the picks:
@@ -152,10 +151,7 @@ def _sequential_cover_task():
         rows = pd.concat(frames, ignore_index=True)
         if rows.empty:
             return
-        sets = rows["set_id"]
-        if sets.dtype == object:
-            sets = sets.map(lambda x: "\x1f".join(x) if not isinstance(x, (int, str)) else x)
-        set_code, _ = pd.factorize(sets)
+        set_code, _ = pd.factorize(rows["set_id"])
         item_code, item_values = pd.factorize(rows["item"], sort=True)
         cnt = rows["cnt"].to_numpy(dtype=np.int64)
         n_items = len(item_values)
@@ -231,12 +227,8 @@ def greedy_cover_members(members: DataFrame, *, max_rounds: int | None = None,
     spark = members.sparkSession
     members = members.select("itemset", "item", "cnt")
     input_type = members.schema["item"].dataType.simpleString()
-    if isinstance(members.schema["item"].dataType, StringType):
-        # Strings compare in the same (code point) order in Spark and Python,
-        # so rounds and the one-task finish can use them as they are.
-        state, items = members.withColumnRenamed("itemset", "set_id"), None
-    else:
-        state, items = _dense_ids(members)
+    # Numbered itemsets never merge, whatever characters their items hold.
+    state, items = _dense_ids(members)
     state = checkpoint(state)
     item_type = state.schema["item"].dataType.simpleString()
     small_items: bool | None = None
@@ -247,12 +239,12 @@ def greedy_cover_members(members: DataFrame, *, max_rounds: int | None = None,
         size = state.count()
         if size == 0:
             break
+        if max_rounds is not None and rounds >= max_rounds:
+            raise CoverDidNotFinish(f"itemsets remain uncovered after {rounds} rounds")
         if size <= local_limit:
             rest = state.coalesce(1).mapInPandas(_sequential_cover_task(), f"item {item_type}, gain bigint")
             found.append(checkpoint(rest))
             break
-        if max_rounds is not None and rounds >= max_rounds:
-            raise CoverDidNotFinish(f"itemsets remain uncovered after {rounds} rounds")
         if small_items is None:
             # Distinct items only shrink from round to round: one check covers all.
             small_items = state.select("item").distinct().count() <= BROADCAST_ROWS
@@ -266,7 +258,7 @@ def greedy_cover_members(members: DataFrame, *, max_rounds: int | None = None,
     picks = _merge_picks(done, found, checkpointed=False)
     if picks is None:
         return spark.createDataFrame([], f"step bigint, item {input_type}, gain bigint")
-    named = picks if items is None else picks.join(items, "item").select(F.col("value").alias("item"), "gain")
+    named = picks.join(items, "item").select(F.col("value").alias("item"), "gain")
     numbered = number_rows(named, [F.col("gain").desc(), F.col("item").asc()], "step")
     return numbered.select((F.col("step") + F.lit(first_step - 1)).cast("bigint").alias("step"),
                            "item", F.col("gain").cast("bigint").alias("gain"))

@@ -41,9 +41,8 @@ def suppress_items(df: DataFrame, picks: DataFrame | list[str], *, items: str =
     and all rows are kept.
 
     ``picks`` is a DataFrame with an ``item`` column or a list of items.
-    ``key`` names columns that identify a row uniquely; it is only used when
-    the pick list is too long to inline, and a row id is generated if it is
-    missing.
+    ``key`` is accepted for callers that name one and does not affect the
+    result: null and repeated keys are fine.
     """
     table = _pick_table(df, picks)
     if isinstance(picks, list):
@@ -57,18 +56,15 @@ def suppress_items(df: DataFrame, picks: DataFrame | list[str], *, items: str =
         return df
     if len(values) <= inline_limit:
         return df.withColumn(items, F.filter(items, lambda x: x.isNull() | ~x.isin(values)))
-    return _suppress_by_join(df, table, items, key)
+    return _suppress_by_join(df, table, items)
 
 
-def _suppress_by_join(df: DataFrame, table: DataFrame, items: str,
-                      key: list[str] | str | None) -> DataFrame:
+def _suppress_by_join(df: DataFrame, table: DataFrame, items: str) -> DataFrame:
     columns = df.columns
-    if key is None:
-        # A generated id must not change between the two uses below.
-        df = checkpoint(df.withColumn("_row", F.monotonically_increasing_id()))
-        key = ["_row"]
-    elif isinstance(key, str):
-        key = [key]
+    # The caller's key may be null or repeat, so rows get an id of their own,
+    # which must not change between the two uses below.
+    df = checkpoint(df.withColumn("_row", F.monotonically_increasing_id()))
+    key = ["_row"]
     exploded = df.select(*key, F.posexplode(items).alias("_pos", "item"))
     kept = exploded.join(table, "item", "left_anti")
     regrouped = (kept.groupBy(*key)
