@@ -36,7 +36,7 @@ CASES = [
 @pytest.mark.parametrize("name,m,k,mode,lines,picks,expected", CASES, ids=[c[0] for c in CASES])
 def test_golden_case(spark, name, m, k, mode, lines, picks, expected):
     df = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, value string")
-    result = anonymize_lines(df, m, k, key="line_id", mode=mode)
+    result = anonymize_lines(df, m, k, mode=mode)
     got_picks = [(r["item"], r["gain"]) for r in result.picks.orderBy("step").collect()]
     assert got_picks == picks
     assert [r["step"] for r in result.picks.orderBy("step").collect()] == list(range(1, len(picks) + 1))
@@ -83,7 +83,7 @@ def test_bad_parameters(spark, m, k):
 def test_nulls_pass_through(spark):
     rows = [(1, ["a", None, "b"]), (2, None), (3, []), (4, ["a", "b"])]
     df = spark.createDataFrame(rows, "id bigint, items array<string>")
-    result = anonymize(df, 2, 3, key="id")
+    result = anonymize(df, 2, 3)
     picks = [r["item"] for r in result.picks.orderBy("step").collect()]
     assert picks == ["a"]
     got = {r["id"]: r["items"] for r in result.cleaned.collect()}

@@ -20,7 +20,7 @@ def _table(spark, data_root):
 
 def test_resume_from_prefix_equals_full_run(spark, data_root):
     df = _table(spark, data_root)
-    full = anonymize(df, 2, 5, key="traj_id").picks.orderBy("step").collect()
+    full = anonymize(df, 2, 5).picks.orderBy("step").collect()
     saved = spark.createDataFrame([(r["step"], r["item"]) for r in full[:3]], "pos bigint, item string")
     rare = checkpoint(find_rare(df, 2, 5))
     resumed = resume_hitting_set(rare, saved).orderBy("step").collect()
@@ -29,7 +29,7 @@ def test_resume_from_prefix_equals_full_run(spark, data_root):
 
 
 def test_progress_accounts_for_every_rare_itemset(spark, data_root):
-    result = anonymize(_table(spark, data_root), 2, 5, key="traj_id")
+    result = anonymize(_table(spark, data_root), 2, 5)
     rows = cover_progress(result.rare, result.picks).orderBy("step").collect()
     total = result.rare.count()
     assert sum(r["covered"] for r in rows) == total
@@ -44,7 +44,7 @@ def test_each_batch_depends_only_on_itself(spark, data_root):
     lines = spark.read.parquet(str(data_root / "sf0.001" / "traj_lines.parquet"))
     every = {r["line_id"]: r["value"] for r in line_jobs.anonymize_each_batch(spark, str(data_root / "sf0.001")).collect()}
     for batch in [r["batch"] for r in lines.select("batch").distinct().orderBy("batch").limit(2).collect()]:
-        alone = anonymize_lines(lines.where(F.col("batch") == batch).select("line_id", "value"), 2, 5, key="line_id")
+        alone = anonymize_lines(lines.where(F.col("batch") == batch).select("line_id", "value"), 2, 5)
         for r in alone.cleaned.collect():
             assert every[r["line_id"]] == r["value"]
 
@@ -53,12 +53,12 @@ def test_upsert_is_idempotent_and_split_free(spark, data_root):
     checkins = spark.read.parquet(str(data_root / "sf0.001" / "checkins.parquet"))
     by_month = F.trunc(F.to_date("received_ts"), "month")
     one, two = work_path(spark, "visits-a"), work_path(spark, "visits-b")
-    run_batches(spark, checkins, by_month, one, None, work_path(spark, "progress-a"))
-    run_batches(spark, checkins, F.lit(1), two, None, work_path(spark, "progress-b"))
+    run_batches(spark, checkins, by_month, one)
+    run_batches(spark, checkins, F.lit(1), two)
     first = sorted(read_visits(spark, one).collect())
     assert first == sorted(read_visits(spark, two).collect())
-    # Replaying every batch (fresh progress markers) changes nothing.
-    run_batches(spark, checkins, by_month, one, None, work_path(spark, "progress-c"))
+    # Replaying every check-in in other batches changes nothing.
+    run_batches(spark, checkins, F.lit("replay"), one)
     assert sorted(read_visits(spark, one).collect()) == first
     assert len(first) == checkins.select("visit_id").distinct().count()
 
@@ -91,8 +91,8 @@ def test_km_report_counts_rare_sets(spark, data_root):
 
 def test_distinct_flag_is_mode(spark, data_root):
     df = _table(spark, data_root)
-    a = anonymize(df, 2, 5, key="traj_id", distinct=True).picks.orderBy("step").collect()
-    b = anonymize(df, 2, 5, key="traj_id", mode="distinct").picks.orderBy("step").collect()
+    a = anonymize(df, 2, 5, distinct=True).picks.orderBy("step").collect()
+    b = anonymize(df, 2, 5, mode="distinct").picks.orderBy("step").collect()
     assert a == b
 
 
@@ -102,12 +102,12 @@ def test_incremental_days_resume_after_stop(spark, data_root):
 
     checkins = spark.read.parquet(str(data_root / "sf0.001" / "checkins.parquet"))
     by_month = F.trunc(F.to_date("received_ts"), "month")
-    visits, days, progress = work_path(spark, "visits"), work_path(spark, "days"), work_path(spark, "progress")
+    visits, days = work_path(spark, "visits"), work_path(spark, "days")
     # A run that stopped after the first months: only their batches finished.
     early = checkins.where(F.col("received_ts") < F.lit("2026-03-01").cast("timestamp"))
-    run_batches(spark, early, F.trunc(F.to_date("received_ts"), "month"), visits, days, progress)
+    run_batches(spark, early, F.trunc(F.to_date("received_ts"), "month"), visits, days)
     # The restart sees every check-in, skips the finished batches and does the rest.
-    run_batches(spark, checkins, by_month, visits, days, progress)
+    run_batches(spark, checkins, by_month, visits, days)
     got = sorted((r["user_id"], r["day"], tuple(r["items"]), r["n_visits"]) for r in read_days(spark, days).collect())
     want = sorted((r["user_id"], r["day"], tuple(r["items"]), len(r["items"]))
                   for r in checkin_days(checkins).collect())

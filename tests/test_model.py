@@ -10,7 +10,7 @@ import pytest
 
 from tests.helpers import model_anonymize
 from tracemask.operators import anonymize, itemset_support, rare_itemsets, suppress_items
-from tracemask.operators.cover import greedy_cover_members, itemset_members
+from tracemask.operators.cover import greedy_hitting_set
 from tracemask.session import checkpoint
 
 
@@ -42,7 +42,7 @@ def _random_rows(seed: int, n_rows: int, vocab: int, max_len: int):
 def test_matches_model(spark, seed, m, k, mode):
     rows = _random_rows(seed, 60, 14, 7)
     df = spark.createDataFrame(list(enumerate(rows)), "id bigint, items array<string>")
-    result = anonymize(df, m, k, key="id", mode=mode)
+    result = anonymize(df, m, k, mode=mode)
     want_picks, want_rows, want_rare = model_anonymize(rows, m, k, mode)
     got_picks = [(r["step"], r["item"], r["gain"]) for r in result.picks.orderBy("step").collect()]
     assert got_picks == want_picks
@@ -51,23 +51,18 @@ def test_matches_model(spark, seed, m, k, mode):
     assert sorted(tuple(r["itemset"]) for r in result.rare.collect()) == want_rare
 
 
-def test_rounds_and_residue_agree(spark):
-    """Distributed rounds and the one-task finish give the same picks."""
+def test_many_rounds_match_model(spark):
     rows = _random_rows(11, 120, 30, 6)
     df = spark.createDataFrame([(r,) for r in rows], "items array<string>")
     rare = checkpoint(rare_itemsets(itemset_support(df, 2), 3))
-    members = itemset_members(rare)
-    by_rounds = greedy_cover_members(members, local_limit=0).orderBy("step").collect()
-    in_one_task = greedy_cover_members(members).orderBy("step").collect()
-    assert by_rounds == in_one_task
     want, _, _ = model_anonymize(rows, 2, 3)
-    assert [(r["step"], r["item"], r["gain"]) for r in by_rounds] == want
+    assert [(r["step"], r["item"], r["gain"]) for r in greedy_hitting_set(rare).orderBy("step").collect()] == want
 
 
 def test_laws(spark):
     rows = _random_rows(21, 200, 25, 8)
     df = spark.createDataFrame(list(enumerate(rows)), "id bigint, items array<string>")
-    result = anonymize(df, 2, 4, key="id")
+    result = anonymize(df, 2, 4)
     cleaned = result.cleaned
     assert cleaned.count() == len(rows)
     # No rare itemset left.
@@ -84,26 +79,23 @@ def test_laws(spark):
     # Gains never increase; a second run picks nothing.
     gains = [r["gain"] for r in result.picks.orderBy("step").collect()]
     assert gains == sorted(gains, reverse=True)
-    assert anonymize(cleaned, 2, 4, key="id").picks.count() == 0
+    assert anonymize(cleaned, 2, 4).picks.count() == 0
 
 
 def test_partitioning_does_not_matter(spark):
     rows = _random_rows(31, 150, 20, 6)
     df = spark.createDataFrame(list(enumerate(rows)), "id bigint, items array<string>")
-    a = anonymize(df.repartition(1), 2, 3, key="id").picks.orderBy("step").collect()
-    b = anonymize(df.repartition(7), 2, 3, key="id").picks.orderBy("step").collect()
+    a = anonymize(df.repartition(1), 2, 3).picks.orderBy("step").collect()
+    b = anonymize(df.repartition(7), 2, 3).picks.orderBy("step").collect()
     assert a == b
 
 
-def test_join_suppression_matches_inline(spark):
+def test_suppression_keeps_order_nulls_and_repeats(spark):
     rows = _random_rows(41, 80, 12, 6)
     df = spark.createDataFrame(list(enumerate(rows)), "id bigint, items array<string>")
     picks = ["x1", "x3", "x10"]
-    inline = {r["id"]: r["items"] for r in suppress_items(df, picks, key="id").collect()}
-    joined = {r["id"]: r["items"] for r in suppress_items(df, picks, key="id", inline_limit=0).collect()}
-    no_key = {r["id"]: r["items"] for r in suppress_items(df, picks, inline_limit=0).collect()}
     want = {i: None if r is None else [x for x in r if x is None or x not in picks] for i, r in enumerate(rows)}
-    assert inline == want and joined == want and no_key == want
+    assert {r["id"]: r["items"] for r in suppress_items(df, picks).collect()} == want
 
 
 def test_km_output_has_no_rare_sets(spark, data_root):
@@ -151,7 +143,7 @@ def test_built_trajectories_agree_with_visit_path(spark, data_root):
     from tracemask.plans.trajectories import event_band_visits, event_value_bands
 
     events = spark.read.parquet(str(data_root / "sf0.001" / "events.parquet"))
-    built = anonymize(event_value_bands(events), 2, 5, key=["user_id", "day"])
+    built = anonymize(event_value_bands(events), 2, 5)
     direct = anonymize_visits(event_band_visits(events), 2, 5, keys=["user_id", "day"], order=["ts", "event_id"])
     assert built.picks.orderBy("step").collect() == direct.picks.orderBy("step").collect()
     assert sorted(built.cleaned.collect()) == sorted(direct.cleaned.select("user_id", "day", "items").collect())
@@ -162,6 +154,6 @@ def test_groups_without_rare_itemsets(spark):
 
     rows = [(1, "a", ["x1", "x2"]), (2, "a", ["x1", "x2"]), (3, "b", ["x3"])]
     df = spark.createDataFrame(rows, "id bigint, batch string, items array<string>")
-    result = anonymize_by_group(df, 2, 2, group="batch", key="id")
+    result = anonymize_by_group(df, 2, 2, group="batch")
     assert result.picks.count() == 0
     assert {r["id"]: r["items"] for r in result.cleaned.collect()} == {1: ["x1", "x2"], 2: ["x1", "x2"], 3: ["x3"]}

@@ -1,13 +1,14 @@
 """Physical plans of the core steps: no Python evaluation, no Cartesian
-products, pruned scans, and a narrow suppression."""
+products, and single, pruned scans."""
 
 from __future__ import annotations
 
 from tracemask.operators import anonymize_lines, itemset_support
+from tracemask.operators.cover import _one_round
 from tracemask.plans import lines as line_jobs
 from tracemask.plans.trajectories import checkin_days
 
-FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
+FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
 def _plan(df) -> str:
@@ -26,13 +27,18 @@ def test_support_plan(spark, data_root):
     # Only the line text is read, and partial aggregation precedes the shuffle.
     assert "ReadSchema: struct<value:string>" in _formatted(spark, df)
     assert "partial_sum" in plan
+    assert plan.count("FileScan") == 1
 
 
-def test_suppression_is_narrow(spark, data_root):
+def test_greedy_rounds_stay_out_of_python(spark):
+    state = spark.createDataFrame([("a", "b"), ("b", "c")], "item_0 string, item_1 string")
+    plan = _plan(_one_round(state.coalesce(1), ["item_0", "item_1"]))
+    assert not any(word in plan for word in FORBIDDEN)
+
+
+def test_suppression_plan(spark, data_root):
     lines = spark.read.parquet(str(data_root / "sf0.001" / "traj_lines.parquet")).select("line_id", "value")
-    result = anonymize_lines(lines, 2, 5, key="line_id")
-    plan = _plan(result.cleaned)
-    assert "Exchange" not in plan
+    plan = _plan(anonymize_lines(lines, 2, 5).cleaned)
     assert not any(word in plan for word in FORBIDDEN)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tracemask.operators import itemset_support
 from tracemask.functions import split_items
-from tracemask.streaming.jobs import read_support, stream_apply_suppressions, stream_itemset_support
+from tracemask.streaming.jobs import read_cleaned, read_support, stream_apply_suppressions, stream_itemset_support
 
 FIRST = ["x1, x2, x3", "x2, x3", "", "x1, x1, x4"]
 SECOND = ["x3, x4", "x1, x2", "x5"]
@@ -48,7 +48,7 @@ def test_continuous_suppression_writes_each_line_once(spark):
     stream_apply_suppressions(spark, str(src / "*"), out, ck, ["x1"], first.schema)
     second.write.parquet(str(src / "w2"))
     stream_apply_suppressions(spark, str(src / "*"), out, ck, ["x1"], first.schema)
-    got = sorted((r["line_id"], r["value"]) for r in spark.read.parquet(out).collect())
+    got = sorted((r["line_id"], r["value"]) for r in read_cleaned(spark, out).collect())
     want = sorted([(0, "x2, x3"), (1, "x2, x3"), (2, ""), (3, "x4"), (10, "x3, x4"), (11, "x2"), (12, "x5")])
     assert got == want
-    assert spark.read.parquet(out).where(F.col("line_id").isNull()).count() == 0
+    assert read_cleaned(spark, out).where(F.col("line_id").isNull()).count() == 0

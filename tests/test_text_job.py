@@ -38,3 +38,12 @@ def test_saved_list_reader(spark):
     _write(root / "list", ["item\tdegree", "x1\t5", "x2", "x1\t3", " x3 \t9\r", "", "\t9"])
     items = sorted(r["item"] for r in read_suppressed_items(spark, str(root / "list")).collect())
     assert items == ["item", "x1", "x2", "x3"]
+
+
+def test_scan_reads_subfolders_and_keeps_folder_names(spark, tmp_path):
+    for name, text in [("w1/part-0.txt", "x1, x2\n\n"), ("batch=007/part-0.txt", "x3\rx4\n"), ("batch=a b%25+c/part-0.txt", "x5\n")]:
+        file = tmp_path / "in" / name
+        file.parent.mkdir(parents=True)
+        file.write_bytes(text.encode())
+    got = {(r["batch"], r["value"]) for r in scan_lines(spark, str(tmp_path / "in"), ["batch"]).collect()}
+    assert got == {(None, "x1, x2"), (None, ""), ("007", "x3\rx4"), ("a b%+c", "x5")}

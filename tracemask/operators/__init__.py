@@ -7,7 +7,6 @@ from tracemask.operators.anonymize import (
     anonymize_lines,
     anonymize_visits,
     find_rare,
-    format_lines,
     parse_lines,
 )
 from tracemask.operators.cover import (
@@ -48,7 +47,7 @@ __all__ = [
     "anonymize_visits", "bags_from_visits", "canonical_itemsets",
     "check_params", "combination_volume", "count_uncovered", "cover_progress", "covered_itemsets",
     "distinct_items", "drop_covered", "explode_items", "explode_itemsets", "filter_min_length",
-    "find_rare", "format_lines", "greedy_hitting_set", "item_degrees", "item_frequency",
+    "find_rare", "greedy_hitting_set", "item_degrees", "item_frequency",
     "itemset_members", "itemset_support", "number_rows", "parse_lines", "rank_items",
     "rare_itemsets", "rare_sets_up_to_m", "replay_picks", "resume_hitting_set", "suppress_items",
     "top_item", "weighted_itemsets", "with_bag",

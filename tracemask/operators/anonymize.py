@@ -41,7 +41,7 @@ from tracemask.operators.itemsets import (
     rare_sets_up_to_m,
     support_from_bags,
 )
-from tracemask.operators.suppress import INLINE_LIMIT, suppress_items
+from tracemask.operators.suppress import suppress_items
 from tracemask.session import checkpoint
 
 Mode = Literal["occurrences", "distinct", "up_to_m"]
@@ -69,13 +69,11 @@ def find_rare(df: DataFrame, m: int, k: int, *, items: str = "items",
 
 
 def anonymize(df: DataFrame, m: int, k: int, *, items: str = "items",
-              mode: Mode = "occurrences", key: list[str] | str | None = None,
+              mode: Mode = "occurrences",
               max_rounds: int | None = None, distinct: bool = False) -> Anonymized:
     """Suppress a greedy hitting set of items so that no m-itemset is rare.
 
-    ``key`` optionally names unique row key columns, used if the pick list is
-    too long to apply inline. ``distinct=True`` is short for
-    ``mode="distinct"``. Raises ``ValueError`` unless ``m >= 1`` and
+    ``distinct=True`` is short for ``mode="distinct"``. Raises ``ValueError`` unless ``m >= 1`` and
     ``k >= 1``.
     """
     check_params(m, k)
@@ -83,12 +81,12 @@ def anonymize(df: DataFrame, m: int, k: int, *, items: str = "items",
         mode = "distinct"
     rare = checkpoint(find_rare(df, m, k, items=items, mode=mode))
     picks = checkpoint(greedy_hitting_set(rare, max_rounds=max_rounds))
-    cleaned = suppress_items(df, picks, items=items, key=key)
+    cleaned = suppress_items(df, picks, items=items)
     return Anonymized(cleaned=cleaned, picks=picks, rare=rare)
 
 
 def anonymize_by_group(df: DataFrame, m: int, k: int, *, group: str, items: str = "items",
-                       mode: Mode = "occurrences", key: list[str] | str | None = None,
+                       mode: Mode = "occurrences",
                        max_rounds: int | None = None) -> Anonymized:
     """Anonymize every group of rows (such as an input batch) on its own.
 
@@ -102,9 +100,8 @@ def anonymize_by_group(df: DataFrame, m: int, k: int, *, group: str, items: str
                                                   lambda x: F.struct(F.col(group).alias("g"), x.alias("i"))))
     rare = checkpoint(find_rare(tagged, m, k, items="_tagged", mode=mode))
     picks = checkpoint(greedy_hitting_set(rare, max_rounds=max_rounds))
-    # Tagged items are structs, which have no literal form: use the join path.
     cleaned = suppress_items(df.withColumn("_item_key", F.transform(items, lambda x: F.struct(
-        F.col(group).alias("g"), x.alias("i")))), picks, items="_item_key", key=key, inline_limit=0)
+        F.col(group).alias("g"), x.alias("i")))), picks, items="_item_key")
     cleaned = cleaned.withColumn(items, F.transform("_item_key", lambda e: e["i"])).drop("_item_key")
     within = Window.partitionBy(group).orderBy("step")
     flat = picks.select(F.col("item.g").alias(group), F.col("item.i").alias("item"), "gain", "step")
@@ -142,18 +139,9 @@ def anonymize_visits(visits: DataFrame, m: int, k: int, *, keys: list[str], orde
 
 
 def flag_picked(visits: DataFrame, picks: DataFrame, item: str = "item") -> DataFrame:
-    """Add ``_picked``: whether the visit's item is a pick.
-
-    A pick list within the checked bound is inlined as a hash set (a narrow
-    step); a longer one is joined by item.
-    """
-    values = [r["item"] for r in picks.select("item").limit(INLINE_LIMIT + 1).collect()]
-    if len(values) <= INLINE_LIMIT:
-        flag = F.coalesce(F.col(item).isin(values), F.lit(False)) if values else F.lit(False)
-        return visits.withColumn("_picked", flag)
+    """Add ``_picked``: whether the visit's item is a pick."""
     marks = picks.select(F.col("item").alias(item), F.lit(True).alias("_picked")).distinct()
-    return (visits.join(marks, item, "left")
-            .withColumn("_picked", F.coalesce(F.col("_picked"), F.lit(False))))
+    return visits.join(marks, item, "left").withColumn("_picked", F.coalesce("_picked", F.lit(False)))
 
 
 def parse_lines(lines: DataFrame, value: str = "value", items: str = "items") -> DataFrame:
@@ -162,7 +150,7 @@ def parse_lines(lines: DataFrame, value: str = "value", items: str = "items") ->
 
 
 def anonymize_lines(lines: DataFrame, m: int, k: int, *, value: str = "value",
-                    key: list[str] | str | None = None, mode: Mode = "occurrences",
+                    mode: Mode = "occurrences",
                     max_rounds: int | None = None) -> Anonymized:
     """Anonymize text lines in the comma-and-space format.
 
@@ -171,14 +159,9 @@ def anonymize_lines(lines: DataFrame, m: int, k: int, *, value: str = "value",
     where nothing is removed.
     """
     parsed = parse_lines(lines, value, "_items")
-    result = anonymize(parsed, m, k, items="_items", mode=mode, key=key, max_rounds=max_rounds)
+    result = anonymize(parsed, m, k, items="_items", mode=mode, max_rounds=max_rounds)
     cleaned = result.cleaned.withColumn(value, format_items("_items")).drop("_items")
     return Anonymized(cleaned=cleaned, picks=result.picks, rare=result.rare)
 
 
-def format_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Normalize lines to the output text form without removing anything."""
-    return lines.withColumn(value, format_items(split_items(value)))
-
-
-__all__ = ["Anonymized", "anonymize", "anonymize_by_group", "anonymize_lines", "anonymize_visits", "find_rare", "format_lines", "parse_lines"]
+__all__ = ["Anonymized", "anonymize", "anonymize_by_group", "anonymize_lines", "anonymize_visits", "find_rare", "parse_lines"]

@@ -17,25 +17,22 @@ such a local best, so every round makes progress, and sorting all picks by
 ``(gain desc, item asc)`` restores the one-at-a-time order (an item picked
 later with equal gain must be larger, or it would have been picked first).
 
-Each round aggregates per item (partially, so hot items combine map-side),
-joins the small per-item results back by broadcast, and runs two windows
-per itemset over the shrinking table of uncovered itemsets, followed by a
-checkpoint that cuts the lineage, so a lost executor recomputes at most one
-round. On sparse data the one-at-a-time order forms long chains of ties that
-need many such rounds; once the uncovered residue fits a checked size bound,
-the exact sequential loop finishes it in one task.
-That is exact: a batch pick shares no uncovered itemset with a later pick
-that could outrank it, so the residue's own greedy yields exactly the
-remaining picks and gains.
+An uncovered itemset is one row with its items in separate columns, so a round
+needs no grouping by itemset: item degrees are a partial aggregate joined back
+on each column, the itemset's best item follows within the row, and an item is
+picked unless some itemset prefers another one. A covered itemset is one whose
+best item is picked. Each round is one job that writes the itemsets with their
+best items as a table, so Spark knows the true size of what it joins next, and
+a lost executor repeats at most one round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tracemask.operators.ordering import number_rows
-from tracemask.session import BROADCAST_ROWS, checkpoint
+from tracemask.session import checkpoint, work_path
 
 
 class CoverDidNotFinish(RuntimeError):
@@ -103,186 +100,54 @@ def count_uncovered(rare: DataFrame, picks: DataFrame, itemset: str = "itemset")
             .join(n_picks.select("*", one), "_k").drop("_k"))
 
 
-def _one_round(state: DataFrame, small_items: bool) -> DataFrame:
-    """One batch of picks over the uncovered members (``set_id, item, cnt``).
-
-    Per-item values (degree, pick flag) are partial aggregates joined back by
-    item, broadcast when the item count passed the size check, so a hot item
-    never gathers its member rows into one task. Only the per-itemset windows
-    shuffle the members, and each of their groups has at most ``m`` rows.
-    """
-    def per_item(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small_items else df
-
-    by_set = Window.partitionBy("set_id")
-    degree = state.groupBy("item").agg(F.sum("cnt").alias("degree"))
-    r = state.join(per_item(degree), "item")
-    r = r.withColumn("best", F.min(F.struct((-F.col("degree")).alias("neg"), F.col("item").alias("it")))
-                     .over(by_set))
-    flags = (r.groupBy("item")
-             .agg((F.min((F.col("best.it") == F.col("item")).cast("int")) == 1).alias("pick")))
-    r = r.drop("best").join(per_item(flags), "item")
-    r = r.withColumn("covered", F.max(F.col("pick").cast("int")).over(by_set) == 1)
-    return r.select("set_id", "item", "cnt", "degree", "pick", "covered")
-
-
-def _sequential_cover_task():
-    """Build the task function; nested so it is pickled by value and the
-    workers need not import this package."""
-
-    def _sequential_cover(batches):
-        """Exact one-pick-at-a-time greedy over a bounded residue (one task).
-
-        Rows are ``set_id, item, cnt``, all integers; item ids are numbered in
-        item order. Items and
-        sets are coded with ``factorize`` (item codes sorted, so the smaller
-        code wins a tie exactly as the smaller item does), members are laid
-        out by item and by set, and a lazy max-heap drives the picks:
-        O(E log V) time, a few flat lists of memory.
-        """
-        import heapq
-
-        import numpy as np
-        import pandas as pd
-
-        frames = list(batches)
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        if rows.empty:
-            return
-        set_code, _ = pd.factorize(rows["set_id"])
-        item_code, item_values = pd.factorize(rows["item"], sort=True)
-        cnt = rows["cnt"].to_numpy(dtype=np.int64)
-        n_items = len(item_values)
-        by_item = np.argsort(item_code, kind="stable")
-        item_start = np.searchsorted(item_code[by_item], np.arange(n_items + 1)).tolist()
-        by_set = np.argsort(set_code, kind="stable")
-        set_start = np.searchsorted(set_code[by_set], np.arange(set_code.max() + 2)).tolist()
-        degree = np.bincount(item_code, weights=cnt, minlength=n_items).astype(np.int64).tolist()
-        by_item, by_set = by_item.tolist(), by_set.tolist()
-        set_of, item_of, cnt_of = set_code.tolist(), item_code.tolist(), cnt.tolist()
-        covered = [False] * (len(set_start) - 1)
-        picked = [False] * n_items
-        heap = [(-d, i) for i, d in enumerate(degree)]
-        heapq.heapify(heap)
-        picks, gains = [], []
-        while heap:
-            neg, item = heapq.heappop(heap)
-            if picked[item]:
-                continue
-            if -neg != degree[item]:
-                heapq.heappush(heap, (-degree[item], item))
-                continue
-            if degree[item] <= 0:
-                break
-            picked[item] = True
-            picks.append(item)
-            gains.append(degree[item])
-            for r in by_item[item_start[item]:item_start[item + 1]]:
-                sid = set_of[r]
-                if covered[sid]:
-                    continue
-                covered[sid] = True
-                for q in by_set[set_start[sid]:set_start[sid + 1]]:
-                    degree[item_of[q]] -= cnt_of[q]
-        yield pd.DataFrame({"item": pd.Series(np.asarray(item_values)[picks] if picks else [],
-                                              dtype=rows["item"].dtype),
-                            "gain": pd.Series(gains, dtype="int64")})
-
-    return _sequential_cover
-
-
-def _dense_ids(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Replace itemsets and items by integer ids; item ids follow item order.
-
-    Returns ``(state, items)``: ``state`` is ``set_id, item, cnt`` with
-    integer items, ``items`` maps ``item`` (id) back to ``value``.
-    """
-    sets = checkpoint(members.select("itemset").distinct()
-                      .withColumn("set_id", F.monotonically_increasing_id()))
-    items = number_rows(members.select(F.col("item").alias("value")).distinct(),
-                        [F.col("value").asc()], "item")
-    items = checkpoint(items)
-    state = (members.join(sets, "itemset").join(items.withColumnRenamed("item", "item_id")
-                                                .withColumnRenamed("value", "item"), "item")
-             .select("set_id", F.col("item_id").alias("item"), "cnt"))
-    return state, items
-
-
-# Largest residue (member rows) finished by the exact sequential loop in one task.
-LOCAL_LIMIT = 3_000_000
-
-
-def greedy_cover_members(members: DataFrame, *, max_rounds: int | None = None,
-                         first_step: int = 1, local_limit: int = LOCAL_LIMIT) -> DataFrame:
-    """Greedy picks over itemset members (``itemset, item, cnt``).
-
-    Distributed rounds run while the uncovered residue is large; once it
-    has at most ``local_limit`` member rows (a checked bound), the exact
-    sequential greedy finishes it in a single task. Returns ``step, item,
-    gain`` with steps numbered from ``first_step``. Raises
-    :class:`CoverDidNotFinish` rather than return a partial cover.
-    """
-    spark = members.sparkSession
-    members = members.select("itemset", "item", "cnt")
-    input_type = members.schema["item"].dataType.simpleString()
-    # Numbered itemsets never merge, whatever characters their items hold.
-    state, items = _dense_ids(members)
-    state = checkpoint(state)
-    item_type = state.schema["item"].dataType.simpleString()
-    small_items: bool | None = None
-    found: list[DataFrame] = []
-    done: DataFrame | None = None
-    rounds = 0
-    while True:
-        size = state.count()
-        if size == 0:
-            break
-        if max_rounds is not None and rounds >= max_rounds:
-            raise CoverDidNotFinish(f"itemsets remain uncovered after {rounds} rounds")
-        if size <= local_limit:
-            rest = state.coalesce(1).mapInPandas(_sequential_cover_task(), f"item {item_type}, gain bigint")
-            found.append(checkpoint(rest))
-            break
-        if small_items is None:
-            # Distinct items only shrink from round to round: one check covers all.
-            small_items = state.select("item").distinct().count() <= BROADCAST_ROWS
-        r = checkpoint(_one_round(state, small_items))
-        found.append(r.where("pick").select("item", F.col("degree").alias("gain")))
-        state = r.where(~F.col("covered")).select("set_id", "item", "cnt")
-        rounds += 1
-        if len(found) >= 32:
-            done = _merge_picks(done, found, checkpointed=True)
-            found = []
-    picks = _merge_picks(done, found, checkpointed=False)
-    if picks is None:
-        return spark.createDataFrame([], f"step bigint, item {input_type}, gain bigint")
-    named = picks.join(items, "item").select(F.col("value").alias("item"), "gain")
-    numbered = number_rows(named, [F.col("gain").desc(), F.col("item").asc()], "step")
-    return numbered.select((F.col("step") + F.lit(first_step - 1)).cast("bigint").alias("step"),
-                           "item", F.col("gain").cast("bigint").alias("gain"))
-
-
-def _merge_picks(done: DataFrame | None, found: list[DataFrame], *, checkpointed: bool) -> DataFrame | None:
-    frames = ([done] if done is not None else []) + found
-    if not frames:
-        return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    out = out.groupBy("item").agg(F.max("gain").alias("gain"))
-    return checkpoint(out) if checkpointed else out
+def _one_round(state: DataFrame, slots: list[str]) -> DataFrame:
+    """Add each itemset's ``best`` item, its degree ``gain`` and whether it is ``picked``."""
+    item = F.explode(F.array(*slots)).alias("item")
+    degrees = (state.select(item).where(F.col("item").isNotNull())
+               .groupBy("item").agg(F.count(F.lit(1)).alias("degree")))
+    ranked = state
+    for slot in slots:
+        ranked = ranked.join(degrees.select(F.col("item").alias(slot), F.col("degree").alias(f"degree_{slot}")), slot, "left")
+    ranks = [F.when(F.col(slot).isNotNull(), F.struct((-F.col(f"degree_{slot}")).alias("neg"), F.col(slot).alias("item")))
+             for slot in slots]
+    ranked = (ranked.withColumn("_first", F.array_min(F.array(*ranks)))
+              .select(*slots, F.col("_first.item").alias("best"), (-F.col("_first.neg")).alias("gain")))
+    beaten = (ranked.select("best", item).where(F.col("item") != F.col("best"))
+              .select(F.col("item").alias("best"), F.lit(False).alias("picked")).distinct())
+    return ranked.join(beaten, "best", "left").withColumn("picked", F.coalesce("picked", F.lit(True)))
 
 
 def greedy_hitting_set(rare: DataFrame, *, itemset: str = "itemset",
-                       max_rounds: int | None = None) -> DataFrame:
+                       max_rounds: int | None = None, first_step: int = 1) -> DataFrame:
     """Greedy hitting set of the rare itemsets: ``step, item, gain``.
 
     ``gain`` is the pick's degree when picked; it never increases with
-    ``step``. No rare itemsets gives no rows.
+    ``step``, and steps count from ``first_step``. No rare itemsets gives no
+    rows. Raises :class:`CoverDidNotFinish` rather than return a partial cover.
     """
-    return greedy_cover_members(itemset_members(rare, itemset), max_rounds=max_rounds)
+    spark = rare.sparkSession
+    size = rare.agg(F.max(F.size(itemset)).alias("longest"), F.count(F.lit(1)).alias("itemsets")).first()
+    slots = [f"item_{i}" for i in range(size["longest"] or 0)]
+    # Shorter itemsets end in nulls.
+    state = rare.select(*[F.get(itemset, F.lit(i)).alias(slot) for i, slot in enumerate(slots)])
+    left, written = size["itemsets"] if slots else 0, []
+    folder = work_path(spark, "greedy-cover")
+    while left:
+        if len(written) == max_rounds:
+            raise CoverDidNotFinish(f"itemsets remain uncovered after {max_rounds} rounds")
+        progress = Observation()
+        result = _one_round(state, slots).observe(progress, F.count_if(~F.col("picked")).alias("left"))
+        written.append(f"{folder}/{len(written)}")
+        result.write.parquet(written[-1])
+        left = progress.get["left"]
+        rounds = spark.read.schema(result.schema)
+        state = rounds.parquet(written[-1]).where(~F.col("picked")).select(*slots)
+    if not written:
+        element = rare.schema[itemset].dataType.elementType.simpleString()
+        return spark.createDataFrame([], f"step bigint, item {element}, gain bigint")
+    picks = rounds.parquet(*written).where("picked").select(F.col("best").alias("item"), "gain").distinct()
+    numbered = number_rows(picks, [F.col("gain").desc(), F.col("item").asc()], "step")
+    return numbered.select((F.col("step") + F.lit(first_step - 1)).cast("bigint").alias("step"), "item", "gain")
 
 
 def replay_picks(rare: DataFrame, saved: DataFrame, itemset: str = "itemset") -> tuple[DataFrame, DataFrame]:
@@ -291,8 +156,8 @@ def replay_picks(rare: DataFrame, saved: DataFrame, itemset: str = "itemset") ->
 
     Returns ``(replayed, remaining)``: ``replayed`` is ``step, item, gain``
     where gain counts the pick's occurrences among itemsets still uncovered
-    when it is replayed (0 if none); ``remaining`` holds the members of the
-    itemsets no saved pick covers.
+    when it is replayed (0 if none); ``remaining`` holds the itemsets no saved
+    pick covers.
     """
     members = itemset_members(rare, itemset)
     hit = members.join(saved.select("item", "pos"), "item")
@@ -302,7 +167,7 @@ def replay_picks(rare: DataFrame, saved: DataFrame, itemset: str = "itemset") ->
     replayed = (saved.join(gains, "item", "left")
                 .select(F.col("pos").cast("bigint").alias("step"), "item",
                         F.coalesce("gain", F.lit(0)).cast("bigint").alias("gain")))
-    remaining = members.join(first, "itemset", "left_anti")
+    remaining = rare.select(F.col(itemset).alias("itemset")).join(first, "itemset", "left_anti")
     return replayed, remaining
 
 
@@ -317,7 +182,7 @@ def resume_hitting_set(rare: DataFrame, saved: DataFrame, *, itemset: str = "ite
     replayed, remaining = replay_picks(rare, saved, itemset)
     replayed = checkpoint(replayed)
     p = replayed.count()
-    rest = greedy_cover_members(remaining, max_rounds=max_rounds, first_step=p + 1)
+    rest = greedy_hitting_set(checkpoint(remaining), max_rounds=max_rounds, first_step=p + 1)
     return (replayed.withColumn("resumed", F.lit(True))
             .unionByName(rest.withColumn("resumed", F.lit(False))))
 

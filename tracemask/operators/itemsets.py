@@ -14,8 +14,8 @@ repeats a thousand times therefore yields a handful of rows instead of half a
 million. The weighted rows are summed with a two-phase (partial, then final)
 hash aggregate, so a hot itemset is combined map-side before the shuffle.
 
-Rows whose enumeration is large are spread over the cluster after the first
-index is exploded, so one long row never pins a task.
+Every row is cut into blocks of first choices, which are spread over the
+cluster before they are enumerated, so one long row never pins a task.
 """
 
 from __future__ import annotations
@@ -30,9 +30,8 @@ from tracemask.session import shuffle_partitions
 
 Counting = Literal["occurrences", "distinct"]
 
-# Rows whose enumeration would emit more than this many itemsets are exploded
-# in two steps with a round-robin shuffle in between.
-SPREAD_VOLUME = 200_000
+# First choices that one block enumerates.
+BLOCK = 64
 
 
 def check_params(m: int, k: int | None = None) -> None:
@@ -50,12 +49,10 @@ def with_bag(df: DataFrame, items: str = "items", *, distinct: bool = False,
 
     The sorted array and its run starts are separate projections, so the
     lambdas that read them see plain columns and the sort runs once per row;
-    the whole step is linear in the row length after the sort. ``<bag>_len``
-    holds the number of non-null items, a cheap column to route rows by.
+    the whole step is linear in the row length after the sort.
     """
     sorted_col, starts_col = f"{bag}_sorted", f"{bag}_starts"
     return (df.withColumn(sorted_col, F.sort_array(present_items(items)))
-            .withColumn(f"{bag}_len", F.size(sorted_col))
             .withColumn(starts_col, sorted_runs(sorted_col))
             .withColumn(bag, bag_from_runs(sorted_col, starts_col, distinct=distinct))
             .drop(sorted_col, starts_col))
@@ -65,7 +62,7 @@ def bags_from_visits(visits: DataFrame, keys: list[str], item: str = "item", *,
                      distinct: bool = False, visit_id: str | None = None,
                      bag: str = "bag") -> DataFrame:
     """Bags of trajectories given as one row per visit, without building the
-    trajectories: ``keys, bag, <bag>_len``.
+    trajectories: ``keys, bag``.
 
     Visits are first counted per trajectory and item, a partial aggregation
     that combines a hot trajectory's visits map-side, so the per-trajectory
@@ -78,8 +75,7 @@ def bags_from_visits(visits: DataFrame, keys: list[str], item: str = "item", *,
     if distinct:
         counted = counted.withColumn("cnt", F.lit(1).cast("bigint"))
     return counted.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("item", "cnt"))).alias(bag),
-        F.sum("cnt").cast("int").alias(f"{bag}_len"))
+        F.sort_array(F.collect_list(F.struct("item", "cnt"))).alias(bag))
 
 
 def support_from_bags(bags: DataFrame, m: int, *, bag: str = "bag", distinct: bool = False) -> DataFrame:
@@ -95,10 +91,15 @@ def filter_min_length(df: DataFrame, m: int, items: str = "items") -> DataFrame:
     return df.where(F.size(present_items(items)) >= m)
 
 
-def _volume_bound(length: Column, m: int) -> Column:
-    # Multisets of size m drawn from at most `length` distinct entries: an
-    # upper bound on the tuples a row enumerates in either counting mode.
-    return binomial(length + F.lit(m - 1), m)
+def _spread_blocks(frame: DataFrame, keep: list[str]) -> DataFrame:
+    """Cut each bag into blocks and deal them out: block ``i`` holds the bag
+    from entry ``i * BLOCK`` on, and its first choices are its first ``BLOCK``
+    entries."""
+    n = F.size("_rest0")
+    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)), F.lit(BLOCK))
+    return (frame.select(*keep, "_rest0", F.explode(starts).alias("_from"))
+            .select(*keep, F.slice("_rest0", F.col("_from"), F.greatest(n - F.col("_from") + 1, F.lit(0))).alias("_rest0"))
+            .repartition(shuffle_partitions(frame.sparkSession)))
 
 
 def _explode_level(frame: DataFrame, keep: list[str], j: int, m: int, distinct: bool) -> DataFrame:
@@ -117,7 +118,7 @@ def _explode_level(frame: DataFrame, keep: list[str], j: int, m: int, distinct:
         # The first level explodes plain indices and reads the entry by
         # position: exploding the bag column itself would let the optimizer
         # push field accesses into the projections that build it.
-        n = F.size(rest)
+        n = F.least(F.size(rest), F.lit(BLOCK))
         idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
         out = (frame.select(*keep, f"_rest{j}", F.explode(idx).alias(f"_p{j}"))
                .withColumn(f"_e{j}", F.get(rest, F.col(f"_p{j}")))
@@ -158,8 +159,7 @@ def _finish_tuples(frame: DataFrame, keep: list[str], m: int, distinct: bool) ->
 
 
 def weighted_itemsets(df: DataFrame, m: int, *, bag: str = "bag", distinct: bool = False,
-                      keep: list[str] | None = None,
-                      spread_volume: int = SPREAD_VOLUME) -> DataFrame:
+                      keep: list[str] | None = None) -> DataFrame:
     """Emit each row's distinct m-itemsets with their occurrence counts.
 
     Input: a DataFrame with a bag column (see :func:`with_bag`). Output:
@@ -169,32 +169,13 @@ def weighted_itemsets(df: DataFrame, m: int, *, bag: str = "bag", distinct: bool
     """
     check_params(m)
     keep = list(keep or [])
-    length = f"{bag}_len"
-    if length not in df.columns:
-        df = df.withColumn(length, F.size(F.col(bag)))
-    base = df.select(*keep, bag, length)
-    vol = _volume_bound(F.col(length), m)
-
-    base = base.withColumnRenamed(bag, "_rest0")
-
-    def enumerate_from(frame: DataFrame, first: int) -> DataFrame:
-        for j in range(first, m):
-            frame = _explode_level(frame, keep, j, m, distinct)
-        return frame
-
-    small = enumerate_from(base.where(vol <= F.lit(spread_volume)), 0)
-    # Long rows: choose the first entry, spread the rows over the cluster,
-    # then choose the rest.
-    big = _explode_level(base.where(vol > F.lit(spread_volume)), keep, 0, m, distinct)
-    big = enumerate_from(big.repartition(_parallelism(df)), 1)
-    out = _finish_tuples(small, keep, m, distinct).unionByName(_finish_tuples(big, keep, m, distinct))
+    frame = _spread_blocks(df.select(*keep, F.col(bag).alias("_rest0")), keep)
+    for j in range(m):
+        frame = _explode_level(frame, keep, j, m, distinct)
+    out = _finish_tuples(frame, keep, m, distinct)
     return out.where(F.col("weight") > 0) if not distinct else out
 
 
-def _parallelism(df: DataFrame) -> int:
-    return shuffle_partitions(df.sparkSession)
-
-
 def explode_itemsets(df: DataFrame, m: int, items: str = "items",
                      keep: list[str] | None = None) -> DataFrame:
     """One row per choice of ``m`` positions of each row, as a sorted itemset.

@@ -5,15 +5,10 @@ repeats included, keep their order; an emptied array stays empty and a null
 array stays null. This is not a set difference: ``array_except`` would also
 drop repeats of the kept items.
 
-Two physical strategies, chosen by the number of distinct picks:
-
-* Up to ``inline_limit`` picks, the list is collected (its size is checked
-  first) and applied as ``filter(items, x -> x IS NULL OR NOT x IN (...))``.
-  Spark turns the literal list into a hash set (``INSET``), so the step is
-  narrow: no shuffle, whole-stage code generation, one pass over the data.
-* Beyond that, the rows are exploded with positions, anti-joined with the
-  picks (a shuffle join, or a broadcast one if adaptive execution finds the
-  pick table small), regrouped by row key in position order and joined back.
+The picks held by each distinct item array are found with a join on the item
+and joined back on the array itself. Rows need no key for that, only arrays
+that hold a pick pass through the grouping, and the pick list may be of any
+length.
 """
 
 from __future__ import annotations
@@ -21,57 +16,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemask.session import checkpoint
-
-# Largest pick list applied as an inline hash-set filter.
-INLINE_LIMIT = 20_000
-
 
-def _pick_table(df: DataFrame, picks: DataFrame | list[str]) -> DataFrame:
-    if isinstance(picks, DataFrame):
-        return picks.select("item").where(F.col("item").isNotNull()).distinct()
-    spark = df.sparkSession
-    return spark.createDataFrame([(p,) for p in dict.fromkeys(picks) if p is not None], "item string")
+def pick_table(df: DataFrame, picks: DataFrame | list[str]) -> DataFrame:
+    """The distinct non-null picks as a table: ``item``."""
+    if not isinstance(picks, DataFrame):
+        picks = df.sparkSession.createDataFrame([(p,) for p in picks], "item string")
+    return picks.select("item").where(F.col("item").isNotNull()).distinct()
 
 
-def suppress_items(df: DataFrame, picks: DataFrame | list[str], *, items: str = "items",
-                   key: list[str] | str | None = None,
-                   inline_limit: int = INLINE_LIMIT) -> DataFrame:
+def suppress_items(df: DataFrame, picks: DataFrame | list[str], *, items: str = "items") -> DataFrame:
     """Remove every element equal to a pick from ``items``; all other columns
     and all rows are kept.
 
     ``picks`` is a DataFrame with an ``item`` column or a list of items.
-    ``key`` is accepted for callers that name one and does not affect the
-    result: null and repeated keys are fine.
     """
-    table = _pick_table(df, picks)
-    if isinstance(picks, list):
-        values = [p for p in dict.fromkeys(picks) if p is not None]
-    elif inline_limit > 0:
-        # At most inline_limit + 1 rows reach the driver: enough to decide.
-        values = [r["item"] for r in table.limit(inline_limit + 1).collect()]
-    else:
-        values = [r["item"] for r in table.limit(1).collect()]
-    if not values:
-        return df
-    if len(values) <= inline_limit:
-        return df.withColumn(items, F.filter(items, lambda x: x.isNull() | ~x.isin(values)))
-    return _suppress_by_join(df, table, items)
-
-
-def _suppress_by_join(df: DataFrame, table: DataFrame, items: str) -> DataFrame:
-    columns = df.columns
-    # The caller's key may be null or repeat, so rows get an id of their own,
-    # which must not change between the two uses below.
-    df = checkpoint(df.withColumn("_row", F.monotonically_increasing_id()))
-    key = ["_row"]
-    exploded = df.select(*key, F.posexplode(items).alias("_pos", "item"))
-    kept = exploded.join(table, "item", "left_anti")
-    regrouped = (kept.groupBy(*key)
-                 .agg(F.sort_array(F.collect_list(F.struct("_pos", "item"))).alias("_kept")))
-    joined = df.join(regrouped, key, "left")
-    new_items = (F.when(F.col(items).isNull(), F.lit(None))
-                 .otherwise(F.coalesce(F.transform("_kept", lambda e: e["item"]),
-                                       # An empty array of the column's own type.
-                                       F.slice(F.col(items), 1, 0))))
-    return joined.withColumn(items, new_items).select(*columns)
+    arrays = df.select(F.col(items).alias("_array")).distinct()
+    held = (arrays.select("_array", F.explode("_array").alias("item"))
+            .join(pick_table(df, picks), "item", "left_semi")
+            .groupBy("_array").agg(F.collect_set("item").alias("_held")))
+    kept = F.filter(items, lambda x: x.isNull() | ~F.array_contains("_held", x))
+    return (df.join(held, F.col(items) == F.col("_array"), "left")
+            .withColumn(items, F.when(F.col("_held").isNull(), F.col(items)).otherwise(kept))
+            .select(*df.columns))

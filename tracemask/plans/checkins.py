@@ -47,9 +47,10 @@ def anonymize_checkin_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anonymize the per-user, per-day trajectories; writes the cleaned
     trajectories and the pick list."""
     result = _anonymized(spark, data_dir)
-    write_table(result.cleaned, work_path(spark, "cleaned-checkin-days"))
+    path = work_path(spark, "cleaned-checkin-days")
+    write_table(result.cleaned, path)
     write_suppressed_items(result.picks, work_path(spark, "checkin-picks"))
-    return result.cleaned.select("user_id", "day", "items")
+    return spark.read.parquet(path).select("user_id", "day", "items")
 
 
 def checkin_days_hitting_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,26 +123,20 @@ def validate_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     return problems
 
 
-
-def received_month(checkins: DataFrame):
-    """Batch label: the first day of the UTC month in which a check-in arrived."""
-    return F.trunc(utc_date(checkins, "received_ts"), "month")
-
-
 def upsert_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the check-ins, batch by batch in arrival order, into a visits
     table keyed by ``visit_id``, and return the final table."""
     checkins = _checkins(spark, data_dir)
-    visits, progress = work_path(spark, "visits"), work_path(spark, "visits-progress")
-    run_batches(spark, checkins, received_month(checkins), visits, None, progress)
+    visits = work_path(spark, "visits")
+    run_batches(spark, checkins, F.trunc(utc_date(checkins, "received_ts"), "month"), visits)
     return read_visits(spark, visits)
 
 
 def incremental_checkin_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per-user, per-day trajectories current as check-ins arrive in
-    monthly batches of received date, rebuilding only the days each batch
-    touches."""
+    batches by the UTC date of arrival, rebuilding only the trajectories each
+    batch touches."""
     checkins = _checkins(spark, data_dir)
     visits, days = work_path(spark, "visits"), work_path(spark, "days")
-    run_batches(spark, checkins, received_month(checkins), visits, days, work_path(spark, "days-progress"))
+    run_batches(spark, checkins, utc_date(checkins, "received_ts"), visits, days)
     return read_days(spark, days)

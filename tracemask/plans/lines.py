@@ -39,7 +39,7 @@ from tracemask.operators.itemsets import (
 )
 from tracemask.operators.ordering import number_rows
 from tracemask.operators.suppress import suppress_items
-from tracemask.session import broadcast_if_small, checkpoint, work_path
+from tracemask.session import checkpoint, work_path
 from tracemask.sources.tables import read_table, write_table
 from tracemask.sources.text import (
     saved_items,
@@ -266,7 +266,7 @@ def rows_with_rare_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = parsed_lines(spark, data_dir)
     rare = checkpoint(rare_itemsets_op(itemset_support_op(lines, M), K))
     per_line = weighted_itemsets(with_bag(lines, "items", bag="_bag"), M, bag="_bag", keep=["line_id"])
-    return (per_line.join(broadcast_if_small(rare), "itemset")
+    return (per_line.join(rare, "itemset")
             .groupBy("line_id")
             .agg(F.sum("weight").cast("bigint").alias("rare_pairs"), F.min("support").alias("min_support")))
 
@@ -299,7 +299,7 @@ def anonymize_text(spark: SparkSession, input_path: str, output_path: str, picks
 
 def _anonymized_lines(spark: SparkSession, data_dir: str):
     lines = _lines(spark, data_dir).select("line_id", "value")
-    return anonymize_text_lines(lines, M, K, key="line_id")
+    return anonymize_text_lines(lines, M, K)
 
 
 def anonymize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,7 +320,7 @@ def anonymize_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anonymize every weekly batch of lines on its own (m=2, k=5) in one
     distributed job; writes one cleaned folder and one pick list per batch."""
     lines = parsed_lines(spark, data_dir).select("line_id", "batch", "items")
-    result = anonymize_by_group(lines, M, K, group="batch", key="line_id")
+    result = anonymize_by_group(lines, M, K, group="batch")
     cleaned = result.cleaned.select("line_id", "batch", format_items("items").alias("value"))
     write_lines(cleaned, work_path(spark, "cleaned-batches"), partition_by=["batch"])
     picks = result.picks.select("batch", F.col("item").alias("value"), "step")
@@ -331,10 +331,13 @@ def anonymize_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_saved_suppressions(spark: SparkSession, data_dir: str,
                              list_name: str = "run_2026_02_m2_k5") -> DataFrame:
-    """Apply a saved pick list to the lines without recomputing picks."""
+    """Apply a saved pick list to the lines without recomputing picks; writes
+    the cleaned lines and returns them."""
     lines = parsed_lines(spark, data_dir).select("line_id", "items")
-    cleaned = suppress_items(lines, saved_list(spark, data_dir, list_name), key="line_id")
-    return cleaned.select("line_id", format_items("items").alias("value"))
+    cleaned = suppress_items(lines, saved_list(spark, data_dir, list_name))
+    path = work_path(spark, "suppressed-lines")
+    write_table(cleaned.select("line_id", format_items("items").alias("value")), path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- audits
@@ -403,5 +406,5 @@ def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     back, blank ones included: ``batch, value``."""
     path = work_path(spark, "line-folders")
     write_lines(_lines(spark, data_dir), path, partition_by=["batch"])
-    return scan_text(spark, path).select(F.col("batch").cast("string"), "value")
+    return scan_text(spark, path, ["batch"])
 

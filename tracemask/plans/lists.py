@@ -26,7 +26,7 @@ def read_suppressed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct items of each list: ``list_name, item``."""
     path = work_path(spark, "saved-lists")
     export_lists(_lists(spark, data_dir), path)
-    lines = scan_lines(spark, path).select(F.col("list_name").cast("string"), "value")
+    lines = scan_lines(spark, path, ["list_name"])
     return saved_items(lines).select("list_name", "item").distinct()
 
 

@@ -35,16 +35,17 @@ def _table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, data_dir: str, mode: str = "occurrences", m: int = M, k: int = K) -> Anonymized:
-    return anonymize(_table(spark, data_dir), m, k, mode=mode, key="traj_id")
+    return anonymize(_table(spark, data_dir), m, k, mode=mode)
 
 
 def anonymize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anonymize the table (m=2, k=5, repeats counting), write the cleaned
     table and the pick list, and return the cleaned rows."""
     result = _run(spark, data_dir)
-    write_table(result.cleaned, work_path(spark, "cleaned-trajectories"))
+    path = work_path(spark, "cleaned-trajectories")
+    write_table(result.cleaned, path)
     write_table(result.picks, work_path(spark, "trajectory-picks"))
-    return result.cleaned.select(*COLUMNS)
+    return spark.read.parquet(path).select(*COLUMNS)
 
 
 def greedy_hitting_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ def parameter_sweep(spark: SparkSession, data_dir: str, ms: tuple[int, ...] = (1
     rows = []
     for m in ms:
         for k in ks:
-            result = anonymize(table, m, k, key="traj_id")
+            result = anonymize(table, m, k)
             after = result.cleaned.select("traj_id", F.size(present_items("items")).alias("n_after"))
             stats = (before.join(after, "traj_id")
                      .agg(F.sum("n_before").cast("bigint").alias("items_before"),
@@ -158,7 +159,7 @@ def suppress_items(spark: SparkSession, data_dir: str, list_name: str = "partner
     """Delete the items of a saved list from every row."""
     lists = read_table(spark, data_dir, "suppress_lists").where(F.col("list_name") == list_name)
     picks = saved_items(lists).select("item").distinct()
-    return suppress_op(_table(spark, data_dir), picks, key="traj_id").select(*COLUMNS)
+    return suppress_op(_table(spark, data_dir), picks).select(*COLUMNS)
 
 
 def write_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:

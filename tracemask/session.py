@@ -48,22 +48,6 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/tracemask/{name}-{uuid.uuid4().hex[:12]}"
 
 
-# Largest table, in rows, that a job broadcasts after counting it.
-BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count is a checked bound, so the broadcast side never grows with the
-    data unnoticed; beyond it the join falls back to a shuffle join. Use on
-    tables that are already materialized, where counting is cheap.
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured shuffle partition count, or the default parallelism
     when the setting is not a number (some platforms use ``auto``)."""

@@ -1,70 +1,52 @@
-"""Keyed upserts into Parquet tables without a table format.
-
-A keyed table is stored partitioned by a bucket column derived from the key
-(``pmod(xxhash64(key), buckets)``) or by a natural partition column such as a
-day. Merging a batch rewrites only the partitions the batch touches:
-
-1. the batch is reduced to one row per key (the latest delivery wins);
-2. the touched partitions of the table are read (partition pruning) and the
-   stored rows whose key the batch replaces are dropped;
-3. the union is materialized in the checkpoint folder, so the write below
-   no longer reads the table it overwrites;
-4. the touched partitions are replaced with dynamic partition overwrite.
-
-Replaying a batch gives the same rows, so a merge that stopped half-way is
-repaired by running it again, and the result does not depend on how the
-input is split into batches.
+"""Tables that grow by batches and survive a stop at any moment.
+
+Each batch is written to a new folder and then published by an empty marker
+file, created last. Readers see published batches only, and nothing published
+is ever changed, so a stop loses no rows: the restarted job writes its
+unfinished batch again, and a batch that was published is left as it is.
+Rows that replace earlier ones are resolved when reading, by batch name.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tracemask.session import checkpoint
-
-BUCKETS = 16
-
-
-def bucket_of(keys: list[str], buckets: int = BUCKETS):
-    """The storage bucket of a key."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def latest_per_key(batch: DataFrame, keys: list[str], order: str | None) -> DataFrame:
-    """One row per key; with ``order``, the row with its greatest value."""
-    if order is None:
-        return batch.dropDuplicates(keys)
-    cols = [c for c in batch.columns if c not in keys]
-    packed = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order))
-    return batch.groupBy(*keys).agg(packed.alias("_row")).select(*keys, "_row.*")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
-def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], *,
-           partition: str = "bucket", order: str | None = None, buckets: int = BUCKETS) -> None:
-    """Insert or replace the batch's rows in the keyed table at ``path``.
-
-    ``partition`` is the storage partition column: ``"bucket"`` derives one
-    from the key; any other name must be a column of the batch that is a
-    function of the key (so a key never moves between partitions).
-    """
-    rows = latest_per_key(batch, keys, order)
-    if partition == "bucket":
-        rows = rows.withColumn("bucket", bucket_of(keys, buckets))
-    rows = checkpoint(rows)
-    if path_exists(spark, path):
-        touched = [r[0] for r in rows.select(partition).distinct().collect()]
-        stored = spark.read.parquet(path).where(F.col(partition).isin(touched))
-        kept = stored.join(rows.select(*keys), keys, "left_anti")
-        merged = checkpoint(kept.unionByName(rows.select(*kept.columns)))
-    else:
-        merged = rows
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+
+
+def _folder(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _published(spark: SparkSession, path: str) -> dict[str, str]:
+    """Data folder of each published batch, by batch name."""
+    fs, markers = _folder(spark, f"{path}/published")
+    names = sorted(f.getPath().getName() for f in fs.listStatus(markers)) if fs.exists(markers) else []
+    return {name.rpartition(".")[0]: f"{path}/batches/{name}" for name in names}
+
+
+def is_published(spark: SparkSession, path: str, batch: str) -> bool:
+    return batch in _published(spark, path)
+
+
+def write_batch(rows: DataFrame, path: str, batch: str) -> str:
+    """Write the batch's rows without publishing them; returns their name."""
+    name = f"{batch}.{uuid.uuid4().hex}"
+    rows.write.parquet(f"{path}/batches/{name}")
+    return name
+
+
+def publish(rows: DataFrame, path: str, batch: str) -> None:
+    """Add a batch to the table at ``path``, unless one of that name is there."""
+    spark = rows.sparkSession
+    if not is_published(spark, path, batch):
+        name = write_batch(rows, path, batch)
+        fs, marker = _folder(spark, f"{path}/published/{name}")
+        fs.create(marker, False).close()
+
+
+def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all published batches; a table without any has no rows."""
+    folders = list(_published(spark, path).values())
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -8,7 +8,9 @@ overwrite.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemask.functions.text import first_tab_field, format_items
@@ -17,12 +19,25 @@ from tracemask.operators.ordering import number_rows
 LINE_SEP = "\n"
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every file under ``path``, blank ones included: ``value``.
+def scan_lines(spark: SparkSession, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Every line of every file under ``path`` and its subfolders, blank ones
+    included: ``value``.
 
-    Partition folders such as ``batch=2026-W07`` become string columns.
+    ``folders`` names the keys of partition folders such as ``batch=007`` to
+    return as columns before it, always as strings; a file outside such a
+    folder gets null.
     """
-    return spark.read.option("lineSep", LINE_SEP).text(path)
+    lines = spark.read.option("lineSep", LINE_SEP).option("recursiveFileLookup", "true").text(path)
+    return lines.select(*[_folder_value(key).alias(key) for key in folders], "value")
+
+
+def _folder_value(key: str) -> Column:
+    # Once for the file's address, once for the characters escaped in folder names.
+    found = F.regexp_extract(F.col("_metadata.file_path"), f"/{key}=([^/]*)/", 1)
+    plain = found
+    for _ in range(2):
+        plain = F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
+    return F.when((found != "") & (plain != "__HIVE_DEFAULT_PARTITION__"), plain)
 
 
 def write_lines(df: DataFrame, path: str, value: str = "value",

@@ -5,14 +5,8 @@ present are processed (``availableNow``), and keeps its progress in a
 checkpoint folder, so a restarted job resumes after the last committed
 micro-batch:
 
-* :func:`stream_itemset_support` keeps running 2-itemset counts in the state
-  store and upserts each micro-batch's updated counts into a keyed table;
-  replaying a micro-batch writes the same totals again.
-* :func:`stream_apply_suppressions` writes cleaned lines through the file
-  sink, whose commit log makes each line appear exactly once.
-* :func:`stream_checkin_days` and :func:`stream_upsert_checkins` merge each
-  micro-batch into the keyed check-in tables (see
-  :mod:`tracemask.plans.checkin_store`); the merges are idempotent.
+Every job publishes each micro-batch once, under its number (see
+:mod:`tracemask.sources.merge`), so a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
@@ -22,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracemask.functions.text import format_items, split_items
-from tracemask.operators.itemsets import weighted_itemsets, with_bag
-from tracemask.operators.suppress import INLINE_LIMIT
+from tracemask.operators.itemsets import itemset_support
+from tracemask.operators.suppress import suppress_items
 from tracemask.plans.checkin_store import apply_checkin_batch, merge_visits
-from tracemask.sources.merge import upsert
+from tracemask.sources.merge import publish, read_published
+from tracemask.sources.text import LINE_SEP
 
 
 def _run(writer, checkpoint_path: str) -> None:
@@ -35,39 +30,48 @@ def _run(writer, checkpoint_path: str) -> None:
         raise query.exception()
 
 
+def _name(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
 def stream_itemset_support(spark: SparkSession, source_path: str, table_path: str,
                            checkpoint_path: str, m: int = 2, files_per_batch: int = 4) -> None:
     """Maintain m-itemset support over text lines arriving under
-    ``source_path``; the keyed table at ``table_path`` holds ``itemset,
-    support`` (plus its storage bucket)."""
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(source_path)
-    weighted = weighted_itemsets(with_bag(lines.select(split_items("value").alias("items")), "items",
-                                          bag="_bag"), m, bag="_bag")
-    counts = weighted.groupBy("itemset").agg(F.sum("weight").cast("bigint").alias("support"))
+    ``source_path``: each micro-batch adds its own counts to the table at
+    ``table_path``, and :func:`read_support` sums them."""
+    lines = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+             .option("lineSep", LINE_SEP).text(source_path))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, table_path, ["itemset"])
+        publish(itemset_support(batch.select(split_items("value").alias("items")), m), table_path, _name(batch_id))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint_path)
+    _run(lines.writeStream.foreachBatch(write), checkpoint_path)
 
 
 def read_support(spark: SparkSession, table_path: str) -> DataFrame:
     """The running support table: ``itemset, support``."""
-    return spark.read.parquet(table_path).select("itemset", "support")
+    counts = read_published(spark, table_path, "itemset array<string>, support bigint")
+    return counts.groupBy("itemset").agg(F.sum("support").alias("support"))
 
 
 def stream_apply_suppressions(spark: SparkSession, source_path: str, output_path: str,
-                              checkpoint_path: str, saved: list[str], schema: StructType,
+                              checkpoint_path: str, saved: DataFrame | list[str], schema: StructType,
                               files_per_batch: int = 4) -> None:
-    """Remove the saved items from lines (``line_id, value``) as they arrive
-    and append the cleaned lines to ``output_path`` (Parquet)."""
-    if len(saved) > INLINE_LIMIT:
-        raise ValueError(f"saved list has {len(saved)} items; at most {INLINE_LIMIT} are applied inline")
+    """Remove the saved items (a list or a table with ``item``) from lines
+    (``line_id, value``) as they arrive and add the cleaned lines to the table
+    at ``output_path`` (see :func:`read_cleaned`)."""
     lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_path)
-    items = F.filter(split_items("value"), lambda x: ~x.isin(saved)) if saved else split_items("value")
-    cleaned = lines.select("line_id", format_items(items).alias("value"))
-    _run(cleaned.writeStream.format("parquet").option("path", output_path).outputMode("append"),
-         checkpoint_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        cleaned = suppress_items(batch.select("line_id", split_items("value").alias("items")), saved)
+        publish(cleaned.select("line_id", format_items("items").alias("value")), output_path, _name(batch_id))
+
+    _run(lines.writeStream.foreachBatch(write), checkpoint_path)
+
+
+def read_cleaned(spark: SparkSession, output_path: str) -> DataFrame:
+    """The cleaned lines so far: ``line_id, value``."""
+    return read_published(spark, output_path, "line_id bigint, value string")
 
 
 def stream_checkin_days(spark: SparkSession, source_path: str, visits_path: str, days_path: str,
@@ -77,7 +81,7 @@ def stream_checkin_days(spark: SparkSession, source_path: str, visits_path: str,
     arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        apply_checkin_batch(batch.sparkSession, batch, visits_path, days_path)
+        apply_checkin_batch(batch, visits_path, days_path, _name(batch_id))
 
     _run(arriving.writeStream.foreachBatch(write), checkpoint_path)
 
@@ -89,6 +93,6 @@ def stream_upsert_checkins(spark: SparkSession, source_path: str, visits_path: s
     arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_visits(batch.sparkSession, batch, visits_path)
+        merge_visits(batch, visits_path, _name(batch_id))
 
     _run(arriving.writeStream.foreachBatch(write), checkpoint_path)
