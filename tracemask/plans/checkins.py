@@ -134,9 +134,9 @@ def upsert_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_checkin_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per-user, per-day trajectories current as check-ins arrive in
-    batches by the UTC date of arrival, rebuilding only the trajectories each
+    monthly batches of arrival date, rebuilding only the trajectories each
     batch touches."""
     checkins = _checkins(spark, data_dir)
     visits, days = work_path(spark, "visits"), work_path(spark, "days")
-    run_batches(spark, checkins, utc_date(checkins, "received_ts"), visits, days)
+    run_batches(spark, checkins, F.trunc(utc_date(checkins, "received_ts"), "month"), visits, days)
     return read_days(spark, days)
