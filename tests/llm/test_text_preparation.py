@@ -195,7 +195,7 @@ class TestTokenizers:
 
         for text in ["ab ba", "the cat", "  x  y", "a▁b", "zé\n", " ", "\0 a", ""]:
             ids, scores, _ = next(encoder.encode([text]))
-            assert lattice.decode(ids.tolist()) == text
+            assert lattice.decode(ids) == text
             if text:
                 best = sorted(every(lattice.edges(f" {text}"), len(text) + 1), reverse=True)[:4]
                 assert [round(x * 1_000_000) for x in scores] == best

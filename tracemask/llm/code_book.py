@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 
@@ -10,10 +10,21 @@ import numpy as np
 BOOK_WORDS = 1_000_000
 
 
+def expand(values: np.ndarray, starts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``values`` at ``places`` in order, cut by ``starts``, and the length of each."""
+    counts = np.diff(starts)[places]
+    shift = starts[places] - np.cumsum(counts) + counts
+    return values[np.repeat(shift, counts) + np.arange(counts.sum())], counts
+
+
 class CodeBook:
-    """Remembers the id sequence that ``encode`` gives for each word."""
+    """Remembers the ids that ``encode`` gives for each word.
+
+    ``encode`` gets new words, shorter ones first, and returns all their ids in
+    order and how many each word has.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
         self.clear()
 
@@ -25,18 +36,14 @@ class CodeBook:
         """The place of each word in the book."""
         if len(self.places) > BOOK_WORDS:
             self.clear()
-        fresh = sorted(set(words) - self.places.keys())
+        fresh = sorted(set(words) - self.places.keys(), key=len)
         if fresh:
-            codes = self.encode(fresh)
+            ids, counts = self.encode(fresh)
             self.places.update(zip(fresh, range(len(self.places), len(self.places) + len(fresh)), strict=True))
-            counts = np.fromiter(map(len, codes), np.int64, len(codes))
-            flat = np.fromiter((x for code in codes for x in code), np.int32, counts.sum())
-            self.ids = np.concatenate((self.ids, flat))
+            self.ids = np.concatenate((self.ids, ids))
             self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(counts)))
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
     def expand(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words at ``places`` in order, and how many each has."""
-        counts = np.diff(self.starts)[places]
-        shift = self.starts[places] - np.concatenate(([0], np.cumsum(counts)[:-1])) if len(places) else counts
-        return self.ids[np.repeat(shift, counts) + np.arange(counts.sum())], counts
+        return expand(self.ids, self.starts, places)

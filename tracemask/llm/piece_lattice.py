@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemask.llm.code_book import CodeBook
-from tracemask.llm.words import text_batches
+from tracemask.llm.code_book import CodeBook, expand
+from tracemask.llm.words import code_points, text_batches
 
 SEGMENTATIONS = 4
 MODEL_FILE = "piece_bpe_32k.model"
@@ -32,6 +33,9 @@ _SPACE = "▁"
 # Scores are whole numbers, so equal scores are exactly equal in any order of addition.
 _UNIT = 1_000_000
 NO_OTHER = 1 << 60
+_NONE = -(1 << 60)
+# Characters of words of one length that are searched at once.
+_SEARCH_CHARS = 1 << 15
 _WORDS = re.compile(r" *[^ ]+| +")
 
 Path = tuple[int, tuple[int, ...]]
@@ -53,7 +57,9 @@ class PieceLattice:
             scores = -np.log(np.argsort(np.argsort(-scores, kind="stable")) + 2.0) - np.log(np.log(len(own) + 2))
         self.pieces = {model.id_to_piece(i): ((i,), round(float(s) * _UNIT)) for i, s in zip(own, scores, strict=True)}
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in range(model.get_piece_size()) if model.is_byte(i)}
-        self.octets = {i: bytes([b]) for b, i in self.bytes.items()} | {i: p.replace(_SPACE, " ").encode() for p, ((i,), _) in self.pieces.items()}
+        octets = {i: bytes([b]) for b, i in self.bytes.items()} | {i: p.replace(_SPACE, " ").encode() for p, ((i,), _) in self.pieces.items()}
+        shown = [octets.get(i, b"") for i in range(model.get_piece_size())]
+        self.octets, self.octet_starts = np.frombuffer(b"".join(shown), np.uint8), np.cumsum([0, *map(len, shown)])
         self.worst = round(float(scores.min()) * _UNIT) - _UNIT
         # Beginnings of pieces that are no pieces themselves lead to an empty entry.
         self.prefixes = {piece[:end]: () for piece in self.pieces for end in range(1, len(piece))} | self.pieces
@@ -80,37 +86,6 @@ class PieceLattice:
                 found[start + 1].append((start, octets, self.worst * len(octets)))
         return found
 
-    def first(self, word: str) -> tuple[int, tuple[int, ...], int]:
-        """Score and ids of the best segmentation of ``word``, and how much the
-        second best loses (NO_OTHER if there is none).
-
-        The second best is the best path through an edge that the best one lacks.
-        """
-        edges = self.edges(word)
-        ahead, chosen = [0], [None]
-        for end in range(1, len(edges)):
-            top = max(edges[end], key=lambda edge: ahead[edge[0]] + edge[2])
-            chosen.append(top)
-            ahead.append(ahead[top[0]] + top[2])
-        behind: list[int | None] = [None] * len(edges)
-        behind[-1] = 0
-        parts, place, other = [], len(word), None
-        for end in range(len(word), 0, -1):
-            rest = behind[end]
-            if rest is None:
-                continue
-            for edge in edges[end]:
-                start, ids, score = edge
-                if behind[start] is None or behind[start] < rest + score:
-                    behind[start] = rest + score
-                if end == place and edge is chosen[end]:
-                    parts.append(ids)
-                elif other is None or other < ahead[start] + score + rest:
-                    other = ahead[start] + score + rest
-            if end == place:
-                place = chosen[end][0]
-        return ahead[-1], tuple(x for ids in reversed(parts) for x in ids), NO_OTHER if other is None else ahead[-1] - other
-
     def best(self, word: str, count: int = SEGMENTATIONS) -> list[Path]:
         """The ``count`` best ``(score, ids)`` of ``word``, best first."""
         edges = self.edges(word)
@@ -135,9 +110,95 @@ class PieceLattice:
                 heapq.heappush(queue, (-(ahead[start] + score + behind), start, made, behind + score, (ids, path)))
         return found
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded as ``ids``."""
-        return b"".join(map(self.octets.__getitem__, ids)).decode(errors="replace")[1:]
+        return expand(self.octets, self.octet_starts, ids)[0].tobytes().decode(errors="replace")[1:]
+
+
+class WordSearch:
+    """The best segmentations of many words of one length, all at once."""
+
+    def __init__(self, lattice: PieceLattice):
+        self.lattice = lattice
+        # The beginnings of pieces are the states of an automaton: state and character lead to a longer one.
+        states = {prefix: state for state, prefix in enumerate(["", *lattice.prefixes])}
+        moves = sorted((states[prefix[:-1]] << 21 | ord(prefix[-1]), state) for prefix, state in states.items() if prefix)
+        self.moves, self.next = np.array(moves, np.int64).reshape(-1, 2).T.copy()
+        self.piece, self.score = np.full(len(states), -1), np.full(len(states), _NONE)
+        for prefix, entry in lattice.prefixes.items():
+            if entry:
+                (self.piece[states[prefix]],), self.score[states[prefix]] = entry
+        self.longest = max(map(len, lattice.pieces), default=1)
+
+    def _edges(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Score and piece of every edge, by ``(start, length - 1, word)``. A
+        character that is no piece has an edge without piece, for its bytes."""
+        size, count = points.shape
+        scores = np.full((size, min(self.longest, size), count), _NONE)
+        pieces = np.full(scores.shape, -1, np.int32)
+        # A literal word mark is no space, so it goes by its bytes.
+        shown = np.where(points == ord(_SPACE), 0, np.where(points == ord(" "), ord(_SPACE), points)).astype(np.int64)
+        start, word = (x.ravel() for x in np.indices(points.shape))
+        state = np.zeros(len(start), np.int64)
+        for length in range(scores.shape[1]):
+            inside = start + length < size
+            start, word, state = start[inside], word[inside], state[inside]
+            move = state << 21 | shown[start + length, word]
+            at = np.minimum(np.searchsorted(self.moves, move), len(self.moves) - 1)
+            known = self.moves[at] == move
+            start, word, state = start[known], word[known], self.next[at[known]]
+            scores[start, length, word], pieces[start, length, word] = self.score[state], self.piece[state]
+        octets = 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)
+        scores[:, 0] = np.where(pieces[:, 0] < 0, self.lattice.worst * octets, scores[:, 0])
+        return scores, pieces
+
+    def first(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the best segmentation of every word in order and how many each
+        has, its score, and how much the second best loses (NO_OTHER if there is none).
+
+        The second best is the best path through an edge that the best one lacks.
+        Among equal scores the longest last piece wins.
+        """
+        size, count = len(words[0]), len(words)
+        points = code_points(words)[0].reshape(count, size + 1)[:, :size].T
+        scores, pieces = self._edges(points)
+        longest, lanes = scores.shape[1], np.arange(count)
+        ahead, chosen = np.zeros((size + 1, count), np.int64), np.zeros((size + 1, count), np.int64)
+        for end in range(1, size + 1):
+            starts = np.arange(max(0, end - longest), end)
+            sums = scores[starts, end - starts - 1] + ahead[starts]
+            top = sums.argmax(axis=0)
+            ahead[end], chosen[end] = sums[top, lanes], len(starts) - top
+        taken, place = np.zeros((size, count), np.int64), np.full(count, size)
+        for end in range(size, 0, -1):
+            here = np.flatnonzero(place == end)
+            place[here] -= chosen[end, here]
+            taken[place[here], here] = chosen[end, here]
+        behind, other = np.zeros((size + 1, count), np.int64), np.full(count, _NONE)
+        for start in range(size - 1, -1, -1):
+            reach = min(longest, size - start)
+            sums = scores[start, :reach] + behind[start + 1:start + 1 + reach]
+            behind[start] = sums.max(axis=0)
+            here = np.flatnonzero(taken[start])
+            sums[taken[start, here] - 1, here] = _NONE
+            other = np.maximum(other, sums.max(axis=0) + ahead[start])
+        word, start = np.nonzero(taken.T)
+        ids, counts = self._ids(pieces[start, taken[start, word] - 1, word], points[start, word])
+        many = np.bincount(word, counts, count).astype(np.int64)
+        return ids, many, ahead[size], np.where(other < _NONE // 2, NO_OTHER, ahead[size] - other)
+
+    def _ids(self, pieces: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of edges in order, and how many each has."""
+        bare = pieces < 0
+        chars, which = np.unique(points[bare], return_inverse=True)
+        octets = [[self.lattice.bytes[b] for b in chr(char).encode()] for char in chars]
+        starts = np.concatenate((np.arange(self.piece.max(initial=-1) + 2), np.zeros(len(chars), np.int64)))
+        single = len(starts) - len(chars) - 1
+        starts[single + 1:] = single + np.cumsum([len(x) for x in octets], dtype=np.int64)
+        values = np.concatenate((np.arange(single), [x for part in octets for x in part])).astype(np.int32)
+        places = pieces.astype(np.int64)
+        places[bare] = single + which
+        return expand(values, starts, places)
 
 
 class TextEncoder:
@@ -145,18 +206,22 @@ class TextEncoder:
 
     def __init__(self, lattice: PieceLattice, count: int = SEGMENTATIONS):
         self.lattice, self.count = lattice, count
+        self.search = WordSearch(lattice)
         self.book = CodeBook(self._add)
 
-    def _add(self, words: list[str]) -> list[tuple[int, ...]]:
+    def _add(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if not self.book.places:
             self.words: list[str] = []
             self.paths: dict[int, list[Path]] = {}
             self.scores, self.losses = np.empty(0, np.int64), np.empty(0, np.int64)
-        fresh = [self.lattice.first(f" {word}") for word in words]
+        found = []
+        for size, group in groupby(words, len):
+            same, step = [f" {word}" for word in group], _SEARCH_CHARS // (size + 1) + 1
+            found.extend(self.search.first(same[at:at + step]) for at in range(0, len(same), step))
+        ids, counts, scores, losses = map(np.concatenate, zip(*found, strict=True))
         self.words.extend(words)
-        self.scores = np.concatenate((self.scores, [x[0] for x in fresh]))
-        self.losses = np.concatenate((self.losses, [x[2] for x in fresh]))
-        return [x[1] for x in fresh]
+        self.scores, self.losses = np.concatenate((self.scores, scores)), np.concatenate((self.losses, losses))
+        return ids, counts
 
     def _paths(self, place: int) -> list[Path]:
         if place not in self.paths:
@@ -208,7 +273,7 @@ def _segmenter(path: str, count: int) -> Callable[[Iterator[pd.DataFrame]], Iter
             done = 0
             for texts in text_batches(rows["body"]):
                 found = list(encoder.encode(texts))
-                whole = [encoder.lattice.decode(ids.tolist()) == text for (ids, _, _), text in zip(found, texts, strict=True)]
+                whole = [encoder.lattice.decode(ids) == text for (ids, _, _), text in zip(found, texts, strict=True)]
                 yield rows.iloc[done:done + len(texts)].drop(columns="body").assign(
                     ids=[x[0] for x in found], scores=[x[1] for x in found], pieces=[x[2] for x in found], decodes=whole)
                 done += len(texts)
