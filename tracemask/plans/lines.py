@@ -43,6 +43,7 @@ from tracemask.session import checkpoint, work_path
 from tracemask.sources.tables import read_table, write_table
 from tracemask.sources.text import (
     saved_items,
+    require_absent,
     scan_lines as scan_text,
     write_lines,
     write_suppressed_items,
@@ -113,26 +114,23 @@ def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine)
 
 
-def check_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that break the text format, with the first failing reason:
-    ``blank``, ``empty_item``, ``merged_item`` or ``bad_item``."""
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Add ``reason``, the first rule of the text format that a line breaks:
+    ``blank``, ``empty_item``, ``merged_item`` or ``bad_item``; null if none."""
     pieces = raw_pieces("value")
-    reason = (F.when(~F.exists(pieces, lambda p: p != ""), F.lit("blank"))
-              .when(F.exists(pieces, lambda p: p == ""), F.lit("empty_item"))
-              .when(F.exists(pieces, lambda p: p.contains(",")), F.lit("merged_item"))
-              .when(F.exists(pieces, lambda p: ~p.rlike("^x[0-9]+$")), F.lit("bad_item")))
-    checked = _lines(spark, data_dir).withColumn("reason", reason)
-    return checked.where(F.col("reason").isNotNull()).select("line_id", "batch", "value", "reason")
+    return lines.withColumn("reason", (
+        F.when(~F.exists(pieces, lambda p: p != ""), F.lit("blank"))
+        .when(F.exists(pieces, lambda p: p == ""), F.lit("empty_item"))
+        .when(F.exists(pieces, lambda p: p.contains(",")), F.lit("merged_item"))
+        .when(F.exists(pieces, lambda p: ~p.rlike("^x[0-9]+$")), F.lit("bad_item"))))
 
 
 def split_quarantine(spark: SparkSession, data_dir: str, clean_path: str, quarantine_path: str) -> None:
     """Write passing lines to ``clean_path`` (text, one folder per batch) and
     quarantined lines with their reason to ``quarantine_path`` (Parquet)."""
-    bad = check_lines(spark, data_dir)
-    write_table(bad, quarantine_path)
-    bad = spark.read.parquet(quarantine_path)
-    good = _lines(spark, data_dir).join(bad.select("line_id"), "line_id", "left_anti")
-    write_lines(good, clean_path, partition_by=["batch"])
+    checked = check_lines(_lines(spark, data_dir))
+    write_table(checked.where(F.col("reason").isNotNull()).select("line_id", "batch", "value", "reason"), quarantine_path)
+    write_lines(checked.where(F.col("reason").isNull()), clean_path, partition_by=["batch"])
 
 
 # ---------------------------------------------------------------- mining
@@ -289,8 +287,9 @@ def anonymize_text(spark: SparkSession, input_path: str, output_path: str, picks
 
     Writes the cleaned lines (one per input line, blank when emptied) to
     ``output_path`` and the picked items, one per line in pick order, to
-    ``picks_path``. Fails if either output exists. Returns the picks.
+    ``picks_path``. Fails before any work if either output exists. Returns the picks.
     """
+    require_absent(spark, output_path, picks_path)
     result = anonymize_text_lines(scan_text(spark, input_path), m, k)
     write_lines(result.cleaned, output_path)
     write_suppressed_items(result.picks, picks_path)
@@ -306,9 +305,10 @@ def anonymize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anonymization job on the lines table with m=2, k=5: writes the
     cleaned lines and the picks as text, returns ``line_id, value``."""
     result = _anonymized_lines(spark, data_dir)
-    write_lines(result.cleaned, work_path(spark, "cleaned-lines"))
+    cleaned = checkpoint(result.cleaned.select("line_id", "value"))
+    write_lines(cleaned, work_path(spark, "cleaned-lines"))
     write_suppressed_items(result.picks, work_path(spark, "picked-items"))
-    return result.cleaned.select("line_id", "value")
+    return cleaned
 
 
 def anonymize_lines_hitting_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,17 +318,26 @@ def anonymize_lines_hitting_set(spark: SparkSession, data_dir: str) -> DataFrame
 
 def anonymize_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anonymize every weekly batch of lines on its own (m=2, k=5) in one
-    distributed job; writes one cleaned folder and one pick list per batch."""
+    distributed job; writes one cleaned folder and one pick list per batch.
+    The pick list of a batch without picks holds a single blank line."""
     lines = parsed_lines(spark, data_dir).select("line_id", "batch", "items")
     result = anonymize_by_group(lines, M, K, group="batch")
-    cleaned = result.cleaned.select("line_id", "batch", format_items("items").alias("value"))
+    cleaned = checkpoint(result.cleaned.select("line_id", "batch", format_items("items").alias("value")))
     write_lines(cleaned, work_path(spark, "cleaned-batches"), partition_by=["batch"])
-    picks = result.picks.select("batch", F.col("item").alias("value"), "step")
-    (picks.repartition("batch").sortWithinPartitions("batch", "step").drop("step")
-     .write.mode("errorifexists").partitionBy("batch").text(work_path(spark, "picked-batches")))
+    write_batch_picks(cleaned.select("batch").distinct(), result.picks, work_path(spark, "picked-batches"))
     return cleaned
 
 
+def write_batch_picks(batches: DataFrame, picks: DataFrame, path: str) -> None:
+    """Write a pick list for each of ``batches``, in step order, to its own
+    folder; a batch without picks gets a single blank line."""
+    named = picks.select(F.col("batch").alias("of"), "item", "step")
+    lists = batches.join(named, F.col("batch").eqNullSafe(F.col("of")), "left")
+    (lists.select("batch", F.coalesce("item", F.lit("")).alias("value"), "step")
+     .repartition("batch").sortWithinPartitions("batch", "step").drop("step")
+     .write.mode("errorifexists").partitionBy("batch").text(path))
+
+
 def apply_saved_suppressions(spark: SparkSession, data_dir: str,
                              list_name: str = "run_2026_02_m2_k5") -> DataFrame:
     """Apply a saved pick list to the lines without recomputing picks; writes

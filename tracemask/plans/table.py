@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tracemask.functions.arrays import present_items
 from tracemask.operators.anonymize import Anonymized, anonymize, find_rare
-from tracemask.operators.cover import cover_progress, resume_hitting_set as resume_op
-from tracemask.operators.itemsets import rare_sets_up_to_m as rare_sets_op
+from tracemask.operators.cover import cover_progress, greedy_hitting_set as greedy_op, resume_hitting_set as resume_op
+from tracemask.operators.itemsets import itemset_support, rare_itemsets, rare_sets_up_to_m as rare_sets_op
 from tracemask.operators.ordering import number_rows
 from tracemask.operators.suppress import suppress_items as suppress_op
 from tracemask.session import checkpoint, work_path
@@ -116,9 +116,11 @@ def parameter_sweep(spark: SparkSession, data_dir: str, ms: tuple[int, ...] = (1
     before = checkpoint(before)
     rows = []
     for m in ms:
+        support = checkpoint(itemset_support(table, m))
         for k in ks:
-            result = anonymize(table, m, k)
-            after = result.cleaned.select("traj_id", F.size(present_items("items")).alias("n_after"))
+            rare = checkpoint(rare_itemsets(support, k))
+            picks = checkpoint(greedy_op(rare))
+            after = suppress_op(table, picks).select("traj_id", F.size(present_items("items")).alias("n_after"))
             stats = (before.join(after, "traj_id")
                      .agg(F.sum("n_before").cast("bigint").alias("items_before"),
                           F.sum("n_after").cast("bigint").alias("items_after"),
@@ -126,8 +128,8 @@ def parameter_sweep(spark: SparkSession, data_dir: str, ms: tuple[int, ...] = (1
                           .cast("bigint").alias("emptied")))
             stats = checkpoint(stats.select(
                 F.lit(m).cast("int").alias("m"), F.lit(k).cast("int").alias("k"),
-                F.lit(result.rare.count()).cast("bigint").alias("rare"),
-                F.lit(result.picks.count()).cast("bigint").alias("picks"),
+                F.lit(rare.count()).cast("bigint").alias("rare"),
+                F.lit(picks.count()).cast("bigint").alias("picks"),
                 F.coalesce("items_before", F.lit(0)).cast("bigint").alias("items_before"),
                 F.coalesce("items_after", F.lit(0)).cast("bigint").alias("items_after"),
                 F.coalesce("emptied", F.lit(0)).cast("bigint").alias("emptied")))

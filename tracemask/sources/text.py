@@ -40,6 +40,14 @@ def _folder_value(key: str) -> Column:
     return F.when((found != "") & (plain != "__HIVE_DEFAULT_PARTITION__"), plain)
 
 
+def require_absent(spark: SparkSession, *paths: str) -> None:
+    """Raise ``FileExistsError`` if one of ``paths`` exists already."""
+    for path in paths:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+            raise FileExistsError(f"output exists already: {path}")
+
+
 def write_lines(df: DataFrame, path: str, value: str = "value",
                 partition_by: list[str] | None = None) -> None:
     """Write one text line per row (``value`` as is); fail if ``path`` exists."""
