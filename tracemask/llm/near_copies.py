@@ -18,6 +18,7 @@ alike only if they differ from the group's smallest text by similar amounts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tracemask.llm.components import components
 from tracemask.llm.words import mix, shingles_by_text
-from tracemask.session import checkpoint
+from tracemask.session import checkpoint, shuffle_partitions
 
 LIKENESS = 0.8
 # Texts of likeness 0.8 share a sample with a chance of 0.8 ** 6, and none of 36 once in 40,000 pairs.
@@ -35,6 +36,11 @@ SAMPLES = 36
 SAMPLE_SHINGLES = 6
 # Rounds in which texts outside a group's main class meet one more text of that class.
 PIVOT_ROUNDS = 2
+# Texts are compared in tiles of two blocks: the fewest blocks, and about how
+# many characters a block and pairs a tile may hold before there are more.
+LEAST_BLOCKS = 12
+BLOCK_CHARS = 16_000_000
+TILE_PAIRS = 50_000
 
 
 def label_occurrences(shingles: np.ndarray) -> np.ndarray:
@@ -123,21 +129,28 @@ def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": rows["node"], "buckets": found})
 
 
-def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        known: dict[bytes, np.ndarray] = {}
-        leads = rows.drop_duplicates("b")
-        for key, shingles in zip(leads["b"], shingles_by_text(leads["body_b"]), strict=True):
-            known[key] = shingles
-        found = [(len(x), likeness(x, known[key])) for key, x in zip(rows["b"], shingles_by_text(rows["body_a"]), strict=True)]
-        yield pd.DataFrame({"a": rows["a"], "b": rows["b"], "size": [x for x, _ in found], "alike": [x for _, x in found]})
+def _compared(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
+    known = dict(zip(texts["node"], shingles_by_text(texts["body"]), strict=True))
+    return pd.DataFrame({"a": pairs["a"], "b": pairs["b"], "size": [len(known[a]) for a in pairs["a"]],
+                         "alike": [likeness(known[a], known[b]) for a, b in zip(pairs["a"], pairs["b"], strict=True)]})
 
 
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Likeness of each pair ``a, b`` of text keys, and the shingles of ``a``."""
-    sides = [texts.select(F.col("node").alias(x), F.col("body").alias(f"body_{x}")) for x in "ab"]
-    both = pairs.join(sides[0], "a").join(sides[1], "b")
-    return checkpoint(both.select("a", "b", "body_a", "body_b").mapInPandas(_compared, "a binary, b binary, size long, alike double"))
+    """Likeness of each pair ``a, b`` of text keys, and the shingles of ``a``.
+
+    Keys are hashed into blocks, and a tile holds the pairs of two blocks. A text
+    goes once to each tile that needs it, however many pairs it has there. The
+    number of blocks grows with the texts and pairs, so tiles stay small.
+    """
+    pairs = checkpoint(pairs)
+    chars = texts.agg(F.sum(F.length("body"))).first()[0] or 0
+    blocks = max(LEAST_BLOCKS, chars // BLOCK_CHARS + 1, math.isqrt(pairs.count() // TILE_PAIRS) + 1)
+    parts = shuffle_partitions(pairs.sparkSession)
+    block_a, block_b = (F.pmod(F.xxhash64(x), F.lit(blocks)) for x in "ab")
+    tiled = pairs.withColumn("tile", block_a * blocks + block_b)
+    bodies = tiled.select("tile", F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node").select(F.col("tile").alias("part"), "node", "body")
+    return checkpoint(tiled.repartition(parts, "tile").groupBy("tile").cogroup(bodies.repartition(parts, "part").groupBy("part"))
+                      .applyInPandas(_compared, "a binary, b binary, size long, alike double"))
 
 
 def _mixed(members: DataFrame, linked: DataFrame) -> DataFrame:
