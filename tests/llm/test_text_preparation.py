@@ -164,6 +164,14 @@ def test_toxic_texts_score_high(spark, empty):
     assert toxicity_trees.score_texts(table, labels.limit(0)).where("score = 0").count() == 601
 
 
+def test_toxic_words_with_many_endings_score_high(spark):
+    # Made-up words: toxic texts share beginnings, and every ending is rare.
+    rows = [(i, f"{sentence(i, 30)} " + " ".join(f"{'zorvexu' if i % 4 == 0 else 'milanto'}{x}" for x in sentence(i + 9000, 3).split())) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    found = {x["doc_id"]: x["predicted"] for x in toxicity_trees.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
+    assert all(found[i] == int(i % 4 == 0) for i in range(300, 600))
+
+
 def test_revisits(spark):
     kind = "record_id long, kind string, url string, captured_at timestamp, status int, headers map<string,string>, body string"
     day = "timestamp'2026-01-0{} 10:00:00'"

@@ -2,8 +2,9 @@
 
 The features are the densities of insults, how many of them stand near a
 second-person word, capitals, punctuation, and words with signs or digits among
-their letters. One lexicon is given; a second is learned from labelled texts. An
-isotonic regression on other labelled texts turns the trees' margin into a
+their letters. One lexicon is given; a second is learned from labelled texts and
+holds beginnings of words besides whole ones, as many languages build an insult
+with many endings, each of them rare. An isotonic regression on other labelled texts turns the trees' margin into a
 probability.
 """
 
@@ -30,13 +31,17 @@ SECOND_PERSON = "you your yours yourself du dich dir dein deine tu te toi ton ta
 NEAR_WORDS = 5
 # Labelled texts taken for training, for each label.
 TRAINING_TEXTS = 4000
-# A learned insult occurs in this many toxic training texts at least, and this much more often than in others.
-LEXICON_TEXTS = 8
+# A learned insult occurs this much more often in toxic training texts than in others.
 LEXICON_RATIO = 4.0
+# Least log-likelihood ratio (G) of that difference; chance alone reaches 15 once in
+# 10,000 words. The texts it takes follow from how many toxic and other texts there are.
+LEXICON_EVIDENCE = 15.0
+# Letters of a word's beginning.
+BEGINNING = 6
 PREDICTED = 0.7
 
-FEATURES = ("words", "insults", "any_insult", "learned", "any_learned", "near_you", "second_person",
-            "capitals", "exclamations", "punctuation", "digits", "obfuscated")
+FEATURES = ("words", "insults", "any_insult", "learned", "any_learned", "begun", "any_begun", "near_you",
+            "second_person", "capitals", "exclamations", "punctuation", "digits", "obfuscated")
 
 
 def _classes() -> np.ndarray:
@@ -53,7 +58,7 @@ _KINDS = _classes()
 
 
 def features(texts: list[str], learned: np.ndarray) -> np.ndarray:
-    """One row of FEATURES for each text; ``learned`` are sorted word hashes."""
+    """One row of FEATURES for each text; ``learned`` are sorted hashes of words and beginnings."""
     points, starts = code_points(texts)
     kinds = _KINDS[np.minimum(points, 128)]
     words, cuts = word_hashes(texts)
@@ -63,6 +68,7 @@ def features(texts: list[str], learned: np.ndarray) -> np.ndarray:
         return np.diff(np.concatenate(([0], np.cumsum(marks)))[bounds]).astype(float)
 
     insult, taught, second = np.isin(words, _hashes(INSULTS)), np.isin(words, learned), np.isin(words, _hashes(SECOND_PERSON))
+    begun = np.isin(word_hashes(texts, BEGINNING)[0], learned)
     hits, people = np.flatnonzero(insult | taught), np.flatnonzero(second)
     near = np.zeros(len(words), bool)
     if len(people):
@@ -78,7 +84,8 @@ def features(texts: list[str], learned: np.ndarray) -> np.ndarray:
            "capitals": per_text(kinds == 2, starts) / chars, "exclamations": per_text(kinds == 5, starts) / chars,
            "punctuation": per_text(kinds == 4, starts) / chars, "digits": per_text(kinds == 3, starts) / chars,
            "obfuscated": per_text(hidden, starts) / many}
-    own |= {"any_insult": np.log1p(per_text(insult, cuts)), "any_learned": np.log1p(per_text(taught, cuts))}
+    own |= {"any_insult": np.log1p(per_text(insult, cuts)), "any_learned": np.log1p(per_text(taught, cuts)),
+            "begun": per_text(begun, cuts) / many, "any_begun": np.log1p(per_text(begun, cuts))}
     return np.stack([own[name] for name in FEATURES], axis=1)
 
 
@@ -95,22 +102,27 @@ def _measurer(learned: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterato
 
 
 def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each word of a text once, as a hash."""
+    """Each word and each beginning of a word of a text once, as a hash."""
     for rows in batches:
         toxic = iter(rows["toxic"])
         for texts in text_batches(rows["body"]):
             words, cuts = word_hashes(texts)
+            both = np.stack((words, word_hashes(texts, BEGINNING)[0]))
             for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
-                yield pd.DataFrame({"word": np.unique(words[start:stop]).view(np.int64), "toxic": next(toxic)})
+                yield pd.DataFrame({"word": np.unique(both[:, start:stop]).view(np.int64), "toxic": next(toxic)})
 
 
 def learned_insults(texts: DataFrame) -> np.ndarray:
-    """Sorted hashes of the words that mark toxic texts in ``toxic, body`` rows."""
+    """Sorted hashes of the words and beginnings that mark toxic texts in ``toxic, body`` rows."""
     totals = {x["toxic"]: x["count"] for x in texts.groupBy("toxic").count().collect()}
     words = texts.select("toxic", "body").mapInPandas(_distinct_words, "word long, toxic int").groupBy("word").agg(
         F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
-    often = F.col("toxic") / totals.get(1, 1) >= LEXICON_RATIO * (F.col("clean") + 1) / max(1, totals.get(0, 1))
-    found = words.where((F.col("toxic") >= LEXICON_TEXTS) & often).select("word").collect()
+    others = max(1, totals.get(0, 0))
+    toxic, clean = F.col("toxic"), F.col("clean")
+    expected = (toxic + clean) * (totals.get(1, 0) / (totals.get(1, 0) + others))
+    evidence = 2 * (toxic * F.log(toxic / expected) + F.when(clean > 0, clean * F.log(clean / (toxic + clean - expected))).otherwise(0.0))
+    often = toxic * others >= LEXICON_RATIO * clean * totals.get(1, 0)
+    found = words.where((toxic > 0) & often & (evidence >= LEXICON_EVIDENCE)).select("word").collect()
     return np.sort(np.array([x["word"] for x in found], np.int64).view(np.uint64))
 
 

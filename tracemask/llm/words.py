@@ -72,12 +72,17 @@ def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return points, np.concatenate(([0], np.cumsum(lengths + 1)))
 
 
-def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of all texts in order, and the offsets that cut them by text."""
+def word_hashes(texts: Sequence[str], letters_read: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts in order, and the offsets that cut them by text.
+
+    With ``letters_read``, only so many letters from the start of a word count.
+    """
     points, starts = code_points(texts)
     letters = _lower_letters()[points]
     edges = np.flatnonzero(np.diff(letters != 0, prepend=False, append=False))
     begin, end = edges[0::2], edges[1::2]
+    if letters_read is not None:
+        end = np.minimum(end, begin + letters_read)
     power, inverse = _powers(1 << max(20, int(len(points)).bit_length()))
     sums = np.zeros(len(points) + 1, np.uint64)
     np.cumsum(letters * power[:len(points)], out=sums[1:])
