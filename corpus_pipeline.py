@@ -19,9 +19,18 @@ from tracemask.llm.secret_ledger import mask_secrets
 from tracemask.session import work_path
 
 
+# Least score of a recognized language.
+LANGUAGE_SCORE = 0.4
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in which a language is recognized; null and letterless texts go."""
-    return label_languages(docs, fold("doc_id", 5) != 0, docs.columns).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Keep documents in which a language is recognized, and name it where ``lang`` is null.
+
+    Null and letterless texts go, and so do those that resemble no learned language.
+    """
+    found = label_languages(docs, fold("doc_id", 5) != 0, docs.columns)
+    kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LANGUAGE_SCORE))
+    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tracemask.llm import balanced_shards, bottom_sketch, byte_gru, id_coder, near_copies, passage_tiling, secret_ledger, toxicity_trees
 from tracemask.llm.revisit_records import canonical_url, resolve_revisits
 from tracemask.llm.words import shingles_by_text
@@ -136,6 +137,17 @@ def test_languages_of_held_out_texts(spark, empty):
     assert byte_gru.label_languages(empty, byte_gru.fold("doc_id", 5) != 0, ["doc_id"]).count() == 0
 
 
+def test_documents_of_no_learned_language_go(spark):
+    letters = {"aa": "abcdeé ", "bb": "vwxyzß "}
+    rng = random.Random(1)
+    rows = [(i, "".join(rng.choices(letters[lang], k=200)), lang) for i in range(200) for lang in [("aa", "bb")[i % 2]]]
+    # A made-up key, a text in another script, and a text whose language is not given.
+    more = [(900, "".join(rng.choices("0123456789abcdef", k=200)), None), (901, "Αυτή είναι μια πρόταση", None), (902, rows[0][1][::-1], None)]
+    table = spark.createDataFrame([*rows, *more], "doc_id long, text string, lang string")
+    found = {x["doc_id"]: x["lang"] for x in corpus_pipeline.identify_language(spark, table, "").collect()}
+    assert found == {i: lang for i, _, lang in rows} | {902: "aa"}
+
+
 def test_network_gradients():
     model = byte_gru.ByteGru(["a", "b"])
     columns, labels = np.random.default_rng(1).integers(97, 120, (6, 3)).astype(np.uint8), np.array([0, 1, 1])

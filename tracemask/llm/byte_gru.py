@@ -31,6 +31,9 @@ UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
 _IS_LETTER = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
+_IS_DIGIT = np.array([chr(b) in "0123456789" for b in range(256)])
+# A byte that is rarer than this in the training passages counts as never learned.
+LEAST_SHARE = 1e-5
 
 
 def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +51,7 @@ class ByteGru:
     def __init__(self, languages: list[str], units: int = UNITS, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.languages, self.units = languages, units
+        self.learned = np.ones(256, bool)
         self.weights = {}
         for way in ("forward", "backward"):
             self.weights[f"{way}_bytes"] = rng.normal(0, 0.3, (3 * units, 256)).astype(np.float32)
@@ -120,6 +124,7 @@ class ByteGru:
     def train(self, columns: np.ndarray, labels: np.ndarray, steps: int = STEPS, seed: int = 7) -> None:
         """Adam steps over random batches of columns, languages equally often."""
         rng = np.random.default_rng(seed)
+        self.learned = np.bincount(columns.ravel(), minlength=256) > LEAST_SHARE * columns.size
         pools = [np.flatnonzero(labels == x) for x in np.unique(labels)]
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -132,14 +137,27 @@ class ByteGru:
                 self.weights[k] = self.weights[k] - (rate * first[k] / (1 - 0.9**step)
                                                      / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
 
+    def _telling(self, columns: np.ndarray) -> np.ndarray:
+        """Letters that can tell a language: those of a script that was learned,
+        and not beside a digit, as in keys."""
+        telling = self.learned[columns]
+        inner = (columns & 0xC0) == 0x80
+        for at in range(1, len(columns)):  # the first byte of a character decides for the rest
+            telling[at] = np.where(inner[at], telling[at - 1], telling[at])
+        digits = _IS_DIGIT[columns]
+        telling[1:] &= ~digits[:-1]
+        telling[:-1] &= ~digits[1:]
+        return telling & _IS_LETTER[columns]
+
     def pooled(self, texts: list[str]) -> np.ndarray:
-        """Mean language probabilities over the letters of each text."""
+        """Mean language probabilities over the letters of each text; letters
+        that cannot tell a language add nothing to any."""
         sums, letters = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         columns, owner = windows(texts)
         for at in range(0, columns.shape[1], 4096):
             part, of = columns[:, at:at + 4096], owner[at:at + 4096]
             mask = _IS_LETTER[part].astype(np.float32)
-            chances = np.einsum("tlb,tb->lb", self.label(part), mask)
+            chances = np.einsum("tlb,tb->lb", self.label(part), self._telling(part).astype(np.float32))
             letters += np.bincount(of, mask.sum(axis=0), len(texts))
             for i, weights in enumerate(chances):
                 sums[:, i] += np.bincount(of, weights, len(texts))
@@ -178,7 +196,7 @@ def _labeller(model: ByteGru | None) -> Callable[[Iterator[pa.RecordBatch]], Ite
             for texts in text_batches(rows.column("body").to_pylist()):
                 chances = model.pooled(texts) if model else np.zeros((len(texts), 1))
                 for text, chance in zip(texts, chances, strict=True):
-                    known = bool(model and _LETTER.search(text))
+                    known = bool(model and chance.max() > 0 and _LETTER.search(text))
                     names.append(model.languages[int(chance.argmax())] if known else UNKNOWN)
                     scores.append(float(min(1.0, chance.max())) if known else 0.0)
             yield pa.RecordBatch.from_arrays([rows.column("row"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
@@ -190,8 +208,8 @@ def label_languages(docs: DataFrame, learn: Column, keep: list[str], text: str =
     """``keep`` columns of every row with ``lang_pred`` and ``score``.
 
     ``learn`` picks the rows to learn from. ``lang_pred`` is a language found
-    there, or ``und`` with score 0 for null texts, texts without a letter and
-    where nothing could be learned. Repeated rows get equal labels; an empty
+    there, or ``und`` with score 0 for null texts, texts without a letter of a
+    learned script and where nothing could be learned. Repeated rows get equal labels; an empty
     table gives no rows.
     """
     # The kept columns travel as one, so their names and types cannot clash with the text's or change in pandas.
