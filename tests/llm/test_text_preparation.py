@@ -45,6 +45,13 @@ def test_near_copies(docs, empty):
     assert near_copies.near_copy_classes(empty).count() == 0
 
 
+def test_short_near_copies_meet(spark):
+    texts = [sentence(100 + i, 9 + i % 7) for i in range(210)]
+    rows = [(2 * i + j, text) for i, whole in enumerate(texts) for j, text in enumerate((whole, whole.rsplit(" ", 1)[0]))]
+    found = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x["doc_id"]: x["class_id"] for x in found} == {i: i // 2 * 2 for i, _ in rows}
+
+
 def test_alignment_is_the_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(300):

@@ -31,9 +31,16 @@ from tracemask.llm.words import mix, shingles_by_text
 from tracemask.session import checkpoint, shuffle_partitions
 
 LIKENESS = 0.8
-# Texts of likeness 0.8 share a sample with a chance of 0.8 ** 6, and none of 36 once in 40,000 pairs.
+# Long texts of likeness 0.8 share a sample with a chance of 0.8 ** 6, and none of 36 once in 50,000 pairs.
 SAMPLES = 36
 SAMPLE_SHINGLES = 6
+# In shorter texts the chance is less, and none if a text has no more shingles than a
+# sample. Texts of up to SHORT_SHINGLES get further samples of two shingles: with 4 of 5
+# in common they share one with a chance of 0.6, and none of 12 once in 60,000 pairs.
+# Of pairs in which only one text is that short, one in 30,000 shares no sample.
+SHORT_SHINGLES = 50
+SHORT_SAMPLES = 12
+SHORT_SAMPLE_SHINGLES = 2
 # Rounds in which texts outside a group's main class meet one more text of that class.
 PIVOT_ROUNDS = 2
 # Texts are compared in tiles of two blocks: the fewest blocks, and about how
@@ -54,14 +61,15 @@ def label_occurrences(shingles: np.ndarray) -> np.ndarray:
     return np.where(nth > 0, mix(shingles + nth), shingles)
 
 
-def ordered_samples(shingles: np.ndarray, samples: int = SAMPLES, size: int = SAMPLE_SHINGLES) -> np.ndarray:
+def ordered_samples(shingles: np.ndarray, samples: int = SAMPLES, size: int = SAMPLE_SHINGLES, first: int = 1) -> np.ndarray:
     """One hash for each sample: the ``size`` labelled shingles that a hash
-    function ranks lowest, in text order. No shingles, no samples."""
+    function ranks lowest, in text order. The functions are numbered from
+    ``first``. No shingles, no samples."""
     if not len(shingles):
         return np.empty(0, np.int64)
     labels = label_occurrences(shingles)
     size = min(size, len(labels))
-    salts = mix(np.arange(1, samples + 1, dtype=np.uint64))
+    salts = mix(np.arange(first, first + samples, dtype=np.uint64))
     found = np.empty(samples, np.uint64)
     step = max(1, (1 << 18) // len(labels))
     for at in range(0, samples, step):
@@ -78,6 +86,14 @@ def ordered_samples(shingles: np.ndarray, samples: int = SAMPLES, size: int = SA
     return found.view(np.int64)
 
 
+def text_samples(shingles: np.ndarray) -> np.ndarray:
+    """All samples of a text; a short one has more of them."""
+    found = ordered_samples(shingles)
+    if len(shingles) > SHORT_SHINGLES:
+        return found
+    return np.concatenate((found, ordered_samples(shingles, SHORT_SAMPLES, SHORT_SAMPLE_SHINGLES, SAMPLES + 1)))
+
+
 def aligned_shingles(a: np.ndarray, b: np.ndarray, band: int) -> int:
     """Length of the longest common subsequence of ``a`` and ``b`` that pairs
     places at most ``band`` apart, by one row of bits per place of ``b``."""
@@ -125,7 +141,7 @@ def likeness(a: np.ndarray, b: np.ndarray, least: float = LIKENESS) -> float:
 
 def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        found = [ordered_samples(x).tolist() for x in shingles_by_text(rows["body"])]
+        found = [text_samples(x).tolist() for x in shingles_by_text(rows["body"])]
         yield pd.DataFrame({"node": rows["node"], "buckets": found})
 
 
