@@ -52,6 +52,19 @@ def test_short_near_copies_meet(spark):
     assert {x["doc_id"]: x["class_id"] for x in found} == {i: i // 2 * 2 for i, _ in rows}
 
 
+def test_near_copies_with_one_common_sample_meet(spark):
+    first = sentence(50, 70).split()
+    new, *end = sentence(126280, 3).split()
+    texts = [first, [*first[:50], new, *first[51:-2], *end]]
+    # Two texts with a part of the first one hold the same sample and are compared before.
+    texts += [sentence(seed, 15).split() + first[-words:] for seed, words in ((300070, 45), (300028, 43))]
+    texts = [" ".join(x) for x in texts]
+    samples = [set(near_copies.text_samples(x).tolist()) for x in shingles_by_text(texts)]
+    assert len(samples[0] & samples[1]) == 1 and samples[0] & samples[1] <= samples[2] & samples[3]
+    found = near_copies.near_copy_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {x["doc_id"]: x["class_id"] for x in found}[1] == 0
+
+
 def test_alignment_is_the_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(300):

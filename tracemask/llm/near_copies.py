@@ -212,8 +212,7 @@ def link_texts(texts: DataFrame) -> DataFrame:
             .where((F.col("component") != F.col("other_component"))
                    & (F.abs(F.col("alike") - F.col("other_alike")) <= 1 - LIKENESS + 1e-9)
                    & (F.least("size", "other_size") >= F.greatest("size", "other_size") * LIKENESS))
-            .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
-            .agg(F.count_distinct("bucket").alias("shared")).where("shared > 1").drop("shared"))
+            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
     late = _compare(rest.join(first, ["a", "b"], "left_anti"), bodies).where(F.col("alike") >= LIKENESS).select("a", "b")
     return linked if late.isEmpty() else components(links.union(late))
 
