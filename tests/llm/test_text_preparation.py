@@ -240,6 +240,20 @@ class TestTokenizers:
                 best = sorted(every(lattice.edges(f" {text}"), len(text) + 1), reverse=True)[:4]
                 assert [round(x * 1_000_000) for x in scores] == best
 
+    def test_every_segmentation_can_be_put_together(self, docs):
+        from tracemask.llm.piece_lattice import MODEL_FILE, PieceLattice, changed_ids, segment_texts
+
+        path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+        lattice = PieceLattice(path)
+        scores = {ids[0]: score for ids, score in lattice.pieces.values()}
+        texts = {x["doc_id"]: x["text"] or "" for x in docs.collect()}
+        for row in segment_texts(docs, ["doc_id"], path).collect():
+            found = [changed_ids(row["ids"], x) for x in row["changes"]]
+            assert found[0] == row["ids"] and len(set(map(tuple, found))) == len(found) == (4 if texts[row["doc_id"]] not in ("", "!!!") else len(row["scores"]))
+            assert row["decodes"] and all(lattice.decode(np.array(x, int)) == texts[row["doc_id"]] for x in found)
+            assert [len(x) for x in found] == row["pieces"]
+            assert [sum(scores[i] for i in x) for x in found] == [round(x * 1_000_000) for x in row["scores"]]
+
     def test_token_files_give_back_the_tokenizers_ids(self, spark, docs):
         from tokenizers import Tokenizer
 

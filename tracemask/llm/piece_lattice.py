@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby
 
@@ -39,6 +39,18 @@ _SEARCH_CHARS = 1 << 15
 _WORDS = re.compile(r" *[^ ]+| +")
 
 Path = tuple[int, tuple[int, ...]]
+# ``length`` ids from ``start`` of the best segmentation on give way to ``ids``.
+Change = dict[str, int | list[int]]
+CHANGES = "array<array<struct<start: int, length: int, ids: array<int>>>>"
+
+
+def changed_ids(ids: Sequence[int], changes: Sequence[Change]) -> list[int]:
+    """The ids of another segmentation, from the best one's and its changes."""
+    found, at = [], 0
+    for change in changes:
+        found += [*ids[at:change["start"]], *change["ids"]]
+        at = change["start"] + change["length"]
+    return [*found, *ids[at:]]
 
 
 class PieceLattice:
@@ -58,8 +70,8 @@ class PieceLattice:
         self.pieces = {model.id_to_piece(i): ((i,), round(float(s) * _UNIT)) for i, s in zip(own, scores, strict=True)}
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in range(model.get_piece_size()) if model.is_byte(i)}
         octets = {i: bytes([b]) for b, i in self.bytes.items()} | {i: p.replace(_SPACE, " ").encode() for p, ((i,), _) in self.pieces.items()}
-        shown = [octets.get(i, b"") for i in range(model.get_piece_size())]
-        self.octets, self.octet_starts = np.frombuffer(b"".join(shown), np.uint8), np.cumsum([0, *map(len, shown)])
+        self.shown = [octets.get(i, b"") for i in range(model.get_piece_size())]
+        self.octets, self.octet_starts = np.frombuffer(b"".join(self.shown), np.uint8), np.cumsum([0, *map(len, self.shown)])
         self.worst = round(float(scores.min()) * _UNIT) - _UNIT
         # Beginnings of pieces that are no pieces themselves lead to an empty entry.
         self.prefixes = {piece[:end]: () for piece in self.pieces for end in range(1, len(piece))} | self.pieces
@@ -114,6 +126,11 @@ class PieceLattice:
         """The text that was encoded as ``ids``."""
         return expand(self.octets, self.octet_starts, ids)[0].tobytes().decode(errors="replace")[1:]
 
+    def same_text(self, ids: np.ndarray, changes: list[Change]) -> bool:
+        """Whether ``ids`` give the same text after ``changes``: each must put the same bytes in place."""
+        return all(b"".join(map(self.shown.__getitem__, ids[x["start"]:x["start"] + x["length"]].tolist()))
+                   == b"".join(map(self.shown.__getitem__, x["ids"])) for x in changes)
+
 
 class WordSearch:
     """The best segmentations of many words of one length, all at once."""
@@ -208,12 +225,16 @@ class TextEncoder:
         self.lattice, self.count = lattice, count
         self.search = WordSearch(lattice)
         self.book = CodeBook(self._add)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words: list[str] = []
+        self.paths: dict[int, list[Path]] = {}
+        self.scores, self.losses = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _add(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if not self.book.places:
-            self.words: list[str] = []
-            self.paths: dict[int, list[Path]] = {}
-            self.scores, self.losses = np.empty(0, np.int64), np.empty(0, np.int64)
+            self._forget()
         found = []
         for size, group in groupby(words, len):
             same, step = [f" {word}" for word in group], _SEARCH_CHARS // (size + 1) + 1
@@ -240,9 +261,9 @@ class TextEncoder:
             ranked = heapq.nsmallest(self.count, options, key=lambda x: x[0])
         return ranked
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, list[float], list[int]]]:
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, list[float], list[list[Change]]]]:
         """For each text the ids of its best segmentation, and the score and the
-        number of pieces of each of its best segmentations."""
+        changes of each of its best segmentations, in text order."""
         # Every word begins with the space before it, and the text gets one in front; the book leaves that space out.
         split = [[x[1:] for x in _WORDS.findall(f" {text}")] if "  " in text or not text.strip(" ") or " " in (text[0], text[-1])
                  else text.split(" ") for text in texts]
@@ -254,10 +275,11 @@ class TextEncoder:
         for part in split:
             own = places[at:at + len(part)]
             best = ids[ends[at]:ends[at + len(part)]]
-            score, size = int(self.scores[own].sum()), len(best)
+            score = int(self.scores[own].sum())
             ranked = self._alternatives(own)
-            sizes = [size + sum(len(self._paths(int(own[i]))[j][1]) - int(counts[at + i]) for i, j in changed.items()) for _, changed in ranked]
-            yield best, [(score - loss) / _UNIT for loss, _ in ranked], sizes
+            changes = [[{"start": int(ends[at + i] - ends[at]), "length": int(counts[at + i]), "ids": list(self._paths(int(own[i]))[j][1])}
+                        for i, j in sorted(changed.items())] for _, changed in ranked]
+            yield best, [(score - loss) / _UNIT for loss, _ in ranked], changes
             at += len(part)
 
 
@@ -273,9 +295,11 @@ def _segmenter(path: str, count: int) -> Callable[[Iterator[pd.DataFrame]], Iter
             done = 0
             for texts in text_batches(rows["body"]):
                 found = list(encoder.encode(texts))
-                whole = [encoder.lattice.decode(ids) == text for (ids, _, _), text in zip(found, texts, strict=True)]
+                whole = [encoder.lattice.decode(ids) == text and all(encoder.lattice.same_text(ids, x) for x in changes)
+                         for (ids, _, changes), text in zip(found, texts, strict=True)]
+                sizes = [[len(ids) + sum(len(x["ids"]) - x["length"] for x in other) for other in changes] for ids, _, changes in found]
                 yield rows.iloc[done:done + len(texts)].drop(columns="body").assign(
-                    ids=[x[0] for x in found], scores=[x[1] for x in found], pieces=[x[2] for x in found], decodes=whole)
+                    ids=[x[0] for x in found], scores=[x[1] for x in found], pieces=sizes, changes=[x[2] for x in found], decodes=whole)
                 done += len(texts)
     return run
 
@@ -284,14 +308,15 @@ def segment_texts(docs: DataFrame, keep: list[str], model: str, count: int = SEG
     """``keep`` columns of every row with its ``count`` best segmentations.
 
     ``ids`` is the best one, ``scores`` and ``pieces`` are the score and the length
-    of each, best first, and ``decodes`` tells that ``ids`` give back the text
-    exactly. Null text counts as empty, which has no ids and one segmentation.
+    of each, best first. ``changes`` has what each one changes in ``ids``, nothing
+    for the best; ``changed_ids`` puts them together. ``decodes`` tells that all
+    of them give back the text exactly. Null text counts as empty, which has no ids and one segmentation.
     Texts with fewer segmentations list fewer. Repeated rows give equal results;
     an empty table gives no rows. ``model`` is a model file that every machine has.
     """
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     return docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("body")).mapInPandas(
-        _segmenter(model, count), f"{schema}, ids array<int>, scores array<double>, pieces array<int>, decodes boolean")
+        _segmenter(model, count), f"{schema}, ids array<int>, scores array<double>, pieces array<int>, changes {CHANGES}, decodes boolean")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
