@@ -45,6 +45,12 @@ def test_near_copies(docs, empty):
     assert near_copies.near_copy_classes(empty).count() == 0
 
 
+def test_documents_without_id_stay_unless_copied(spark):
+    rows = [(None, sentence(1)), (None, sentence(2)), (5, sentence(2)), (6, sentence(2) + " more"), (7, sentence(3))]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame([rows[0], rows[2], rows[4]], kept.schema).collect()))
+
+
 def test_short_near_copies_meet(spark):
     texts = [sentence(100 + i, 9 + i % 7) for i in range(210)]
     rows = [(2 * i + j, text) for i, whole in enumerate(texts) for j, text in enumerate((whole, whole.rsplit(" ", 1)[0]))]

@@ -19,7 +19,7 @@ alike only if they differ from the group's smallest text by similar amounts.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -217,8 +217,9 @@ def link_texts(texts: DataFrame) -> DataFrame:
     return linked if late.isEmpty() else components(links.union(late))
 
 
-def near_copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Class of every row of ``docs``: ``key, class_id, class_size, copies, first``.
+def near_copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", keep: Sequence[str] = ()) -> DataFrame:
+    """Class of every row of ``docs``: ``key, class_id, class_size, copies, first``
+    and the ``keep`` columns.
 
     ``class_id`` is the smallest key in the class, ``class_size`` its number of
     rows, ``copies`` the rows with exactly this text and ``first`` is true for
@@ -227,20 +228,20 @@ def near_copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id")
     Null text counts as empty. Texts without letters or digits are alike only
     if equal. A null key takes part by its text and is ``first`` only when its
     whole class has null keys. Repeated rows stay repeated, and rows that repeat
-    the smallest key are all ``first``. Other columns are not read. An empty
+    the smallest key are all ``first``. An empty
     table gives an empty table.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     node = F.unhex(F.md5(body))
     linked = link_texts(docs.select(node.alias("node"), body.alias("body")))
-    rows = docs.select(F.col(key).alias("row_key"), node.alias("node"))
+    rows = docs.select(F.col(key).alias("row_key"), node.alias("node"), *[F.col(c).alias(f"kept_{c}") for c in keep])
     texts = rows.groupBy("node").agg(F.min("row_key").alias("low"), F.count("*").alias("copies"))
     named = texts.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sums = named.groupBy("component").agg(F.min("low").alias("class_id"), F.sum("copies").alias("class_size"))
     classes = named.join(sums, "component").select("node", "class_id", "class_size", "copies")
     return rows.join(classes, "node").select(
         F.col("row_key").alias(key), "class_id", "class_size", "copies",
-        F.col("row_key").eqNullSafe(F.col("class_id")).alias("first"))
+        F.col("row_key").eqNullSafe(F.col("class_id")).alias("first"), *[F.col(f"kept_{c}").alias(c) for c in keep])
 
 
 def documents_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
