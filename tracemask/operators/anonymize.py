@@ -19,6 +19,10 @@ Three ways of counting support are offered:
   this mode protects short rows; do not describe the output of the other
   two modes as k^m-anonymous.
 
+By default the greedy cover takes the item that covers most. With
+``least_loss`` it weighs that against how often the item occurs, so that far
+fewer occurrences are deleted for the same guarantee.
+
 Suppression only ever removes items; row count and all other columns are
 kept.
 """
@@ -26,7 +30,7 @@ kept.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,15 +40,17 @@ from tracemask.operators.cover import greedy_hitting_set
 from tracemask.operators.itemsets import (
     bags_from_visits,
     check_params,
+    item_frequency,
     itemset_support,
     rare_itemsets,
     rare_sets_up_to_m,
     support_from_bags,
 )
 from tracemask.operators.suppress import suppress_items
-from tracemask.session import checkpoint
+from tracemask.session import saved
 
 Mode = Literal["occurrences", "distinct", "up_to_m"]
+MODES = get_args(Mode)
 
 
 @dataclass
@@ -63,26 +69,31 @@ def find_rare(df: DataFrame, m: int, k: int, *, items: str = "items",
     check_params(m, k)
     if mode == "up_to_m":
         return rare_sets_up_to_m(df, m, k, items).select("itemset", "support")
-    if mode not in ("occurrences", "distinct"):
+    if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}")
     return rare_itemsets(itemset_support(df, m, items, distinct=(mode == "distinct")), k)
 
 
 def anonymize(df: DataFrame, m: int, k: int, *, items: str = "items",
               mode: Mode = "occurrences",
-              max_rounds: int | None = None, distinct: bool = False) -> Anonymized:
+              max_rounds: int | None = None, distinct: bool = False, least_loss: bool = False) -> Anonymized:
     """Suppress a greedy hitting set of items so that no m-itemset is rare.
 
-    ``distinct=True`` is short for ``mode="distinct"``. Raises ``ValueError`` unless ``m >= 1`` and
+    ``distinct=True`` is short for ``mode="distinct"``. With ``least_loss`` the
+    picks rank by gain over occurrences, repeats counting. Raises ``ValueError`` unless ``m >= 1`` and
     ``k >= 1``.
     """
     check_params(m, k)
     if distinct:
         mode = "distinct"
-    rare = checkpoint(find_rare(df, m, k, items=items, mode=mode))
-    picks = checkpoint(greedy_hitting_set(rare, max_rounds=max_rounds))
-    cleaned = suppress_items(df, picks, items=items)
-    return Anonymized(cleaned=cleaned, picks=picks, rare=rare)
+    rare = saved(find_rare(df, m, k, items=items, mode=mode), "rare-itemsets")
+    picks = greedy_hitting_set(rare, costs=item_costs(df, items) if least_loss else None, max_rounds=max_rounds)
+    return Anonymized(cleaned=suppress_items(df, picks, items=items), picks=picks, rare=rare)
+
+
+def item_costs(df: DataFrame, items: str = "items") -> DataFrame:
+    """What deleting an item costs, its occurrences: ``item, cost``."""
+    return saved(item_frequency(df, items).select("item", F.col("occurrences").alias("cost")), "item-costs")
 
 
 def anonymize_by_group(df: DataFrame, m: int, k: int, *, group: str, items: str = "items",
@@ -98,8 +109,8 @@ def anonymize_by_group(df: DataFrame, m: int, k: int, *, group: str, items: str
     check_params(m, k)
     tagged = df.withColumn("_tagged", F.transform(F.filter(items, lambda x: x.isNotNull()),
                                                   lambda x: F.struct(F.col(group).alias("g"), x.alias("i"))))
-    rare = checkpoint(find_rare(tagged, m, k, items="_tagged", mode=mode))
-    picks = checkpoint(greedy_hitting_set(rare, max_rounds=max_rounds))
+    rare = saved(find_rare(tagged, m, k, items="_tagged", mode=mode), "rare-itemsets")
+    picks = greedy_hitting_set(rare, max_rounds=max_rounds)
     cleaned = suppress_items(df.withColumn("_item_key", F.transform(items, lambda x: F.struct(
         F.col(group).alias("g"), x.alias("i")))), picks, items="_item_key")
     cleaned = cleaned.withColumn(items, F.transform("_item_key", lambda e: e["i"])).drop("_item_key")
@@ -120,22 +131,27 @@ def anonymize_visits(visits: DataFrame, m: int, k: int, *, keys: list[str], orde
     in ``order``, is built in one grouping after the picks are known, with
     picked visits left out; a trajectory whose visits are all picked keeps
     its row with an empty array. With ``visit_id``, repeated deliveries of a
-    visit (exact copies) are kept once. ``mode`` is ``"occurrences"`` or
-    ``"distinct"``.
+    visit (exact copies) are kept once. ``mode`` is as for :func:`anonymize`.
     """
     check_params(m, k)
-    if mode not in ("occurrences", "distinct"):
-        raise ValueError(f"unknown mode {mode!r} for visit tables")
-    bags = bags_from_visits(visits, keys, item, distinct=(mode == "distinct"), visit_id=visit_id)
-    rare = checkpoint(rare_itemsets(support_from_bags(bags, m, distinct=(mode == "distinct")), k))
-    picks = checkpoint(greedy_hitting_set(rare, max_rounds=max_rounds))
+    if mode not in MODES:
+        raise ValueError(f"unknown mode {mode!r}")
+    by_row = mode != "occurrences"
+    bags = bags_from_visits(visits, keys, item, distinct=by_row, visit_id=visit_id)
+    rare = saved(rare_itemsets(support_from_bags(bags, m, distinct=by_row, up_to=(mode == "up_to_m")), k), "rare-itemsets")
+    picks = greedy_hitting_set(rare, max_rounds=max_rounds)
+    return Anonymized(cleaned=visits_without(visits, picks, keys=keys, order=order, item=item, visit_id=visit_id), picks=picks, rare=rare)
+
+
+def visits_without(visits: DataFrame, picks: DataFrame, *, keys: list[str], order: list[str],
+                   item: str = "item", visit_id: str | None = None) -> DataFrame:
+    """Trajectories ``keys, items`` of the visits whose item is no pick."""
     flagged = flag_picked(visits, picks, item)
     entry = F.when(F.col(item).isNotNull() & ~F.col("_picked"),
                    F.struct(*[F.col(c) for c in order], F.col(item).alias("_it")))
     collect = F.collect_set if visit_id else F.collect_list
-    cleaned = (flagged.groupBy(*keys)
-               .agg(F.transform(F.sort_array(collect(entry)), lambda e: e["_it"]).alias("items")))
-    return Anonymized(cleaned=cleaned, picks=picks, rare=rare)
+    return (flagged.groupBy(*keys)
+            .agg(F.transform(F.sort_array(collect(entry)), lambda e: e["_it"]).alias("items")))
 
 
 def flag_picked(visits: DataFrame, picks: DataFrame, item: str = "item") -> DataFrame:
@@ -151,7 +167,7 @@ def parse_lines(lines: DataFrame, value: str = "value", items: str = "items") ->
 
 def anonymize_lines(lines: DataFrame, m: int, k: int, *, value: str = "value",
                     mode: Mode = "occurrences",
-                    max_rounds: int | None = None) -> Anonymized:
+                    max_rounds: int | None = None, least_loss: bool = False) -> Anonymized:
     """Anonymize text lines in the comma-and-space format.
 
     Each output line is its parsed items minus the picks, joined with a comma
@@ -159,9 +175,10 @@ def anonymize_lines(lines: DataFrame, m: int, k: int, *, value: str = "value",
     where nothing is removed.
     """
     parsed = parse_lines(lines, value, "_items")
-    result = anonymize(parsed, m, k, items="_items", mode=mode, max_rounds=max_rounds)
+    result = anonymize(parsed, m, k, items="_items", mode=mode, max_rounds=max_rounds, least_loss=least_loss)
     cleaned = result.cleaned.withColumn(value, format_items("_items")).drop("_items")
     return Anonymized(cleaned=cleaned, picks=result.picks, rare=result.rare)
 
 
-__all__ = ["Anonymized", "anonymize", "anonymize_by_group", "anonymize_lines", "anonymize_visits", "find_rare", "parse_lines"]
+__all__ = ["Anonymized", "anonymize", "anonymize_by_group", "anonymize_lines", "anonymize_visits", "find_rare", "item_costs",
+           "parse_lines", "visits_without"]

@@ -7,33 +7,45 @@ breaking ties towards the smaller item in binary order, and marks every
 itemset containing the pick as covered. Coverage is exact membership: picking
 ``x1`` does not cover an itemset holding ``x10``.
 
-One pick per Spark round would need one round per picked item. Instead each
-round takes every item that ranks first, by ``(degree desc, item asc)``, among
-all items it shares an uncovered itemset with. Degrees only fall as picks are
-made, and such an item's degree can only change when one of its neighbours is
-picked, which cannot happen before it is picked itself; so the one-at-a-time
-loop would pick it too, with the same gain. The global best item is always
-such a local best, so every round makes progress, and sorting all picks by
-``(gain desc, item asc)`` restores the one-at-a-time order (an item picked
-later with equal gain must be larger, or it would have been picked first).
-
-An uncovered itemset is one row with its items in separate columns, so a round
-needs no grouping by itemset: item degrees are a partial aggregate joined back
-on each column, the itemset's best item follows within the row, and an item is
-picked unless some itemset prefers another one. A covered itemset is one whose
-best item is picked. Each round is one job that writes the itemsets with their
-best items as a table, so Spark knows the true size of what it joins next, and
-a lost executor repeats at most one round.
+With ``costs``, an item ranks by its degree divided by its cost, compared
+exactly, so items that cover much and are seldom used go first.
+
+An item's rank only falls while others are picked, which allows many picks in
+one round, all of them the picks of the one-at-a-time loop with equal gains:
+
+* **Leaders.** The best-ranked items, a fixed number of them, are compared with
+  the next best one. As long as a leader outranks it, no item outside can come
+  first, so only itemsets shared by leaders matter. Those are counted by Spark
+  and replayed in order on Spark's driver. Their number is bounded by the number
+  of leaders, whatever the size of the input.
+* **Local bests.** An item that outranks every item it shares an uncovered
+  itemset with is picked before any of them, wherever it ranks. All such items
+  are found with joins. This pays off when there are far more items than
+  leaders, and is left out once it finds fewer picks than the leaders gave.
+
+Sorting all picks by ``(rank, item)`` restores the one-at-a-time order. An
+uncovered itemset is one row with its items in separate columns, so no round
+groups by itemset. Each round writes what is left as a table, so Spark knows the
+true size of what it joins next, and a lost executor repeats at most one round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import heapq
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tracemask.operators.ordering import number_rows
 from tracemask.session import checkpoint, work_path
 
+# Most itemsets that the leading items of a round can share.
+LEADER_SETS = 2_000_000
+MOST_LEADERS = 2_000
+
 
 class CoverDidNotFinish(RuntimeError):
     """Raised when the greedy cover reaches ``max_rounds`` with itemsets left."""
@@ -100,54 +112,253 @@ def count_uncovered(rare: DataFrame, picks: DataFrame, itemset: str = "itemset")
             .join(n_picks.select("*", one), "_k").drop("_k"))
 
 
-def _one_round(state: DataFrame, slots: list[str]) -> DataFrame:
-    """Add each itemset's ``best`` item, its degree ``gain`` and whether it is ``picked``."""
+def leading_items(m: int) -> int:
+    """How many items lead a round for itemsets of up to ``m`` items: the most
+    whose combinations stay within LEADER_SETS, 1,998 for pairs."""
+    count = 2
+    while count < MOST_LEADERS and math.comb(count + 1 + m, m) <= LEADER_SETS:
+        count += 1
+    return count
+
+
+def itemset_slots(rare: DataFrame, itemset: str = "itemset") -> tuple[DataFrame, list[str]]:
+    """The itemsets with each item in a column of its own, and those columns.
+    Shorter itemsets end in nulls."""
+    longest = rare.agg(F.max(F.size(itemset))).first()[0] or 0
+    slots = [f"item_{i}" for i in range(longest)]
+    return rare.select(*[F.get(itemset, F.lit(i)).alias(slot) for i, slot in enumerate(slots)]), slots
+
+
+def rank_digits(gain: Column, cost: Column, largest: int) -> list[Column]:
+    """Columns that sort ascending where ``gain / cost`` falls, without rounding.
+
+    They are the quotient's whole part and its first two digits in base
+    ``largest``; fractions with denominators up to ``largest`` that agree in
+    these are equal.
+    """
+    if largest == 1:
+        return [-gain]
+    digits, wide = [F.call_function("div", gain, cost)], cost.cast("decimal(38,0)")
+    rest = (gain % cost).cast("decimal(38,0)")
+    for _ in range(2):
+        rest = rest * F.lit(largest)
+        digits.append(F.call_function("div", rest, wide))
+        rest = rest % wide
+    return [-digit for digit in digits]
+
+
+def _ranked_items(state: DataFrame, slots: list[str], costs: DataFrame | None, largest: int) -> DataFrame:
+    """Every item left, with ``first``: a struct that sorts by rank, then item,
+    and ends in the item's degree and cost."""
     item = F.explode(F.array(*slots)).alias("item")
-    degrees = (state.select(item).where(F.col("item").isNotNull())
-               .groupBy("item").agg(F.count(F.lit(1)).alias("degree")))
+    items = (state.select(item).where(F.col("item").isNotNull())
+             .groupBy("item").agg(F.count(F.lit(1)).alias("gain")))
+    items = items.withColumn("cost", F.lit(1).cast("bigint")) if costs is None else items.join(costs.select("item", F.col("cost").cast("bigint")), "item")
+    digits = [digit.alias(f"digit_{i}") for i, digit in enumerate(rank_digits(F.col("gain"), F.col("cost"), largest))]
+    return items.select("item", F.struct(*digits, "item", "gain", "cost").alias("first"))
+
+
+def _replay_leaders(leaders: list, limit, shared, largest: int) -> list[tuple[int, int]]:
+    """Place and gain of each leader that the greedy picks before any other item.
+
+    ``leaders`` holds ``gain`` and ``cost`` in item order, ``limit`` the rank of
+    the best item outside (or None), and ``shared`` the itemsets with two or
+    more leaders: their places, and how many itemsets are alike.
+    """
+    def rank(place: int, gain: int) -> tuple[int, int]:
+        return -(gain * largest * largest // leaders[place]["cost"]), place
+
+    gains = np.array([row["gain"] for row in leaders], np.int64)
+    places = shared["places"].combine_chunks()
+    starts = np.asarray(places.offsets) - places.offsets[0].as_py()
+    members = np.asarray(places.flatten())
+    counts = np.asarray(shared["itemsets"])
+    lengths = np.diff(starts)
+    of_set = np.repeat(np.arange(len(lengths)), lengths)
+    by_item = np.argsort(members, kind="stable")
+    edges = np.searchsorted(members[by_item], np.arange(len(leaders) + 1))
+    uncovered = np.ones(len(lengths), bool)
+    waiting = [(rank(i, int(gain)), int(gain)) for i, gain in enumerate(gains)]
+    heapq.heapify(waiting)
+    picks = []
+    while waiting:
+        (value, place), gain = heapq.heappop(waiting)
+        left = int(gains[place])
+        if left != gain:
+            if left:
+                heapq.heappush(waiting, (rank(place, left), left))
+            continue
+        if limit is not None and (value, place) > limit:
+            break
+        picks.append((place, gain))
+        covered = of_set[by_item[edges[place]:edges[place + 1]]]
+        covered = np.unique(covered[uncovered[covered]])
+        uncovered[covered] = False
+        for step in range(int(lengths.max(initial=0))):
+            held = covered[lengths[covered] > step]
+            np.subtract.at(gains, members[starts[held] + step], counts[held])
+    return picks
+
+
+def _leader_picks(state: DataFrame, slots: list[str], costs: DataFrame | None, largest: int) -> tuple[list[tuple], bool]:
+    """The next picks ``(item, gain, cost)`` in order, and whether they cover everything left."""
+    spark = state.sparkSession
+    most = leading_items(len(slots))
+    best = _ranked_items(state, slots, costs, largest).orderBy("first").limit(most + 1)
+    leaders = best.agg(F.sort_array(F.collect_list(F.struct("item", "first"))).alias("rows")).first()["rows"]
+    if not leaders:
+        return [], True
+    limit, firsts = None, [row["first"] for row in leaders]
+    if len(leaders) > most:
+        ranks = [(-(row["gain"] * largest * largest // row["cost"]), place) for place, row in enumerate(firsts)]
+        limit = max(ranks)
+    schema = StructType([StructField("item", state.schema[slots[0]].dataType), StructField("place", LongType())])
+    # The item outside the leaders keeps its place, so that places compare like items.
+    inside = [(row["item"], place) for place, row in enumerate(leaders) if limit is None or place != limit[1]]
+    known = F.broadcast(spark.createDataFrame(inside, schema))
+    marked = state
+    for slot in slots:
+        marked = marked.join(known.select(F.col("item").alias(slot), F.col("place").alias(f"at_{slot}")), slot, "left")
+    places = F.sort_array(F.array_compact(F.array(*[f"at_{slot}" for slot in slots])))
+    shared = (marked.select(places.alias("places")).where(F.array_min("places") < F.array_max("places"))
+              .groupBy("places").agg(F.count(F.lit(1)).alias("itemsets")).toArrow())
+    if limit is not None:
+        firsts[limit[1]] = {"gain": 0, "cost": 1}
+    picks = _replay_leaders(firsts, limit, shared, largest)
+    return [(leaders[place]["item"], gain, firsts[place]["cost"]) for place, gain in picks], limit is None
+
+
+def _one_round(state: DataFrame, slots: list[str], costs: DataFrame | None = None, largest: int = 1) -> DataFrame:
+    """Add each itemset's ``best`` item, its ``gain`` and ``cost``, and whether it is
+    ``picked``, being the best of all its itemsets."""
+    items = _ranked_items(state, slots, costs, largest)
     ranked = state
     for slot in slots:
-        ranked = ranked.join(degrees.select(F.col("item").alias(slot), F.col("degree").alias(f"degree_{slot}")), slot, "left")
-    ranks = [F.when(F.col(slot).isNotNull(), F.struct((-F.col(f"degree_{slot}")).alias("neg"), F.col(slot).alias("item")))
-             for slot in slots]
-    ranked = (ranked.withColumn("_first", F.array_min(F.array(*ranks)))
-              .select(*slots, F.col("_first.item").alias("best"), (-F.col("_first.neg")).alias("gain")))
+        ranked = ranked.join(items.select(F.col("item").alias(slot), F.col("first").alias(f"first_{slot}")), slot, "left")
+    ranked = (ranked.withColumn("_first", F.array_min(F.array(*[f"first_{slot}" for slot in slots])))
+              .select(*slots, F.col("_first.item").alias("best"), F.col("_first.gain").alias("gain"), F.col("_first.cost").alias("cost")))
+    item = F.explode(F.array(*slots)).alias("item")
     beaten = (ranked.select("best", item).where(F.col("item") != F.col("best"))
               .select(F.col("item").alias("best"), F.lit(False).alias("picked")).distinct())
     return ranked.join(beaten, "best", "left").withColumn("picked", F.coalesce("picked", F.lit(True)))
 
 
-def greedy_hitting_set(rare: DataFrame, *, itemset: str = "itemset",
+def greedy_hitting_set(rare: DataFrame, *, itemset: str = "itemset", costs: DataFrame | None = None,
                        max_rounds: int | None = None, first_step: int = 1) -> DataFrame:
     """Greedy hitting set of the rare itemsets: ``step, item, gain``.
 
-    ``gain`` is the pick's degree when picked; it never increases with
-    ``step``, and steps count from ``first_step``. No rare itemsets gives no
-    rows. Raises :class:`CoverDidNotFinish` rather than return a partial cover.
+    ``gain`` is the pick's degree when picked, and steps count from
+    ``first_step``. ``costs`` (``item, cost``, one row for each item of the
+    itemsets, costs of 1 or more) makes the greedy pick by gain over cost. No rare
+    itemsets gives no rows. Raises :class:`CoverDidNotFinish` rather than
+    return a partial cover.
     """
     spark = rare.sparkSession
-    size = rare.agg(F.max(F.size(itemset)).alias("longest"), F.count(F.lit(1)).alias("itemsets")).first()
-    slots = [f"item_{i}" for i in range(size["longest"] or 0)]
-    # Shorter itemsets end in nulls.
-    state = rare.select(*[F.get(itemset, F.lit(i)).alias(slot) for i, slot in enumerate(slots)])
-    left, written = size["itemsets"] if slots else 0, []
+    state, slots = itemset_slots(rare, itemset)
+    element = rare.schema[itemset].dataType.elementType
+    schema = StructType([StructField("step", LongType()), StructField("item", element),
+                         StructField("gain", LongType()), StructField("cost", LongType())])
+    if not slots:
+        return spark.createDataFrame([], schema).drop("cost")
+    largest = 1 if costs is None else int(costs.agg(F.max("cost")).first()[0] or 1)
     folder = work_path(spark, "greedy-cover")
-    while left:
-        if len(written) == max_rounds:
+    step, rounds, spread, finished = first_step, 0, True, False
+    written: list[str] = []
+
+    def save(rows: DataFrame) -> None:
+        written.append(f"{folder}/picks-{len(written)}")
+        rows.select("step", "item", "gain", "cost").write.parquet(written[-1])
+
+    while not finished:
+        if rounds == max_rounds:
+            if state.isEmpty():
+                break
             raise CoverDidNotFinish(f"itemsets remain uncovered after {max_rounds} rounds")
-        progress = Observation()
-        result = _one_round(state, slots).observe(progress, F.count_if(~F.col("picked")).alias("left"))
-        written.append(f"{folder}/{len(written)}")
-        result.write.parquet(written[-1])
-        left = progress.get["left"]
-        rounds = spark.read.schema(result.schema)
-        state = rounds.parquet(written[-1]).where(~F.col("picked")).select(*slots)
+        picks, finished = _leader_picks(state, slots, costs, largest)
+        save(spark.createDataFrame([(step + i, *pick) for i, pick in enumerate(picks)], schema).coalesce(1))
+        step += len(picks)
+        rounds += 1
+        if finished:
+            break
+        leaders = F.broadcast(spark.read.schema(schema).parquet(written[-1]))
+        for slot in slots:
+            state = state.join(leaders.select(F.col("item").alias(slot)), slot, "left_anti")
+        path = f"{folder}/left-{rounds}"
+        if spread:
+            result = _one_round(state, slots, costs, largest)
+            result.write.parquet(path)
+            result = spark.read.schema(result.schema).parquet(path)
+            save(result.where("picked").select(F.lit(0).cast("bigint").alias("step"), F.col("best").alias("item"), "gain", "cost").distinct())
+            more = spark.read.schema(schema).parquet(written[-1]).count()
+            state, spread, step = result.where(~F.col("picked")).select(*slots), more >= len(picks), step + more
+        else:
+            state.select(*slots).write.parquet(path)
+            state = spark.read.schema(state.select(*slots).schema).parquet(path)
     if not written:
-        element = rare.schema[itemset].dataType.elementType.simpleString()
-        return spark.createDataFrame([], f"step bigint, item {element}, gain bigint")
-    picks = rounds.parquet(*written).where("picked").select(F.col("best").alias("item"), "gain").distinct()
-    numbered = number_rows(picks, [F.col("gain").desc(), F.col("item").asc()], "step")
-    return numbered.select((F.col("step") + F.lit(first_step - 1)).cast("bigint").alias("step"), "item", "gain")
+        return spark.createDataFrame([], schema).drop("cost")
+    picks = spark.read.schema(schema).parquet(*written)
+    if rounds > 1:
+        # Local bests were found out of turn.
+        order = [*rank_digits(F.col("gain"), F.col("cost"), largest), F.col("item")]
+        picks = number_rows(picks.drop("step"), order, "_n").withColumn("step", F.col("_n") + F.lit(first_step - 1))
+    return picks.select("step", "item", "gain")
+
+
+def drop_spare_picks(rare: DataFrame, picks: DataFrame, itemset: str = "itemset") -> DataFrame:
+    """The picks (``step, item, gain``) that remain when, from the last to the
+    first, each pick is given back if every itemset holding it holds another
+    pick not given back. What remains covers all that ``picks`` cover.
+
+    Only the picks within an itemset matter, and an earlier pick is never given
+    back before a later one. So picks are decided in blocks of consecutive steps
+    from the last one on, and a block needs only the itemsets whose remaining
+    picks all lie in it; their number is bounded by the size of the block.
+    """
+    spark = rare.sparkSession
+    state, slots = itemset_slots(rare, itemset)
+    last = picks.agg(F.max("step")).first()[0]
+    if not slots or last is None:
+        return picks
+    for slot in slots:
+        state = state.join(picks.select(F.col("item").alias(slot), F.col("step").alias(f"at_{slot}")), slot, "left")
+    held = F.array_sort(F.array_distinct(F.array_compact(F.array(*[f"at_{slot}" for slot in slots]))))
+    folder = work_path(spark, "spare-picks")
+    state.select(held.alias("held")).where(F.size("held") > 0).distinct().write.parquet(f"{folder}/left-0")
+    state = spark.read.schema("held array<bigint>").parquet(f"{folder}/left-0")
+    block = leading_items(len(slots))
+    spare = []
+    for rounds, end in enumerate(range(last, 0, -block), 1):
+        first = max(end - block, 0) + 1
+        inside = state.where(F.array_min("held") >= first).toArrow()["held"].to_pylist()
+        kept, given_back = _decide_block(inside, first, end)
+        spare.append(f"{folder}/spare-{rounds}")
+        spark.createDataFrame([(step,) for step in given_back], "step bigint").coalesce(1).write.parquet(spare[-1])
+        if first > 1:
+            state = (state.where(~F.arrays_overlap("held", F.lit(kept).cast("array<bigint>")))
+                     .select(F.array_except("held", F.lit(given_back).cast("array<bigint>")).alias("held")).distinct())
+            state.write.parquet(f"{folder}/left-{rounds}")
+            state = spark.read.schema("held array<bigint>").parquet(f"{folder}/left-{rounds}")
+    return picks.join(spark.read.schema("step bigint").parquet(*spare), "step", "left_anti").select(*picks.columns)
+
+
+def _decide_block(itemsets: list[list[int]], first: int, end: int) -> tuple[list[int], list[int]]:
+    """Which of the picks ``first`` to ``end`` stay and which are given back."""
+    holding: dict[int, list[int]] = {}
+    for number, steps in enumerate(itemsets):
+        for step in steps:
+            holding.setdefault(step, []).append(number)
+    left = [len(steps) for steps in itemsets]
+    kept, given_back = [], []
+    for step in range(end, first - 1, -1):
+        if any(left[number] == 1 for number in holding.get(step, ())):
+            kept.append(step)
+            for number in holding[step]:
+                left[number] = len(itemsets) + end + 1  # holds a pick that stays
+        else:
+            given_back.append(step)
+            for number in holding.get(step, ()):
+                left[number] -= 1
+    return kept, given_back
 
 
 def replay_picks(rare: DataFrame, saved: DataFrame, itemset: str = "itemset") -> tuple[DataFrame, DataFrame]:

@@ -15,7 +15,8 @@ million. The weighted rows are summed with a two-phase (partial, then final)
 hash aggregate, so a hot itemset is combined map-side before the shuffle.
 
 Every row is cut into blocks of first choices, which are spread over the
-cluster before they are enumerated, so one long row never pins a task.
+cluster before they are enumerated, so one long row never pins a task. The more
+itemsets a first choice begins, the fewer choices a block holds.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ from tracemask.session import shuffle_partitions
 
 Counting = Literal["occurrences", "distinct"]
 
-# First choices that one block enumerates.
+# Most first choices that one block enumerates, and about how many itemsets.
 BLOCK = 64
+BLOCK_ITEMSETS = 1_000_000
 
 
 def check_params(m: int, k: int | None = None) -> None:
@@ -78,9 +80,10 @@ def bags_from_visits(visits: DataFrame, keys: list[str], item: str = "item", *,
         F.sort_array(F.collect_list(F.struct("item", "cnt"))).alias(bag))
 
 
-def support_from_bags(bags: DataFrame, m: int, *, bag: str = "bag", distinct: bool = False) -> DataFrame:
-    """Support of every occurring m-itemset from prepared bags."""
-    weighted = weighted_itemsets(bags, m, bag=bag, distinct=distinct)
+def support_from_bags(bags: DataFrame, m: int, *, bag: str = "bag", distinct: bool = False, up_to: bool = False) -> DataFrame:
+    """Support of every occurring m-itemset from prepared bags; with ``up_to``,
+    of every set of 1 to ``m`` items."""
+    weighted = weighted_itemsets(bags, m, bag=bag, distinct=distinct, up_to=up_to)
     return weighted.groupBy("itemset").agg(F.sum("weight").cast("bigint").alias("support"))
 
 
@@ -91,14 +94,18 @@ def filter_min_length(df: DataFrame, m: int, items: str = "items") -> DataFrame:
     return df.where(F.size(present_items(items)) >= m)
 
 
-def _spread_blocks(frame: DataFrame, keep: list[str]) -> DataFrame:
-    """Cut each bag into blocks and deal them out: block ``i`` holds the bag
-    from entry ``i * BLOCK`` on, and its first choices are its first ``BLOCK``
-    entries."""
+def _spread_blocks(frame: DataFrame, keep: list[str], m: int) -> DataFrame:
+    """Cut each bag into blocks and deal them out: a block holds the bag from
+    one of its entries on, and its first choices are its first ``_first`` entries."""
     n = F.size("_rest0")
-    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)), F.lit(BLOCK))
-    return (frame.select(*keep, "_rest0", F.explode(starts).alias("_from"))
-            .select(*keep, F.slice("_rest0", F.col("_from"), F.greatest(n - F.col("_from") + 1, F.lit(0))).alias("_rest0"))
+    begun = F.lit(1.0)
+    for i in range(1, m):
+        begun = begun * (n + F.lit(i - 1)) / F.lit(i)
+    first = F.greatest(F.least(F.lit(BLOCK_ITEMSETS) / F.greatest(begun, F.lit(1.0)), F.lit(BLOCK)), F.lit(1)).cast("int")
+    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)), F.col("_first"))
+    return (frame.select(*keep, "_rest0", first.alias("_first"))
+            .select(*keep, "_rest0", "_first", F.explode(starts).alias("_from"))
+            .select(*keep, "_first", F.slice("_rest0", F.col("_from"), F.greatest(n - F.col("_from") + 1, F.lit(0))).alias("_rest0"))
             .repartition(shuffle_partitions(frame.sparkSession)))
 
 
@@ -118,7 +125,7 @@ def _explode_level(frame: DataFrame, keep: list[str], j: int, m: int, distinct:
         # The first level explodes plain indices and reads the entry by
         # position: exploding the bag column itself would let the optimizer
         # push field accesses into the projections that build it.
-        n = F.least(F.size(rest), F.lit(BLOCK))
+        n = F.least(F.size(rest), F.col("_first"))
         idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
         out = (frame.select(*keep, f"_rest{j}", F.explode(idx).alias(f"_p{j}"))
                .withColumn(f"_e{j}", F.get(rest, F.col(f"_p{j}")))
@@ -134,6 +141,9 @@ def _explode_level(frame: DataFrame, keep: list[str], j: int, m: int, distinct:
                .withColumn(f"_t{j}", t))
     if not last:
         start = F.col(f"_p{j}") + F.lit(2 if distinct else 1)
+        if distinct:
+            # The empty entry (see weighted_itemsets) may be chosen again.
+            start = start - F.col(f"_e{j}").isNull().cast("int")
         nxt = F.slice(rest, start, F.greatest(F.size(rest) - start + 1, F.lit(0)))
         # _rest{j} lives only long enough to cut the next slice from it.
         out = out.withColumn(f"_rest{j + 1}", nxt)
@@ -159,20 +169,27 @@ def _finish_tuples(frame: DataFrame, keep: list[str], m: int, distinct: bool) ->
 
 
 def weighted_itemsets(df: DataFrame, m: int, *, bag: str = "bag", distinct: bool = False,
-                      keep: list[str] | None = None) -> DataFrame:
+                      up_to: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Emit each row's distinct m-itemsets with their occurrence counts.
 
     Input: a DataFrame with a bag column (see :func:`with_bag`). Output:
     ``keep`` columns, ``itemset ARRAY<STRING>`` (sorted) and ``weight BIGINT``,
     the number of position choices of the row giving that itemset. With
     ``distinct=True`` only sets of distinct items are emitted, each with weight 1.
+    ``up_to=True`` (with ``distinct``) emits the sets of 1 to ``m`` items, all in
+    one enumeration: an empty entry before the others fills the unused places.
     """
     check_params(m)
     keep = list(keep or [])
-    frame = _spread_blocks(df.select(*keep, F.col(bag).alias("_rest0")), keep)
+    entries = F.col(bag)
+    if up_to:
+        entries = F.concat(F.array(F.get(entries, F.size(entries))), entries)
+    frame = _spread_blocks(df.select(*keep, entries.alias("_rest0")), keep, m)
     for j in range(m):
         frame = _explode_level(frame, keep, j, m, distinct)
     out = _finish_tuples(frame, keep, m, distinct)
+    if up_to:
+        out = out.withColumn("itemset", F.array_compact("itemset")).where(F.size("itemset") > 0)
     return out.where(F.col("weight") > 0) if not distinct else out
 
 
@@ -199,9 +216,7 @@ def itemset_support(df: DataFrame, m: int, items: str = "items", *,
     With ``distinct=True`` each row counts a set of distinct items once, so
     support is the number of rows containing it.
     """
-    bagged = with_bag(df, items, distinct=distinct, bag="_bag")
-    weighted = weighted_itemsets(bagged, m, bag="_bag", distinct=distinct)
-    return weighted.groupBy("itemset").agg(F.sum("weight").cast("bigint").alias("support"))
+    return support_from_bags(with_bag(df, items, distinct=distinct, bag="_bag"), m, bag="_bag", distinct=distinct)
 
 
 def rare_itemsets(support: DataFrame, k: int) -> DataFrame:
@@ -219,15 +234,8 @@ def rare_sets_up_to_m(df: DataFrame, m: int, k: int, items: str = "items") -> Da
     """
     check_params(m, k)
     bagged = with_bag(df, items, distinct=True, bag="_bag")
-    parts = []
-    for size in range(1, m + 1):
-        w = weighted_itemsets(bagged, size, bag="_bag", distinct=True)
-        parts.append(w.groupBy("itemset").agg(F.sum("weight").cast("bigint").alias("support"))
-                     .withColumn("size", F.lit(size)))
-    sets = parts[0]
-    for p in parts[1:]:
-        sets = sets.unionByName(p)
-    return rare_itemsets(sets, k).select("itemset", "size", "support")
+    sets = rare_itemsets(support_from_bags(bagged, m, bag="_bag", distinct=True, up_to=True), k)
+    return sets.select("itemset", F.size("itemset").alias("size"), "support")
 
 
 def canonical_itemsets(df: DataFrame, m: int, items: str = "items") -> DataFrame:

@@ -43,6 +43,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table under the checkpoint folder and read again, so
+    that later joins know its true size."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing path under the checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/tracemask/{name}-{uuid.uuid4().hex[:12]}"
