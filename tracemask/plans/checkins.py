@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemask.functions.text import format_items
-from tracemask.operators.anonymize import Anonymized, anonymize_visits
+from tracemask.operators.anonymize import Anonymized, anonymize_visits, visits_without
+from tracemask.operators.cover import greedy_hitting_set
+from tracemask.operators.inference import leaking_pairs
 from tracemask.plans.checkin_store import read_days, read_visits, run_batches
 from tracemask.plans.trajectories import checkin_days, checkin_visits, utc_date
-from tracemask.session import work_path
+from tracemask.session import saved, work_path
 from tracemask.sources.tables import read_table, write_table
-from tracemask.sources.text import write_lines, write_suppressed_items
+from tracemask.sources.text import saved_items, write_lines, write_suppressed_items
 
 M, K = 2, 5
 
@@ -58,6 +60,35 @@ def checkin_days_hitting_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return _anonymized(spark, data_dir).picks
 
 
+def _written(trajectories: DataFrame, picks: DataFrame) -> DataFrame:
+    spark = picks.sparkSession
+    write_suppressed_items(picks, work_path(spark, "checkin-picks"))
+    return saved(trajectories, "cleaned-checkins")
+
+
+def anonymize_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anonymize whole histories, one trajectory per person: any one or two
+    places of a person are places of at least 5 persons. Writes the cleaned
+    trajectories and the pick list; returns ``user_id, items``."""
+    result = anonymize_visits(checkin_visits(_checkins(spark, data_dir)), M, K, keys=["user_id"],
+                              order=["ts", "visit_id"], visit_id="visit_id", mode="up_to_m")
+    return _written(result.cleaned, result.picks)
+
+
+def limit_sensitive_inference(spark: SparkSession, data_dir: str, list_name: str = "policy_sensitive_sites",
+                              one_in: int = 5) -> DataFrame:
+    """Delete places from whole histories until no place of a person reveals a
+    sensitive one, from the list ``list_name``, with a likelihood above one in
+    ``one_in``; places that reveal much and are seldom visited go first. Writes the
+    cleaned trajectories and the pick list; returns ``user_id, items``."""
+    visits = checkin_visits(_checkins(spark, data_dir))
+    lists = read_table(spark, data_dir, "suppress_lists").where(F.col("list_name") == list_name)
+    counted = saved(visits.groupBy("user_id", "item").agg(F.count_distinct("visit_id").alias("visits")), "visited-places")
+    leaks = saved(leaking_pairs(counted, saved_items(lists).select("item").distinct(), one_in, ["user_id"]), "leaking-pairs")
+    picks = greedy_hitting_set(leaks, costs=counted.groupBy("item").agg(F.sum("visits").alias("cost")))
+    return _written(visits_without(visits, picks, keys=["user_id"], order=["ts", "visit_id"], visit_id="visit_id"), picks)
+
+
 def suppressed_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suppressed POIs with catalog details and their distinct visits."""
     picks = _anonymized(spark, data_dir).picks

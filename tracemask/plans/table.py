@@ -15,8 +15,8 @@ from tracemask.operators.anonymize import Anonymized, anonymize, find_rare
 from tracemask.operators.cover import cover_progress, greedy_hitting_set as greedy_op, resume_hitting_set as resume_op
 from tracemask.operators.itemsets import itemset_support, rare_itemsets, rare_sets_up_to_m as rare_sets_op
 from tracemask.operators.ordering import number_rows
-from tracemask.operators.suppress import suppress_items as suppress_op
-from tracemask.session import checkpoint, work_path
+from tracemask.operators.suppress import replace_items, suppress_items as suppress_op
+from tracemask.session import checkpoint, saved, work_path
 from tracemask.sources.tables import read_table, write_rare_itemsets as write_rare_table, write_table
 from tracemask.sources.text import (
     read_ordered_lines,
@@ -48,6 +48,24 @@ def anonymize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*COLUMNS)
 
 
+def anonymize_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k^m-anonymize in two steps, to delete less: name rare places by their
+    category only, then delete what is still rare (categories are items there).
+
+    Places without a category are deleted in the first step. Writes the cleaned
+    table, the replaced items with their category, and the deleted items.
+    """
+    table = _table(spark, data_dir)
+    places = (read_table(spark, data_dir, "pois")
+              .select(F.concat(F.lit("x"), F.col("poi_id").cast("string")).alias("item"), F.col("category").alias("to")))
+    first = anonymize(table, M, K, mode="up_to_m", least_loss=True).picks
+    named = saved(first.select("item").join(places, "item", "left"), "items-by-category")
+    general = saved(replace_items(table, named), "generalized-trajectories")
+    second = anonymize(general, M, K, mode="up_to_m", least_loss=True)
+    write_table(named.where(F.col("to").isNull()).select("item").union(second.picks.select("item")), work_path(spark, "deleted-items"))
+    return saved(second.cleaned.select(*COLUMNS), "cleaned-trajectories")
+
+
 def greedy_hitting_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greedy picks covering every rare 2-itemset of the table."""
     return _run(spark, data_dir).picks

@@ -10,6 +10,7 @@ Rows that replace earlier ones are resolved when reading, by batch name.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,18 +31,19 @@ def is_published(spark: SparkSession, path: str, batch: str) -> bool:
     return batch in _published(spark, path)
 
 
-def write_batch(rows: DataFrame, path: str, batch: str) -> str:
+def write_batch(rows: DataFrame, path: str, batch: str, partition_by: Sequence[str] = ()) -> str:
     """Write the batch's rows without publishing them; returns their name."""
     name = f"{batch}.{uuid.uuid4().hex}"
-    rows.write.parquet(f"{path}/batches/{name}")
+    rows.write.partitionBy(*partition_by).parquet(f"{path}/batches/{name}")
     return name
 
 
-def publish(rows: DataFrame, path: str, batch: str) -> None:
-    """Add a batch to the table at ``path``, unless one of that name is there."""
+def publish(rows: DataFrame, path: str, batch: str, partition_by: Sequence[str] = ()) -> None:
+    """Add a batch to the table at ``path``, unless one of that name is there.
+    The columns ``partition_by`` divide it into subfolders and are not read back."""
     spark = rows.sparkSession
     if not is_published(spark, path, batch):
-        name = write_batch(rows, path, batch)
+        name = write_batch(rows, path, batch, partition_by)
         fs, marker = _folder(spark, f"{path}/published/{name}")
         fs.create(marker, False).close()
 
@@ -49,4 +51,6 @@ def publish(rows: DataFrame, path: str, batch: str) -> None:
 def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of all published batches; a table without any has no rows."""
     folders = list(_published(spark, path).values())
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    # Columns come from the files alone, not from the names of subfolders.
+    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
+    return reader.parquet(*folders) if folders else spark.createDataFrame([], schema)

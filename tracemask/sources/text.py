@@ -8,6 +8,7 @@ overwrite.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,22 @@ def scan_lines(spark: SparkSession, path: str, folders: Sequence[str] = ()) -> D
     return lines.select(*[_folder_value(key).alias(key) for key in folders], "value")
 
 
+def scan_input_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files in a folder and in its plain subfolders, as
+    stored, blank ones included: ``folder, value``.
+
+    ``folder`` is the subfolder's name as text, or ``''`` for files directly in
+    the folder; deeper subfolders are named by their path, such as ``a/b``.
+    """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    root = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
+    file = F.regexp_replace(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), scheme, "")
+    below = F.substring(file, len(re.sub(scheme, "", root)) + 2, 1 << 30)
+    lines = spark.read.option("lineSep", LINE_SEP).option("recursiveFileLookup", "true").text(path)
+    return lines.select(F.regexp_extract(below, "^(.*)/[^/]*$", 1).alias("folder"), "value")
+
+
 def _folder_value(key: str) -> Column:
     # Once for the file's address, once for the characters escaped in folder names.
     found = F.regexp_extract(F.col("_metadata.file_path"), f"/{key}=([^/]*)/", 1)

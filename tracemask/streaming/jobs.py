@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracemask.functions.text import format_items, split_items
+from tracemask.operators.anonymize import anonymize_by_group
 from tracemask.operators.itemsets import itemset_support
 from tracemask.operators.suppress import suppress_items
 from tracemask.plans.checkin_store import apply_checkin_batch, merge_visits
@@ -96,3 +97,40 @@ def stream_upsert_checkins(spark: SparkSession, source_path: str, visits_path: s
         merge_visits(batch, visits_path, _name(batch_id))
 
     _run(arriving.writeStream.foreachBatch(write), checkpoint_path)
+
+
+def stream_anonymize_batches(spark: SparkSession, source_path: str, cleaned_path: str, picks_path: str,
+                             checkpoint_path: str, m: int = 2, k: int = 5) -> None:
+    """Anonymize each folder of lines (``line_id, value``) under ``source_path``
+    on its own, once, when it lands.
+
+    A folder is named ``batch=NAME`` and must appear whole, so it is written
+    elsewhere and then moved there. A micro-batch takes all files that are
+    new, so it never splits a folder. The cleaned lines of a folder form a
+    subfolder of their own (see :func:`read_cleaned_batches`), and its picks one row,
+    even if there are none (see :func:`read_batch_picks`).
+    """
+    lines = spark.readStream.schema("line_id bigint, value string, batch string").parquet(source_path)
+
+    def write(arrived: DataFrame, batch_id: int) -> None:
+        parsed = arrived.select("line_id", "batch", split_items("value").alias("items"))
+        result = anonymize_by_group(parsed, m, k, group="batch")
+        named = result.picks.groupBy(F.col("batch").alias("of")).agg(F.sort_array(F.collect_list(F.struct("step", "item", "gain"))).alias("picks"))
+        lists = parsed.select("batch").distinct().join(named, F.col("batch").eqNullSafe(F.col("of")), "left")
+        publish(lists.select("batch", "picks"), picks_path, _name(batch_id))
+        cleaned = result.cleaned.select("line_id", "batch", format_items("items").alias("value"), F.col("batch").alias("folder"))
+        publish(cleaned, cleaned_path, _name(batch_id), ["folder"])
+
+    _run(lines.writeStream.foreachBatch(write), checkpoint_path)
+
+
+def read_cleaned_batches(spark: SparkSession, cleaned_path: str) -> DataFrame:
+    """The cleaned lines of all folders so far: ``line_id, batch, value``."""
+    return read_published(spark, cleaned_path, "line_id bigint, batch string, value string")
+
+
+def read_batch_picks(spark: SparkSession, picks_path: str) -> DataFrame:
+    """One row per folder so far: ``batch, picks``, an array of ``step, item,
+    gain`` in pick order, empty if nothing was picked."""
+    lists = read_published(spark, picks_path, "batch string, picks array<struct<step: bigint, item: string, gain: bigint>>")
+    return lists.withColumn("picks", F.coalesce("picks", F.array()))
