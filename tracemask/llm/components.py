@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemask.session import checkpoint
+from tracemask.session import saved
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,19 +16,21 @@ def components(links: DataFrame) -> DataFrame:
     ignored. Returns ``node, component``; an empty table gives an empty table.
 
     Each round takes the smallest label among a node's neighbours and then the
-    label of that label, so chains shrink by half. Rounds are cut with a
-    checkpoint, and both joins leave large labels to adaptive skew handling.
+    label of that label, so chains shrink by half. Each round is
+    written and read again: a checkpoint would carry what the optimizer knows of all
+    earlier rounds along in the plan, which fills the driver. Both joins leave large
+    labels to adaptive skew handling.
     """
     links = links.where("a is not null and b is not null")
-    ways = checkpoint(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = checkpoint(ways.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component")))
+    ways = saved(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    labels = X.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component")), "labels")
     while True:
         near = (ways.join(labels.withColumnRenamed("node", "b"), "b")
                 .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
         nearer = labels.join(near, "node").select(
             "node", F.col("component").alias("old"), F.least("component", "near").alias("via"))
         jump = labels.select(F.col("node").alias("via"), F.col("component").alias("far"))
-        after = checkpoint(nearer.join(jump, "via").select("node", "old", F.least("via", "far").alias("component")))
+        after = saved(nearer.join(jump, "via").select("node", "old", F.least("via", "far").alias("component")), "labels")
         changed = not after.where("component <> old").isEmpty()
         labels = after.select("node", "component")
         if not changed:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tracemask.llm.components import components
 from tracemask.llm.words import mix, shingles_by_text
-from tracemask.session import checkpoint, shuffle_partitions
+from tracemask.session import saved, shuffle_partitions
 
 LIKENESS = 0.8
 # Long texts of likeness 0.8 share a sample with a chance of 0.8 ** 6, and none of 36 once in 50,000 pairs.
@@ -158,15 +158,15 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     goes once to each tile that needs it, however many pairs it has there. The
     number of blocks grows with the texts and pairs, so tiles stay small.
     """
-    pairs = checkpoint(pairs)
+    pairs = saved(pairs, "compared-pairs")
     chars = texts.agg(F.sum(F.length("body"))).first()[0] or 0
     blocks = max(LEAST_BLOCKS, chars // BLOCK_CHARS + 1, math.isqrt(pairs.count() // TILE_PAIRS) + 1)
     parts = shuffle_partitions(pairs.sparkSession)
     block_a, block_b = (F.pmod(F.xxhash64(x), F.lit(blocks)) for x in "ab")
     tiled = pairs.withColumn("tile", block_a * blocks + block_b)
     bodies = tiled.select("tile", F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node").select(F.col("tile").alias("part"), "node", "body")
-    return checkpoint(tiled.repartition(parts, "tile").groupBy("tile").cogroup(bodies.repartition(parts, "part").groupBy("part"))
-                      .applyInPandas(_compared, "a binary, b binary, size long, alike double"))
+    return saved(tiled.repartition(parts, "tile").groupBy("tile").cogroup(bodies.repartition(parts, "part").groupBy("part"))
+                      .applyInPandas(_compared, "a binary, b binary, size long, alike double"), "likeness")
 
 
 def _mixed(members: DataFrame, linked: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ def _mixed(members: DataFrame, linked: DataFrame) -> DataFrame:
     main = (named.groupBy("bucket", "component").agg(F.count("*").alias("texts"))
             .groupBy("bucket").agg(F.max(F.struct("texts", "component"))["component"].alias("main"), F.count("*").alias("classes"))
             .where("classes > 1").drop("classes"))
-    return checkpoint(named.join(main, "bucket"))
+    return saved(named.join(main, "bucket"), "mixed-buckets")
 
 
 def link_texts(texts: DataFrame) -> DataFrame:
@@ -183,21 +183,21 @@ def link_texts(texts: DataFrame) -> DataFrame:
 
     ``texts`` has ``node``, a key of the text, and ``body``; rows may repeat.
     """
-    marks = checkpoint(texts.mapInPandas(_sampled, "node binary, buckets array<bigint>")
-                       .select("node", F.explode("buckets").alias("bucket")))
+    marks = saved(texts.mapInPandas(_sampled, "node binary, buckets array<bigint>")
+                  .select("node", F.explode("buckets").alias("bucket")), "text-samples")
     leads = (marks.groupBy("bucket").agg(F.min("node").alias("lead"), F.max("node").alias("last"))
              .where("lead <> last").drop("last"))
-    members = checkpoint(marks.join(leads, "bucket").distinct())
+    members = saved(marks.join(leads, "bucket").distinct(), "shared-samples")
     stars = members.where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
     wanted = members.select("node").distinct()
-    bodies = checkpoint(texts.groupBy("node").agg(F.first("body").alias("body")).join(wanted, "node", "left_semi"))
+    bodies = saved(texts.groupBy("node").agg(F.first("body").alias("body")).join(wanted, "node", "left_semi"), "compared-texts")
     first = _compare(stars, bodies)
 
     links = first.where(F.col("alike") >= LIKENESS).select("a", "b")
     linked = components(links)
 
-    apart = checkpoint(members.join(first.select(F.col("a").alias("node"), F.col("b").alias("lead"), "size", "alike"), ["node", "lead"])
-                       .select("bucket", "node", "size", "alike"))
+    apart = saved(members.join(first.select(F.col("a").alias("node"), F.col("b").alias("lead"), "size", "alike"), ["node", "lead"])
+                  .select("bucket", "node", "size", "alike"), "compared-members")
     for turn in range(PIVOT_ROUNDS):
         mixed = _mixed(apart, linked)
         pivots = mixed.where("component = main").groupBy("bucket").agg(F.min_by("node", F.xxhash64("node", "bucket", F.lit(turn))).alias("b"))
