@@ -23,7 +23,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = links.where("a is not null and b is not null")
     ways = saved(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = X.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component")), "labels")
+    labels = saved(ways.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component")), "labels")
     while True:
         near = (ways.join(labels.withColumnRenamed("node", "b"), "b")
                 .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
