@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -120,6 +121,52 @@ def test_shards_are_balanced_and_numbered_without_gaps(spark, empty):
     assert balanced_shards.assign_shards(empty).count() == 0
 
 
+def test_copies_of_a_text_share_a_shard_unless_they_overfill_it(spark):
+    rows = [(i, sentence(i, 8)) for i in range(3000)] + [(5000 + i, "one text with many copies") for i in range(240)]
+    rows += [(9000 + i, "another text that fills more than one shard on its own") for i in range(1500)]
+    found = balanced_shards.assign_shards(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    sizes = found.groupby("shard")["size"].sum()
+    assert sizes.max() < 1.1 * sizes.min()
+    assert found[found["text"].str.startswith("one")]["shard"].nunique() == 1
+    assert found[found["text"].str.startswith("another")]["shard"].nunique() > 1
+
+
+def test_findings_of_unpublished_texts_are_not_counted_twice(spark):
+    # Made-up credential, and a run that stopped before it named the text it had scanned.
+    rows = spark.createDataFrame([(1, "token=abcdefgh99"), (2, "plain")], "doc_id long, text string")
+    ledger = work_path(spark, "ledger")
+    secret_ledger.scan_secrets(rows.where("doc_id = 2"), ledger)
+    (run,) = [x["run"] for x in spark.read.parquet(f"{ledger}/scanned").collect()]
+    blob = hashlib.sha256(b"token=abcdefgh99").hexdigest()
+    secret_ledger.find_spans(spark.createDataFrame([(blob, "token=abcdefgh99")], "blob string, body string")).selectExpr(
+        "blob", f"{secret_ledger.RULES_VERSION} as rules", f"'{run}' as run", "kind", "rank", "start", "end").write.mode("append").parquet(f"{ledger}/found")
+    found = {x["doc_id"]: x["n_assign"] for x in secret_ledger.scan_secrets(rows, ledger).collect()}
+    assert found == {1: 1, 2: 0}
+
+
+def test_pipeline_stages_take_odd_rows(spark, tmp_path):
+    rng = random.Random(3)
+    words = {lang: ["".join(rng.choices(letters, k=6)) for _ in range(400)] for lang, letters in [("aa", "abcdeéfgh"), ("bb", "rstvwxyzß")]}
+    text = {i: " ".join(rng.choices(words["ab"[i % 2] * 2], k=60)) for i in range(120)}
+    item = " ".join(rng.choices(words["aa"], k=50))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(i, t, "ab"[i % 2] * 2) for i, t in text.items()] + [(3, text[3], "bb"), (None, text[4], None), (None, item + " " + text[9], None), (7, item, "aa"), (500, None, "aa")]
+    docs = spark.createDataFrame([(*r, "s", len(r[1] or ""), 1, 2) for r in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long, score int, first int")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0, name
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns, name
+        keys = Counter(x["doc_id"] for x in kept.collect())
+        if name == "language identification":
+            assert keys == Counter(r[0] for r in rows if r[1])
+        elif name == "near-copy removal":
+            # The row without an id that copies document 4 goes.
+            assert keys[None] == 1 and keys[3] == 2 and keys[7] >= 1 and set(text) <= set(keys)
+        elif name == "benchmark decontamination":
+            assert keys == Counter(r[0] for r in rows if not (r[1] or "").startswith(item))
+
+
 def test_secret_spans_and_ledger(spark, empty):
     # Made-up credentials.
     texts = ["é token = 'abcdefgh12' x", "PASSWORD:short secret: token: abcdefgh", "AKIA0123456789AB " + "0af" * 12, None, "plain", "plain"]
@@ -156,10 +203,10 @@ def test_languages_of_held_out_texts(spark, empty):
     letters = {"aa": "abcdeé ", "bb": "vwxyzß "}
     rng = random.Random(1)
     rows = [(i, "".join(rng.choices(letters[lang], k=200)), lang) for i in range(200) for lang in [("aa", "bb")[i % 2]]]
-    table = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 !", None)], "doc_id long, text string, lang string")
+    table = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 !", None), (902, "Αυτή x12", None)], "doc_id long, text string, lang string")
     found = {x["doc_id"]: x for x in byte_gru.label_languages(table, byte_gru.fold("doc_id", 5) != 0, ["doc_id", "lang"]).collect()}
     assert np.mean([found[i]["lang_pred"] == lang for i, _, lang in rows if zlib.crc32(str(i).encode()) % 5 == 0]) > 0.95
-    assert found[900]["lang_pred"] == found[901]["lang_pred"] == "und"
+    assert found[900]["lang_pred"] == found[901]["lang_pred"] == "und" and found[902]["lang_pred"] in letters
     assert byte_gru.label_languages(empty, byte_gru.fold("doc_id", 5) != 0, ["doc_id"]).count() == 0
 
 

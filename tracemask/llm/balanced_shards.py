@@ -91,12 +91,21 @@ def split_by_size(rows: DataFrame, shards: int = SHARDS) -> tuple[list[Splitter]
         parts = {x["range"]: int(x["bytes"] // mean) + 1 for x in sums if x["bytes"] > 2 * mean and x["rows"] > 1}
         if not parts or not fresh:
             break
-    places, before, filled = {}, 0, [0] * shards
+    # Ranges that hold copies of one text stay together unless these overfill a shard.
+    units: list[list] = []
     for x in sums:
-        shard = min(shards - 1, int((before + x["bytes"] / 2) * shards / total))
-        places[x["range"]] = (shard, filled[shard])
-        filled[shard] += x["rows"]
-        before += x["bytes"]
+        within = x["range"] > 0 and splitters[x["range"] - 1][1] != _FIRST
+        if units and within and sum(y["bytes"] for y in units[-1]) + x["bytes"] <= total / shards:
+            units[-1].append(x)
+        else:
+            units.append([x])
+    places, loads, filled = {}, [0] * shards, [0] * shards
+    for unit in sorted(units, key=lambda unit: -sum(x["bytes"] for x in unit)):
+        shard = loads.index(min(loads))
+        for x in unit:
+            places[x["range"]] = (shard, filled[shard])
+            filled[shard] += x["rows"]
+            loads[shard] += x["bytes"]
     return splitters, places
 
 
@@ -105,7 +114,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, text: str = "text", key
 
     ``size`` is the text's UTF-8 bytes plus one, ``slot`` counts a shard's rows
     from 0 without gaps. Equal texts share a shard unless their copies alone
-    overfill a range. Null text counts as empty, null keys as any other key, and
+    overfill it. Null text counts as empty, null keys as any other key, and
     repeated rows stay in the same range. Columns that ``docs`` has under the
     new names are replaced. An empty table gives no rows.
     """

@@ -196,7 +196,7 @@ def _labeller(model: ByteGru | None) -> Callable[[Iterator[pa.RecordBatch]], Ite
             for texts in text_batches(rows.column("body").to_pylist()):
                 chances = model.pooled(texts) if model else np.zeros((len(texts), 1))
                 for text, chance in zip(texts, chances, strict=True):
-                    known = bool(model and chance.max() > 0 and _LETTER.search(text))
+                    known = bool(model and _LETTER.search(text))
                     names.append(model.languages[int(chance.argmax())] if known else UNKNOWN)
                     scores.append(float(min(1.0, chance.max())) if known else 0.0)
             yield pa.RecordBatch.from_arrays([rows.column("row"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
@@ -208,8 +208,9 @@ def label_languages(docs: DataFrame, learn: Column, keep: list[str], text: str =
     """``keep`` columns of every row with ``lang_pred`` and ``score``.
 
     ``learn`` picks the rows to learn from. ``lang_pred`` is a language found
-    there, or ``und`` with score 0 for null texts, texts without a letter of a
-    learned script and where nothing could be learned. Repeated rows get equal labels; an empty
+    there, or ``und`` for null texts, texts without a letter and where nothing could
+    be learned. Letters of a script that was never learned tell nothing, so a text with
+    no others gets a language with score 0. Repeated rows get equal labels; an empty
     table gives no rows.
     """
     # The kept columns travel as one, so their names and types cannot clash with the text's or change in pandas.

@@ -83,8 +83,8 @@ def update_ledger(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame
     """Scan what the ledger has not seen and return all its current findings.
 
     ``ledger`` is a shared folder with the tables ``scanned`` and ``found``.
-    Findings are written first and count only once ``scanned`` names their run,
-    so a run that stops half-way is simply done again. Returns ``blob, kind,
+    Findings are written first and count only once ``scanned`` names their blob
+    with their run, so whatever a stopped run left unnamed is simply done again. Returns ``blob, kind,
     rank, start, end``, for blobs of this and earlier runs.
     """
     spark = docs.sparkSession
@@ -97,9 +97,9 @@ def update_ledger(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame
     find_spans(unseen).select("blob", *stamp, "kind", "rank", "start", "end").write.mode("append").parquet(f"{ledger}/found")
     docs.select(blob.alias("blob")).distinct().join(seen, "blob", "left_anti").select("blob", *stamp) \
         .write.mode("append").parquet(f"{ledger}/scanned")
-    runs = _ledger(spark, f"{ledger}/scanned", _SCANNED).where(F.col("rules") == RULES_VERSION).select("run").distinct()
+    runs = _ledger(spark, f"{ledger}/scanned", _SCANNED).where(F.col("rules") == RULES_VERSION).select("blob", "run")
     return (_ledger(spark, f"{ledger}/found", _FOUND).where(F.col("rules") == RULES_VERSION)
-            .join(runs, "run", "left_semi").select("blob", "kind", "rank", "start", "end"))
+            .join(runs, ["blob", "run"], "left_semi").select("blob", "kind", "rank", "start", "end"))
 
 
 def scan_secrets(docs: DataFrame, ledger: str, text: str = "text", key: str = "doc_id") -> DataFrame:
