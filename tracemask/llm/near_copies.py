@@ -8,12 +8,14 @@ a sample are compared by a banded alignment of their whole shingle sequences:
 likeness is the number of aligned shingles over the number of distinct places
 in both, and 0.8 or more makes a link. Linked texts form classes.
 
-No group is ever expanded into all its pairs. In a group that shares a sample,
+Copies are never expanded into pairs. In a group that shares a sample,
 every text is first compared with the group's smallest text, which links the
 copies of a hot group into one class; texts outside a group's main class then
 meet further texts of it. Texts still outside are then compared with those of
 other classes in their groups. One minus likeness is a metric, so two texts can be
-alike only if they differ from the group's smallest text by similar amounts.
+alike only if they differ from the group's smallest text by similar amounts. In a
+family of many texts that are similar but not near copies, this last step still
+compares most pairs.
 """
 
 from __future__ import annotations
