@@ -17,7 +17,7 @@ import corpus_pipeline
 from tracemask.llm import balanced_shards, bottom_sketch, byte_gru, id_coder, near_copies, passage_tiling, secret_ledger, toxicity_trees
 from tracemask.llm.revisit_records import canonical_url, resolve_revisits
 from tracemask.llm.words import shingles_by_text
-from tracemask.session import work_path
+from tracemask.session import saved, work_path
 
 DOCS = "doc_id long, text string, lang string, node string, body string"
 
@@ -321,3 +321,50 @@ class TestTokenizers:
             crc = zlib.crc32(np.array(ids, "<u4").tobytes())
             assert (found[row["doc_id"]]["start"], found[row["doc_id"]]["n_tokens"], found[row["doc_id"]]["ids_crc32"]) == (start, len(ids), crc)
             start += len(ids)
+
+
+def _edited(words, changes, rng):
+    words = list(words)
+    for at in rng.integers(0, len(words), changes):
+        words[at] = f"w{rng.integers(1 << 40)}"
+    return words
+
+
+def test_near_copies_match_comparing_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    texts = []
+    for length in (30, 60, 120, 300):
+        base = [f"w{x}" for x in rng.integers(0, 1 << 40, length)]
+        texts += [" ".join(_edited(base, int(changes), rng)) for changes in rng.integers(0, max(2, length // 25), 12)]
+    shingles = list(shingles_by_text(texts))
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a) if near_copies.likeness(shingles[a], shingles[b]) >= near_copies.LIKENESS]
+    found = {x["doc_id"]: x["class_id"] for x in near_copies.near_copy_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert len(pairs) > 50
+    assert sum(found[a] == found[b] for a, b in pairs) >= 0.99 * len(pairs)
+    # Every class is held together by pairs that are alike.
+    label = list(range(len(texts)))
+    for a, b in pairs:
+        old, new = max(label[a], label[b]), min(label[a], label[b])
+        label = [new if x == old else x for x in label]
+    assert all(label[found[at]] == label[at] for at in found)
+
+
+def test_texts_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    compared = []
+
+    def counted(df, name):
+        table = saved(df, name)
+        if name == "compared-pairs":
+            compared[-1] += table.count()
+        return table
+
+    monkeypatch.setattr(near_copies, "saved", counted)
+    rng = np.random.default_rng(6)
+    template = " ".join(f"t{x}" for x in range(160))
+    for many in (100, 200):
+        compared.append(0)
+        rows = [(i, template + " " + " ".join(f"w{x}" for x in rng.integers(0, 1 << 40, 35))) for i in range(many)]
+        classes = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert classes.select("class_id").distinct().count() == many
+    # Each text meets the leads of its samples, at most.
+    assert compared[1] <= 2.5 * compared[0] and compared[1] <= 200 * near_copies.SAMPLES

@@ -8,14 +8,13 @@ a sample are compared by a banded alignment of their whole shingle sequences:
 likeness is the number of aligned shingles over the number of distinct places
 in both, and 0.8 or more makes a link. Linked texts form classes.
 
-Copies are never expanded into pairs. In a group that shares a sample,
-every text is first compared with the group's smallest text, which links the
-copies of a hot group into one class; texts outside a group's main class then
-meet further texts of it. Texts still outside are then compared with those of
-other classes in their groups. One minus likeness is a metric, so two texts can be
-alike only if they differ from the group's smallest text by similar amounts. In a
-family of many texts that are similar but not near copies, this last step still
-compares most pairs.
+In a group that shares a sample, every text is first compared with the group's
+smallest text, its lead, which links the copies of a hot group into one class. Texts
+of different classes then meet only if they also share a rare shingle: with shingles in
+one order, those of the fewest texts first, two texts of likeness 0.8 have one of their
+first shingles in common (a fifth of the longer text's, a ninth of the shorter one's).
+Texts made from one template share only frequent shingles, so they do not meet, however
+many there are.
 """
 
 from __future__ import annotations
@@ -43,8 +42,6 @@ SAMPLE_SHINGLES = 6
 SHORT_SHINGLES = 50
 SHORT_SAMPLES = 12
 SHORT_SAMPLE_SHINGLES = 2
-# Rounds in which texts outside a group's main class meet one more text of that class.
-PIVOT_ROUNDS = 2
 # Texts are compared in tiles of two blocks: the fewest blocks, and about how
 # many characters a block and pairs a tile may hold before there are more.
 LEAST_BLOCKS = 12
@@ -147,14 +144,51 @@ def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": rows["node"], "buckets": found})
 
 
-def _compared(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
-    known = dict(zip(texts["node"], shingles_by_text(texts["body"]), strict=True))
-    return pd.DataFrame({"a": pairs["a"], "b": pairs["b"], "size": [len(known[a]) for a in pairs["a"]],
-                         "alike": [likeness(known[a], known[b]) for a, b in zip(pairs["a"], pairs["b"], strict=True)]})
-
-
-def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Likeness of each pair ``a, b`` of text keys, and the shingles of ``a``.
+class _Tile:
+    """The texts of a tile, and how many labelled shingles its pairs have in common."""
+
+    def __init__(self, texts: pd.DataFrame):
+        self.places = {node: at for at, node in enumerate(texts["node"])}
+        self.shingles = list(shingles_by_text(texts["body"]))
+        self.sizes = np.array([len(x) for x in self.shingles])
+        distinct, ids = np.unique(np.concatenate([label_occurrences(x) for x in self.shingles]), return_inverse=True)
+        self.ids = np.split(ids, np.cumsum(self.sizes)[:-1])
+        self.held = np.zeros(len(distinct), bool)
+
+    def overlaps(self, pairs: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each text ``b``: its place, those of its partners ``a``, and the likeness
+        that each pair has if order is ignored."""
+        for b, partners in pairs.groupby("b")["a"]:
+            b, partners = self.places[b], np.array([self.places[a] for a in partners])
+            self.held[self.ids[b]] = True
+            both = np.array([np.count_nonzero(self.held[self.ids[a]]) for a in partners])
+            self.held[self.ids[b]] = False
+            yield b, partners, both / (self.sizes[partners] + self.sizes[b] - both)
+
+
+def _compared_with_leads(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
+    tile, node, found = _Tile(texts), texts["node"], []
+    for b, partners, shared in tile.overlaps(pairs):
+        for a, alike in zip(partners, shared, strict=True):
+            linked = alike >= LIKENESS and likeness(tile.shingles[a], tile.shingles[b]) >= LIKENESS
+            found.append((node[a], node[b], tile.sizes[a], linked))
+    return pd.DataFrame(found, columns=["a", "b", "size", "linked"])
+
+
+def _linked(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
+    """Links among the pairs, leaving out those between texts that other links of the tile join."""
+    tile, node, found = _Tile(texts), texts["node"], []
+    joined = np.arange(len(node))
+    for b, partners, shared in tile.overlaps(pairs):
+        for a in partners[shared >= LIKENESS]:
+            if joined[a] != joined[b] and likeness(tile.shingles[a], tile.shingles[b]) >= LIKENESS:
+                found.append((node[a], node[b]))
+                joined[joined == joined[a]] = joined[b]
+    return pd.DataFrame(found, columns=["a", "b"])
+
+
+def _compare(pairs: DataFrame, texts: DataFrame, compared, schema: str) -> DataFrame:
+    """``compared`` applied to all pairs ``a, b`` of text keys and their texts, tile by tile.
 
     Keys are hashed into blocks, and a tile holds the pairs of two blocks. A text
     goes once to each tile that needs it, however many pairs it has there. The
@@ -168,16 +202,53 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     tiled = pairs.withColumn("tile", block_a * blocks + block_b)
     bodies = tiled.select("tile", F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node").select(F.col("tile").alias("part"), "node", "body")
     return saved(tiled.repartition(parts, "tile").groupBy("tile").cogroup(bodies.repartition(parts, "part").groupBy("part"))
-                      .applyInPandas(_compared, "a binary, b binary, size long, alike double"), "likeness")
+                      .applyInPandas(compared, schema), "compared-texts")
+
+
+def _labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        yield pd.DataFrame({"a": rows["node"], "labels": [label_occurrences(x).view(np.int64) for x in shingles_by_text(rows["body"])]})
 
 
-def _mixed(members: DataFrame, linked: DataFrame) -> DataFrame:
-    """Members of buckets that hold several classes, with their own class and the bucket's main one."""
-    named = members.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    main = (named.groupBy("bucket", "component").agg(F.count("*").alias("texts"))
-            .groupBy("bucket").agg(F.max(F.struct("texts", "component"))["component"].alias("main"), F.count("*").alias("classes"))
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """``a, place, shingle``: the shingles by which text ``a`` can meet others, and their
+    places when those of the fewest texts come first. Shingles of a single text take
+    places but are left out."""
+    labelled = saved(texts.mapInPandas(_labelled, "a binary, labels array<bigint>"), "labelled-shingles")
+    each = labelled.select("a", F.size("labels").alias("size"), F.explode("labels").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    ranked = (each.join(counts, "shingle").groupBy("a", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle")))["shingle"].alias("shingles"))
+              .withColumn("single", F.col("size") - F.size("shingles")))
+    most = (F.floor(F.col("size") * (1 - LIKENESS) + 1e-6) + 1 - F.col("single")).cast("int")
+    return (ranked.where(most > 0).select("a", "single", F.posexplode(F.slice("shingles", F.lit(1), most)).alias("at", "shingle"))
+            .select("a", (F.col("single") + F.col("at")).alias("place"), "shingle"))
+
+
+def pairs_between_classes(members: DataFrame, linked: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of texts that may be near copies but are in different classes so far.
+
+    ``members`` has each text ``a`` with each of its leads ``b``, ``linked`` the classes.
+    """
+    named = members.join(linked.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    mixed = named.groupBy("b").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("b")
+    apart = saved(named.join(mixed, "b").groupBy("a", "size", "component").agg(F.collect_list(F.xxhash64("b")).alias("leads")), "texts-in-mixed-groups")
+    rare = saved(rare_shingles(texts.join(apart.select(F.col("a").alias("node")), "node", "left_semi"))
+                 .join(apart.drop("leads"), "a"), "rare-shingles")
+    main = (rare.groupBy("shingle", "component").agg(F.count("*").alias("texts"))
+            .groupBy("shingle").agg(F.max(F.struct("texts", "component"))["component"].alias("main"), F.count("*").alias("classes"))
             .where("classes > 1").drop("classes"))
-    return saved(named.join(main, "bucket"), "mixed-buckets")
+    # Of two texts in different classes, one at least is outside the shingle's main class.
+    loose = rare.join(main, "shingle").where("component <> main").select("shingle", *[F.col(x).alias(f"other_{x}") for x in ("a", "size", "component", "place")])
+    # If this is the first shingle in common, no more than what follows it can be.
+    most = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    met = (rare.join(loose, "shingle")
+           .where((F.col("component") != F.col("other_component"))
+                  & (most >= (F.col("size") + F.col("other_size")) * (LIKENESS / (1 + LIKENESS)) - 1e-6))
+           .select(F.least("a", "other_a").alias("a"), F.greatest("a", "other_a").alias("b")).distinct())
+    # Texts that share a sample share its lead.
+    return (met.join(apart.select("a", "leads"), "a").join(apart.select(F.col("a").alias("b"), F.col("leads").alias("other_leads")), "b")
+            .where(F.arrays_overlap("leads", "other_leads")).select("a", "b"))
 
 
 def link_texts(texts: DataFrame) -> DataFrame:
@@ -187,36 +258,16 @@ def link_texts(texts: DataFrame) -> DataFrame:
     """
     marks = saved(texts.mapInPandas(_sampled, "node binary, buckets array<bigint>")
                   .select("node", F.explode("buckets").alias("bucket")), "text-samples")
-    leads = (marks.groupBy("bucket").agg(F.min("node").alias("lead"), F.max("node").alias("last"))
-             .where("lead <> last").drop("last"))
-    members = saved(marks.join(leads, "bucket").distinct(), "shared-samples")
-    stars = members.where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
-    wanted = members.select("node").distinct()
-    bodies = saved(texts.groupBy("node").agg(F.first("body").alias("body")).join(wanted, "node", "left_semi"), "compared-texts")
-    first = _compare(stars, bodies)
-
-    links = first.where(F.col("alike") >= LIKENESS).select("a", "b")
+    leads = (marks.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("last"))
+             .where("b <> last").drop("last"))
+    stars = saved(marks.join(leads, "bucket").where("node <> b").select(F.col("node").alias("a"), "b").distinct(), "texts-with-leads")
+    wanted = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    bodies = saved(texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("body").alias("body")), "shared-texts")
+    members = _compare(stars, bodies, _compared_with_leads, "a binary, b binary, size long, linked boolean")
+    links = members.where("linked").select("a", "b")
     linked = components(links)
-
-    apart = saved(members.join(first.select(F.col("a").alias("node"), F.col("b").alias("lead"), "size", "alike"), ["node", "lead"])
-                  .select("bucket", "node", "size", "alike"), "compared-members")
-    for turn in range(PIVOT_ROUNDS):
-        mixed = _mixed(apart, linked)
-        pivots = mixed.where("component = main").groupBy("bucket").agg(F.min_by("node", F.xxhash64("node", "bucket", F.lit(turn))).alias("b"))
-        pairs = mixed.where("component <> main").join(pivots, "bucket").select(F.col("node").alias("a"), "b").distinct()
-        links = links.union(_compare(pairs, bodies).where(F.col("alike") >= LIKENESS).select("a", "b"))
-        linked = components(links)
-
-    mixed = _mixed(apart, linked)
-    loose = mixed.where("component <> main").select(
-        "bucket", *[F.col(x).alias(f"other_{x}") for x in ("node", "size", "alike", "component")])
-    rest = (mixed.join(loose, "bucket")
-            .where((F.col("component") != F.col("other_component"))
-                   & (F.abs(F.col("alike") - F.col("other_alike")) <= 1 - LIKENESS + 1e-9)
-                   & (F.least("size", "other_size") >= F.greatest("size", "other_size") * LIKENESS))
-            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
-    late = _compare(rest.join(first, ["a", "b"], "left_anti"), bodies).where(F.col("alike") >= LIKENESS).select("a", "b")
-    return linked if late.isEmpty() else components(links.union(late))
+    late = _compare(pairs_between_classes(members, linked, bodies), bodies, _linked, "a binary, b binary")
+    return linked if late.isEmpty() else components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late))
 
 
 def near_copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", keep: Sequence[str] = ()) -> DataFrame:
