@@ -10,11 +10,11 @@ in both, and 0.8 or more makes a link. Linked texts form classes.
 
 In a group that shares a sample, every text is first compared with the group's
 smallest text, its lead, which links the copies of a hot group into one class. Texts
-of different classes then meet only if they also share a rare shingle: with shingles in
-one order, those of the fewest texts first, two texts of likeness 0.8 have one of their
-first shingles in common (a fifth of the longer text's, a ninth of the shorter one's).
-Texts made from one template share only frequent shingles, so they do not meet, however
-many there are.
+outside that class are then compared with one text of it. Texts still in different
+classes meet only if they also share a rare shingle: with shingles in one order, those
+of the fewest texts first, two texts of likeness 0.8 have one of their first shingles
+in common (a fifth of the longer text's, a ninth of the shorter one's). Texts made from
+one template share only frequent shingles, so they do not meet, however many there are.
 """
 
 from __future__ import annotations
@@ -225,12 +225,29 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
             .select("a", (F.col("single") + F.col("at")).alias("place"), "shingle"))
 
 
+def _with_classes(members: DataFrame, linked: DataFrame) -> DataFrame:
+    return members.join(linked.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+
+
+def _joined(linked: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes ``linked`` after more links."""
+    return components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
+def pairs_with_main_classes(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each text outside the main class of one of its leads, with one text of that class."""
+    named = _with_classes(members, linked)
+    main = (named.groupBy("b", "component").agg(F.count("*").alias("texts"), F.min_by("a", F.xxhash64("a", "b")).alias("one"))
+            .groupBy("b").agg(F.max(F.struct("texts", "component", "one")).alias("main")))
+    return named.join(main, "b").where(F.col("component") != F.col("main.component")).select("a", F.col("main.one").alias("b")).distinct()
+
+
 def pairs_between_classes(members: DataFrame, linked: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of texts that may be near copies but are in different classes so far.
 
     ``members`` has each text ``a`` with each of its leads ``b``, ``linked`` the classes.
     """
-    named = members.join(linked.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    named = _with_classes(members, linked)
     mixed = named.groupBy("b").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("b")
     apart = saved(named.join(mixed, "b").groupBy("a", "size", "component").agg(F.collect_list(F.xxhash64("b")).alias("leads")), "texts-in-mixed-groups")
     rare = saved(rare_shingles(texts.join(apart.select(F.col("a").alias("node")), "node", "left_semi"))
@@ -266,8 +283,10 @@ def link_texts(texts: DataFrame) -> DataFrame:
     members = _compare(stars, bodies, _compared_with_leads, "a binary, b binary, size long, linked boolean")
     links = members.where("linked").select("a", "b")
     linked = components(links)
+    # Most of a large family joins its main class here, which leaves few texts for the pairs below.
+    linked = _joined(linked, _compare(pairs_with_main_classes(members, linked), bodies, _linked, "a binary, b binary"))
     late = _compare(pairs_between_classes(members, linked, bodies), bodies, _linked, "a binary, b binary")
-    return linked if late.isEmpty() else components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late))
+    return linked if late.isEmpty() else _joined(linked, late)
 
 
 def near_copy_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", keep: Sequence[str] = ()) -> DataFrame:
