@@ -129,6 +129,24 @@ def test_links_of_repeated_rows_and_null_keys(spark):
     assert prefix_tree.link_sets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_long_regular_words_stay_apart(spark):
+    # Made-up words: every doubling appends the word with its letters exchanged.
+    one = "a"
+    for _ in range(11):
+        one += one.translate(str.maketrans("ab", "ba"))
+    other = one.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, one), (2, other), (3, f"{one} {other} {one} {other}")], "doc_id long, text string")
+    assert sorted(map(tuple, prefix_tree.link_sets(docs).collect())) == [(1, 1, 1), (2, 1, 2), (3, 2, 3)]
+
+
+def test_links_of_few_long_texts(spark, monkeypatch):
+    # More blocks than texts, so that most blocks have no members.
+    monkeypatch.setattr(prefix_tree, "BLOCK_SHINGLES", 20)
+    words = [f"w{i}" for i in range(80)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:-2]))], "doc_id long, text string")
+    assert sorted(map(tuple, prefix_tree.link_sets(docs).collect())) == [(1, 78, 1), (2, 76, 1)]
+
+
 @pytest.mark.parametrize("percent", [60, 90])
 def test_tree_finds_every_link(percent):
     rng = random.Random(percent)
