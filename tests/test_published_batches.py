@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tracemask import session
+from tracemask.plans import checkin_store
 from tracemask.session import work_path
 from tracemask.sources import merge
 
@@ -27,3 +30,18 @@ def test_stop_while_writing(spark):
         merge.publish(failing, path, "a")
     merge.publish(spark.range(4), path, "a")
     assert merge.read_published(spark, path, "id bigint").count() == 4
+
+
+def test_no_task_holds_a_whole_batch_of_checkins(spark, monkeypatch, tmp_path):
+    # Made-up check-ins of one month; every second one is delivered twice.
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    monkeypatch.setattr(checkin_store, "work_path", lambda spark, name: f"{tmp_path}/{name}")
+    visits = spark.range(1000).selectExpr(
+        "id AS visit_id", "id % 7 AS user_id", "id % 5 AS poi_id", "timestamp_seconds(id * 60) AS ts",
+        "timestamp_seconds(id * 60 + 5) AS received_ts", "'web' AS source", "double(id) AS accuracy_m")
+    path = work_path(spark, "visits")
+    checkin_store.run_batches(spark, visits.union(visits.where("visit_id % 2 = 0")).coalesce(1), F.lit("2026-01"), path)
+    assert len(list(tmp_path.glob("arrived-checkins/_batch=*/*.parquet"))) >= 20
+    table = checkin_store.read_visits(spark, path)
+    assert table.exceptAll(visits).isEmpty() and table.count() == 1000
+    assert table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 100

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemask.plans.trajectories import collect_ordered, utc_date
-from tracemask.session import work_path
+from tracemask.session import spread, work_path
 from tracemask.sources.merge import is_published, publish, read_published
 
 VISITS = ("visit_id bigint, user_id bigint, poi_id bigint, ts timestamp, received_ts timestamp, "
@@ -49,7 +49,7 @@ def apply_checkin_batch(batch: DataFrame, visits_path: str, days_path: str, name
 
 def _latest(df: DataFrame, keys: list[str], order: str, columns: list[str]) -> DataFrame:
     rest = [c for c in columns if c not in keys]
-    return (df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.coalesce(order, F.lit(0).cast(df.schema[order].dataType))).alias("_row"))
+    return (spread(df, df.count(), *keys).groupBy(*keys).agg(F.max_by(F.struct(*rest), F.coalesce(order, F.lit(0).cast(df.schema[order].dataType))).alias("_row"))
             .select(*keys, "_row.*").select(*columns))
 
 
@@ -73,7 +73,8 @@ def run_batches(spark: SparkSession, checkins: DataFrame, batch_of: Column, visi
     """
     arrived = work_path(spark, "arrived-checkins")
     labelled = checkins.withColumn("_batch", F.coalesce(batch_of.cast("string"), F.lit("0")))
-    labelled.repartition("_batch").write.partitionBy("_batch").parquet(arrived)
+    # Dealt out by visit, since a whole batch may be too much for one task.
+    spread(labelled, checkins.count(), "visit_id").write.partitionBy("_batch").parquet(arrived)
     labels = sorted(r[0] for r in labelled.select("_batch").distinct().collect())
     for label in labels:
         if is_published(spark, days_path or visits_path, label):
