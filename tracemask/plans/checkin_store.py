@@ -40,9 +40,11 @@ def apply_checkin_batch(batch: DataFrame, visits_path: str, days_path: str, name
     touched = batch.select("user_id", utc_date(batch, "ts").alias("day")).distinct()
     # One value per calendar day: lets the scan skip files of other days.
     days = [r["day"] for r in touched.select("day").distinct().collect()]
-    visits = read_published(spark, visits_path, f"{VISITS}, day date").where(F.col("day").isin(days) & F.col("poi_id").isNotNull())
+    received = read_published(spark, visits_path, f"{VISITS}, day date")
+    visits = received.where(F.col("day").isin(days) & F.col("poi_id").isNotNull())
     visits = (visits.join(touched, ["user_id", "day"], "left_semi")
               .select("user_id", "day", "ts", "visit_id", F.concat(F.lit("x"), F.col("poi_id").cast("string")).alias("item")))
+    visits = spread(visits, received.count(), "user_id", "day")
     rebuilt = collect_ordered(visits, ["user_id", "day"], ["ts", "visit_id"], drop_copies=True)
     publish(rebuilt.select("user_id", "day", "items", F.size("items").alias("n_visits"), F.lit(name).alias("batch")), days_path, name)
 
