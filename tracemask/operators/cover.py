@@ -309,51 +309,59 @@ def drop_spare_picks(rare: DataFrame, picks: DataFrame, itemset: str = "itemset"
     first, each pick is given back if every itemset holding it holds another
     pick not given back. What remains covers all that ``picks`` cover.
 
-    Only the picks within an itemset matter, and an earlier pick is never given
-    back before a later one. So picks are decided in blocks of consecutive steps
-    from the last one on, and a block needs only the itemsets whose remaining
-    picks all lie in it; their number is bounded by the size of the block.
+    Only the picks within an itemset matter. A pick that is alone in one stays, so
+    all itemsets that hold such a pick are settled at once, with joins; usually few
+    are left. An earlier pick is never given back before a later one, so the other
+    picks are decided in blocks from the last one on, and a block needs only the
+    itemsets whose remaining picks all lie in it; their number is bounded by the
+    size of the block.
     """
     spark = rare.sparkSession
     state, slots = itemset_slots(rare, itemset)
-    last = picks.agg(F.max("step")).first()[0]
-    if not slots or last is None:
+    if not slots or picks.isEmpty():
         return picks
     for slot in slots:
         state = state.join(picks.select(F.col("item").alias(slot), F.col("step").alias(f"at_{slot}")), slot, "left")
     held = F.array_sort(F.array_distinct(F.array_compact(F.array(*[f"at_{slot}" for slot in slots]))))
     folder = work_path(spark, "spare-picks")
-    state.select(held.alias("held")).where(F.size("held") > 0).distinct().write.parquet(f"{folder}/left-0")
-    state = spark.read.schema("held array<bigint>").parquet(f"{folder}/left-0")
+    state.select(held.alias("held")).where(F.size("held") > 0).distinct().write.parquet(f"{folder}/held")
+    state = spark.read.schema("held array<bigint>").parquet(f"{folder}/held")
+    kept = [f"{folder}/kept-0"]
+    state.where(F.size("held") == 1).select(F.get("held", F.lit(0)).alias("step")).write.parquet(kept[0])
+    alone = spark.read.schema("step bigint").parquet(kept[0])
+    for i in range(len(slots)):
+        state = state.join(alone, F.get("held", F.lit(i)) == F.col("step"), "left_anti")
     block = leading_items(len(slots))
-    spare = []
-    for rounds, end in enumerate(range(last, 0, -block), 1):
-        first = max(end - block, 0) + 1
-        inside = state.where(F.array_min("held") >= first).toArrow()["held"].to_pylist()
-        kept, given_back = _decide_block(inside, first, end)
-        spare.append(f"{folder}/spare-{rounds}")
-        spark.createDataFrame([(step,) for step in given_back], "step bigint").coalesce(1).write.parquet(spare[-1])
-        if first > 1:
-            state = (state.where(~F.arrays_overlap("held", F.lit(kept).cast("array<bigint>")))
-                     .select(F.array_except("held", F.lit(given_back).cast("array<bigint>")).alias("held")).distinct())
-            state.write.parquet(f"{folder}/left-{rounds}")
-            state = spark.read.schema("held array<bigint>").parquet(f"{folder}/left-{rounds}")
-    return picks.join(spark.read.schema("step bigint").parquet(*spare), "step", "left_anti").select(*picks.columns)
-
-
-def _decide_block(itemsets: list[list[int]], first: int, end: int) -> tuple[list[int], list[int]]:
-    """Which of the picks ``first`` to ``end`` stay and which are given back."""
+    while True:
+        path = f"{folder}/left-{len(kept)}"
+        state.write.parquet(path)
+        state = spark.read.schema("held array<bigint>").parquet(path)
+        last = state.select(F.explode("held").alias("step")).distinct().orderBy(F.desc("step")).limit(block)
+        steps = [row["step"] for row in last.collect()]
+        if not steps:
+            break
+        inside = state.where(F.array_min("held") >= steps[-1]).toArrow()["held"].to_pylist()
+        stay, given_back = _decide_block(inside, steps)
+        kept.append(f"{folder}/kept-{len(kept)}")
+        spark.createDataFrame([(step,) for step in stay], "step bigint").coalesce(1).write.parquet(kept[-1])
+        state = (state.where(~F.arrays_overlap("held", F.lit(stay).cast("array<bigint>")))
+                 .select(F.array_except("held", F.lit(given_back).cast("array<bigint>")).alias("held")).distinct())
+    return picks.join(spark.read.schema("step bigint").parquet(*kept), "step", "left_semi").select(*picks.columns)
+
+
+def _decide_block(itemsets: list[list[int]], steps: list[int]) -> tuple[list[int], list[int]]:
+    """Which of the picks ``steps``, last one first, stay and which are given back."""
     holding: dict[int, list[int]] = {}
-    for number, steps in enumerate(itemsets):
-        for step in steps:
+    for number, held in enumerate(itemsets):
+        for step in held:
             holding.setdefault(step, []).append(number)
-    left = [len(steps) for steps in itemsets]
+    left = [len(held) for held in itemsets]
     kept, given_back = [], []
-    for step in range(end, first - 1, -1):
+    for step in steps:
         if any(left[number] == 1 for number in holding.get(step, ())):
             kept.append(step)
             for number in holding[step]:
-                left[number] = len(itemsets) + end + 1  # holds a pick that stays
+                left[number] = len(itemsets) + len(steps) + 1  # holds a pick that stays
         else:
             given_back.append(step)
             for number in holding.get(step, ()):
