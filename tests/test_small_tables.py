@@ -104,3 +104,11 @@ def test_order_baskets(spark, tmp_path):
         _, cleaned, _ = model_anonymize([[f"{name}{p}" for p in parts] for parts in orders], m, k)
         found = {r["l_orderkey"]: r["items"] for r in job(spark, str(tmp_path)).collect()}
         assert found == dict(enumerate(cleaned))
+
+
+def test_parameter_sweep_counts_every_row(spark, tmp_path):
+    # Made-up rows; two have no id.
+    rows = [(1, ["x1", "x2"]), (None, ["x1", "x2"]), (None, ["x3", None]), (4, None)]
+    _save(spark, tmp_path, "trajectories", rows, "traj_id long, items array<string>")
+    got = table.parameter_sweep(spark, str(tmp_path), ms=(1,), ks=(2,)).collect()
+    assert [tuple(row) for row in got] == [(1, 2, 1, 1, 5, 4, 1)]

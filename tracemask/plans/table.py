@@ -129,17 +129,15 @@ def parameter_sweep(spark: SparkSession, data_dir: str, ms: tuple[int, ...] = (1
                     ks: tuple[int, ...] = (2, 5, 10)) -> DataFrame:
     """Outcome of the anonymization for each (m, k) of a grid: rare itemsets,
     picks, item counts before and after, and emptied rows."""
-    table = _table(spark, data_dir).select("traj_id", "items")
-    before = table.select("traj_id", F.size(present_items("items")).alias("n_before"))
-    before = checkpoint(before)
+    table = _table(spark, data_dir).select("items", F.size(present_items("items")).alias("n_before"))
     rows = []
     for m in ms:
-        support = checkpoint(itemset_support(table, m))
+        support = saved(itemset_support(table, m), "itemset-support")
         for k in ks:
-            rare = checkpoint(rare_itemsets(support, k))
-            picks = checkpoint(greedy_op(rare))
-            after = suppress_op(table, picks).select("traj_id", F.size(present_items("items")).alias("n_after"))
-            stats = (before.join(after, "traj_id")
+            rare = rare_itemsets(support, k)
+            picks = saved(greedy_op(rare), "picks")
+            after = suppress_op(table, picks).select("n_before", F.size(present_items("items")).alias("n_after"))
+            stats = (after
                      .agg(F.sum("n_before").cast("bigint").alias("items_before"),
                           F.sum("n_after").cast("bigint").alias("items_after"),
                           F.sum(((F.col("n_before") > 0) & (F.col("n_after") == 0)).cast("long"))
