@@ -99,6 +99,23 @@ def test_cover_with_few_leaders_matches_model(spark, monkeypatch, weighted):
     assert [r["step"] for r in got] == list(range(1, len(got) + 1))
 
 
+def test_many_items_that_share_few_itemsets_lead_one_round(spark):
+    rng = random.Random(4)
+    sets = sorted({tuple(sorted(rng.sample(range(3000), 2))) for _ in range(6000)})
+    sets = [tuple(f"x{x}" for x in s) for s in sets]
+    got = greedy_hitting_set(spark.createDataFrame([(sorted(s),) for s in sets], "itemset array<string>"), max_rounds=1).orderBy("step").collect()
+    assert [(r["item"], r["gain"]) for r in got] == greedy(sets)
+
+
+def test_leaders_are_cut_where_they_share_many_itemsets(spark, monkeypatch):
+    monkeypatch.setattr("tracemask.operators.cover.SHARED_SETS", 150)
+    monkeypatch.setattr("tracemask.operators.cover.LEADER_SETS", 20)
+    rng = random.Random(6)
+    sets = sorted({tuple(sorted(rng.sample("abcdefghijklmnopqrstuvwxyzABCDEF", rng.randint(1, 3)))) for _ in range(300)})
+    got = greedy_hitting_set(spark.createDataFrame([(list(s),) for s in sets], "itemset array<string>")).orderBy("step").collect()
+    assert [(r["item"], r["gain"]) for r in got] == greedy(sets)
+
+
 def test_low_loss(spark, line_dir, rows):
     cost = Counter(x for row in rows for x in row)
     picks = {x for x, _ in greedy(rare([p for row in rows for p in pairs(row)]), cost)}
