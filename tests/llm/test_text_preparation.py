@@ -349,6 +349,19 @@ def test_near_copies_match_comparing_all_pairs(spark):
     assert all(label[found[at]] == label[at] for at in found)
 
 
+def test_texts_with_few_rare_shingles_in_common_are_not_compared(spark):
+    rng = np.random.default_rng(8)
+    template, many = [f"t{x}" for x in range(500)], 12
+    phrases = {(a, b): [f"w{x}" for x in rng.integers(0, 1 << 40, 16)] for b in range(many) for a in range(b)}
+    texts = [" ".join(template + [word for pair, phrase in phrases.items() if i in pair for word in phrase]) for i in range(many)]
+    sizes = [len(x) for x in shingles_by_text(texts)]
+    nodes = [bytes([i]) for i in range(many)]
+    members = spark.createDataFrame([(nodes[i], nodes[0], sizes[i], False) for i in range(many)], "a binary, b binary, size long, linked boolean")
+    pairs = near_copies.pairs_between_classes(members, spark.createDataFrame([], "node binary, component binary"),
+                                              spark.createDataFrame(list(zip(nodes, texts, strict=True)), "node binary, body string"))
+    assert pairs.count() == 0
+
+
 def test_texts_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
     compared = []
 

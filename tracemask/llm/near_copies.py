@@ -13,7 +13,8 @@ smallest text, its lead, which links the copies of a hot group into one class. T
 outside that class are then compared with one text of it. Texts still in different
 classes meet only if they also share a rare shingle: with shingles in one order, those
 of the fewest texts first, two texts of likeness 0.8 have one of their first shingles
-in common (a fifth of the longer text's, a ninth of the shorter one's). Texts made from
+in common (a fifth of the longer text's, a ninth of the shorter one's), and the more of
+them the nearer their lengths are: about half if they are equally long. Texts made from
 one template share only frequent shingles, so they do not meet, however many there are.
 """
 
@@ -24,7 +25,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemask.llm.components import components
@@ -210,6 +211,11 @@ def _labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": rows["node"], "labels": [label_occurrences(x).view(np.int64) for x in shingles_by_text(rows["body"])]})
 
 
+def _first_shingles(size: Column) -> Column:
+    """How many of its ``size`` shingles, rarest first, a text has to look at to meet all near copies."""
+    return F.floor(size * (1 - LIKENESS) + 1e-6) + 1
+
+
 def rare_shingles(texts: DataFrame) -> DataFrame:
     """``a, place, shingle``: the shingles by which text ``a`` can meet others, and their
     places when those of the fewest texts come first. Shingles of a single text take
@@ -220,7 +226,7 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
     ranked = (each.join(counts, "shingle").groupBy("a", "size")
               .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle")))["shingle"].alias("shingles"))
               .withColumn("single", F.col("size") - F.size("shingles")))
-    most = (F.floor(F.col("size") * (1 - LIKENESS) + 1e-6) + 1 - F.col("single")).cast("int")
+    most = (_first_shingles(F.col("size")) - F.col("single")).cast("int")
     return (ranked.where(most > 0).select("a", "single", F.posexplode(F.slice("shingles", F.lit(1), most)).alias("at", "shingle"))
             .select("a", (F.col("single") + F.col("at")).alias("place"), "shingle"))
 
@@ -256,13 +262,19 @@ def pairs_between_classes(members: DataFrame, linked: DataFrame, texts: DataFram
             .groupBy("shingle").agg(F.max(F.struct("texts", "component"))["component"].alias("main"), F.count("*").alias("classes"))
             .where("classes > 1").drop("classes"))
     # Of two texts in different classes, one at least is outside the shingle's main class.
-    loose = rare.join(main, "shingle").where("component <> main").select("shingle", *[F.col(x).alias(f"other_{x}") for x in ("a", "size", "component", "place")])
-    # If this is the first shingle in common, no more than what follows it can be.
-    most = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    loose = rare.join(main, "shingle").where("component <> main").select("shingle", "main", *[F.col(x).alias(f"other_{x}") for x in ("a", "size", "component", "place")])
+    size, other, place, other_place = (F.col(x) for x in ("size", "other_size", "place", "other_place"))
+    needed = (size + other) * (LIKENESS / (1 + LIKENESS)) - 1e-6
+    # No more can be in common than the places before this shingle and those from it on.
+    most = F.least(place, other_place) + F.least(size - place, other - other_place)
+    # Beyond the first shingles of the text whose first ones end earlier, all the rest may be in common.
+    rest = F.greatest(size - _first_shingles(size), other - _first_shingles(other))
     met = (rare.join(loose, "shingle")
-           .where((F.col("component") != F.col("other_component"))
-                  & (most >= (F.col("size") + F.col("other_size")) * (LIKENESS / (1 + LIKENESS)) - 1e-6))
-           .select(F.least("a", "other_a").alias("a"), F.greatest("a", "other_a").alias("b")).distinct())
+           .where((F.col("component") != F.col("other_component")) & (most >= needed)
+                  & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("other_a"))))  # each pair once for a shingle
+           .groupBy(F.least("a", "other_a").alias("a"), F.greatest("a", "other_a").alias("b"))
+           .agg(F.count("*").alias("shared"), F.max(needed - rest).alias("least_shared"))
+           .where("shared >= least_shared").select("a", "b"))
     # Texts that share a sample share its lead.
     return (met.join(apart.select("a", "leads"), "a").join(apart.select(F.col("a").alias("b"), F.col("leads").alias("other_leads")), "b")
             .where(F.arrays_overlap("leads", "other_leads")).select("a", "b"))
@@ -278,7 +290,8 @@ def link_texts(texts: DataFrame) -> DataFrame:
     leads = (marks.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("last"))
              .where("b <> last").drop("last"))
     stars = saved(marks.join(leads, "bucket").where("node <> b").select(F.col("node").alias("a"), "b").distinct(), "texts-with-leads")
-    wanted = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # As a table of known size, a short list can be sent to the texts, which then need no shuffle.
+    wanted = saved(stars.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "wanted-texts")
     bodies = saved(texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("body").alias("body")), "shared-texts")
     members = _compare(stars, bodies, _compared_with_leads, "a binary, b binary, size long, linked boolean")
     links = members.where("linked").select("a", "b")
