@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tracemask.llm import balanced_shards, bottom_sketch, byte_gru, id_coder, near_copies, passage_tiling, secret_ledger, toxicity_trees
+from tracemask.llm.code_book import CodeBook
 from tracemask.llm.revisit_records import canonical_url, resolve_revisits
 from tracemask.llm.words import shingles_by_text
 from tracemask.session import saved, work_path
@@ -221,6 +222,13 @@ def test_documents_of_no_learned_language_go(spark):
     assert found == {i: lang for i, _, lang in rows} | {902: "aa"}
 
 
+def test_code_book_stays_small():
+    book = CodeBook(lambda words: (np.zeros(len(words), np.int32), np.ones(len(words), np.int64)))
+    for batch in range(8):
+        book.look_up([f"{batch}-{x}" for x in range(50_000)])
+        assert len(book.places) <= 300_000
+
+
 def test_network_gradients():
     model = byte_gru.ByteGru(["a", "b"])
     columns, labels = np.random.default_rng(1).integers(97, 120, (6, 3)).astype(np.uint8), np.array([0, 1, 1])

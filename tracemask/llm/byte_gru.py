@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tracemask.llm.words import text_batches
 
@@ -189,18 +188,17 @@ def train_on(docs: DataFrame, learn: Column, text: str = "text", language: str =
     return model
 
 
-def _labeller(model: ByteGru | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _labeller(model: ByteGru | None) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
             names, scores = [], []
-            for texts in text_batches(rows.column("body").to_pylist()):
+            for texts in text_batches(rows.to_pylist()):
                 chances = model.pooled(texts) if model else np.zeros((len(texts), 1))
                 for text, chance in zip(texts, chances, strict=True):
                     known = bool(model and _LETTER.search(text))
                     names.append(model.languages[int(chance.argmax())] if known else UNKNOWN)
                     scores.append(float(min(1.0, chance.max())) if known else 0.0)
-            yield pa.RecordBatch.from_arrays([rows.column("row"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             ["row", "lang_pred", "score"])
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
     return run
 
 
@@ -213,11 +211,9 @@ def label_languages(docs: DataFrame, learn: Column, keep: list[str], text: str =
     no others gets a language with score 0. Repeated rows get equal labels; an empty
     table gives no rows.
     """
-    # The kept columns travel as one, so their names and types cannot clash with the text's or change in pandas.
-    kept = T.StructType([docs.schema[c] for c in keep])
-    packed = docs.select(F.struct(*keep).alias("row"), F.col(text).alias("body"))
-    schema = T.StructType([T.StructField("row", kept), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return packed.mapInArrow(_labeller(train_on(docs, learn)), schema).select("row.*", "lang_pred", "score")
+    # Only the text goes to Python. Called nondeterministic, the function runs once a row, also if its result is filtered.
+    label = F.arrow_udf(_labeller(train_on(docs, learn)), "lang_pred string, score double").asNondeterministic()
+    return docs.select(F.struct(*keep).alias("row"), label(text).alias("found")).select("row.*", "found.*")
 
 
 def fold(key: str, folds: int) -> Column:

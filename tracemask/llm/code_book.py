@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-# Words that a book keeps; a fuller one starts anew before the next batch.
-BOOK_WORDS = 1_000_000
+# Words that a book keeps, at about 0.3 KB each with what is known of them; a fuller one starts anew before the next batch.
+BOOK_WORDS = 250_000
 
 
 def expand(values: np.ndarray, starts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
